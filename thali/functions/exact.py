@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HUNDREDTH = F.lit(Decimal("0.01"))
 
 
 def _col(c: Column | str) -> Column:
@@ -47,3 +46,23 @@ def percent_half_up(part: Column | str, whole: Column | str,
                     precision: int = 5) -> Column:
     """``100 * part / whole`` rounded half up to two places."""
     return ratio_half_up(_col(part) * F.lit(100), whole, precision, 2)
+
+
+def ratio_sql(numerator: str, denominator: str, precision: int = 10) -> str:
+    """The same half-up ratio as standard SQL text, for reference queries.
+
+    Both operands are scaled by 100 to exact integers (they carry at most
+    two decimal places) before the integral division.
+    """
+    n, d = f"({numerator})", f"({denominator})"
+    big_n = f"CAST(abs{n} * 100 AS HUGEINT)"
+    big_d = f"CAST(abs{d} * 100 AS HUGEINT)"
+    sign = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
+    steps = f"((200 * {big_n} + {big_d}) // (2 * {big_d}))"
+    return (f"(CASE WHEN {d} <> 0 THEN CAST(CAST({sign} * {steps} AS DECIMAL(38,0)) * 0.01 "
+            f"AS DECIMAL({precision},2)) END)")
+
+
+def percent_sql(part: str, whole: str, precision: int = 5) -> str:
+    """``100 * part / whole`` rounded half up, as SQL text."""
+    return ratio_sql(f"100 * ({part})", whole, precision)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali.functions.calendar import utc_date
-from thali.functions.exact import percent_half_up
+from thali.functions.exact import percent_half_up, percent_sql
 from thali.functions.text import canonical_label, clean_label, trim_pad
 from thali.sources.schemas import CLEAN_COLUMNS, DISH_ORDERS, LABEL_COLUMNS, REVENUE
 
@@ -205,3 +205,115 @@ def late_arrival_profile(lines: DataFrame) -> DataFrame:
     return per_band.select(
         "lag_band", "lines", "revenue",
         percent_half_up("lines", total).alias("line_pct"))
+
+
+# Reference SQL (standard SQL over the raw tables registered as views).
+
+def _trim_sql(c: str) -> str:
+    return f"NULLIF(trim({c}, ' ' || chr(9)), '') AS {c}"
+
+
+_REASON_SQL = ",\n      ".join([
+    "CASE WHEN order_date IS NULL THEN 'missing_order_date' END",
+    "CASE WHEN order_date > CAST(timezone('UTC', ingested_at) AS DATE) "
+    "THEN 'future_order_date' END",
+    *[f"CASE WHEN {c} IS NULL THEN 'missing_{c}' END" for c in LABEL_COLUMNS],
+    "CASE WHEN price_inr IS NULL THEN 'missing_price' END",
+    "CASE WHEN price_inr <= 0 THEN 'bad_price' END",
+])
+
+VALIDATED_VERSIONS_SQL = f"""
+versions AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY line_id ORDER BY ingested_at DESC, batch_id DESC) AS version_rank
+    FROM dish_orders)
+  WHERE version_rank = 1),
+trimmed AS (
+  SELECT line_id, batch_id, ingested_at, order_date,
+         {", ".join(_trim_sql(c) for c in LABEL_COLUMNS)},
+         outlet_id, price_inr, rating, rating_count
+  FROM versions),
+checked AS (
+  SELECT *, list_sort(list_filter([
+      {_REASON_SQL}], lambda r: r IS NOT NULL)) AS reasons
+  FROM trimmed)"""
+
+CLEAN_LINES_CTE = f"""WITH {VALIDATED_VERSIONS_SQL},
+clean_lines AS (
+  SELECT line_id, order_date, state, city, location, restaurant_name, category,
+         dish_name, outlet_id, price_inr,
+         CASE WHEN rating BETWEEN 1.0 AND 5.0 THEN rating END AS rating,
+         CASE WHEN rating_count >= 0 THEN rating_count END AS rating_count,
+         batch_id, ingested_at
+  FROM checked WHERE len(reasons) = 0)
+"""
+
+CLEAN_ORDER_LINES_SQL = CLEAN_LINES_CTE + "SELECT * FROM clean_lines"
+
+QUARANTINE_INVALID_LINES_SQL = f"""WITH {VALIDATED_VERSIONS_SQL}
+SELECT line_id, batch_id, ingested_at, reasons FROM checked WHERE len(reasons) > 0"""
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {f.name} IS NULL) AS BIGINT) AS null_count, "
+    + (f"CAST(count(*) FILTER (WHERE trim({f.name}, ' ' || chr(9)) = '') AS BIGINT)"
+       if isinstance(f.dataType, T.StringType) else "CAST(0 AS BIGINT)")
+    + " AS blank_count, CAST(count(*) AS BIGINT) AS total_rows FROM dish_orders"
+    for f in DISH_ORDERS.fields)
+
+FIND_DUPLICATE_LINES_SQL = f"""
+WITH copies AS (
+  SELECT line_id, count(*) AS copies, count(DISTINCT batch_id) AS batches
+  FROM dish_orders GROUP BY line_id HAVING count(*) > 1),
+versions AS (
+  SELECT line_id, count(*) AS versions FROM (
+    SELECT DISTINCT line_id, {", ".join(CONTENT_COLUMNS)} FROM dish_orders)
+  GROUP BY line_id)
+SELECT c.line_id, CAST(c.copies AS BIGINT) AS copies, CAST(c.batches AS BIGINT) AS batches,
+       CAST(v.versions AS BIGINT) AS versions, v.versions > 1 AS is_correction
+FROM copies c JOIN versions v USING (line_id)"""
+
+LABEL_VARIANTS_SQL = """
+WITH pairs AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT '{c}' AS column_name, {c} AS raw_value FROM dish_orders WHERE {c} IS NOT NULL"
+    for c in LABEL_VARIANT_COLUMNS) + """),
+per_value AS (
+  SELECT column_name, raw_value, count(*) AS n,
+         lower(NULLIF(trim(raw_value, ' ' || chr(9)), '')) AS canonical
+  FROM pairs GROUP BY column_name, raw_value)
+SELECT column_name, canonical, CAST(count(*) AS BIGINT) AS variants,
+       CAST(sum(n) AS BIGINT) AS rows
+FROM per_value WHERE canonical IS NOT NULL
+GROUP BY column_name, canonical HAVING count(*) >= 2"""
+
+BATCH_RECONCILIATION_SQL = """
+WITH per_file AS (
+  SELECT batch_id, count(*) AS received_rows, count(DISTINCT line_id) AS distinct_lines
+  FROM dish_orders GROUP BY batch_id)
+SELECT b.batch_id, b.source_system, b.received_at, b.declared_rows,
+       CAST(coalesce(p.received_rows, 0) AS BIGINT) AS received_rows,
+       CAST(coalesce(p.distinct_lines, 0) AS BIGINT) AS distinct_lines,
+       CASE WHEN coalesce(p.received_rows, 0) = 0 THEN 'missing'
+            WHEN b.declared_rows IS NULL THEN 'unverified'
+            WHEN b.declared_rows <> p.received_rows THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM load_batches b LEFT JOIN per_file p USING (batch_id)"""
+
+
+def _late_band_sql() -> str:
+    lag = "(CAST(timezone('UTC', ingested_at) AS DATE) - order_date)"
+    whens = " ".join(
+        f"WHEN {lag} >= {lo} THEN '{label}'" if hi is None
+        else f"WHEN {lag} BETWEEN {lo} AND {hi} THEN '{label}'"
+        for label, lo, hi in LAG_BANDS)
+    return f"CASE {whens} END"
+
+
+LATE_ARRIVAL_PROFILE_SQL = CLEAN_LINES_CTE + f"""
+SELECT lag_band, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(price_inr) AS DECIMAL(22,2)) AS revenue,
+       {percent_sql("count(*)", "(SELECT count(*) FROM clean_lines)")} AS line_pct
+FROM (SELECT {_late_band_sql()} AS lag_band, price_inr FROM clean_lines)
+GROUP BY lag_band"""

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thali.functions.exact import mean_half_up, percent_half_up
+from thali.functions.exact import mean_half_up, percent_half_up, percent_sql, ratio_sql
 from thali.functions.measures import HIGH_RATING, avg_rating, kpi_parts, kpi_values
+from thali.operators.cleaning import CLEAN_LINES_CTE
 from thali.sources.schemas import REVENUE
 
 
@@ -75,3 +76,36 @@ def slice_metrics(lines: DataFrame) -> DataFrame:
 def filter_groups(lines: DataFrame, by: list, having) -> DataFrame:
     """Groups of ``by`` whose KPIs pass the ``having`` condition."""
     return sliced_kpis(lines, by).where(having)
+
+
+# Reference SQL over the raw tables, built on the clean-lines definition.
+
+def _kpi_sql(group: str = "", source: str = "clean_lines") -> str:
+    keys = f"{group}, " if group else ""
+    tail = f" GROUP BY {group}" if group else ""
+    return (CLEAN_LINES_CTE + f"""
+SELECT {keys}CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue,
+       {ratio_sql("sum(price_inr)", "count(*)")} AS avg_dish_price,
+       {ratio_sql("sum(rating)", "count(rating)")} AS avg_rating,
+       {percent_sql("count(CASE WHEN rating >= 4 THEN 1 END)", "count(*)")}
+         AS high_rating_percentage
+FROM {source}{tail}""")
+
+
+TOTAL_ORDERS_SQL = CLEAN_LINES_CTE + "SELECT CAST(count(*) AS BIGINT) AS total_orders FROM clean_lines"
+TOTAL_REVENUE_SQL = CLEAN_LINES_CTE + (
+    "SELECT CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue FROM clean_lines")
+AVG_DISH_PRICE_SQL = CLEAN_LINES_CTE + (
+    f"SELECT {ratio_sql('sum(price_inr)', 'count(*)')} AS avg_dish_price FROM clean_lines")
+AVG_RATING_SQL = CLEAN_LINES_CTE + (
+    f"SELECT {ratio_sql('sum(rating)', 'count(rating)')} AS avg_rating FROM clean_lines")
+HIGH_RATING_PERCENTAGE_SQL = CLEAN_LINES_CTE + (
+    f"SELECT {percent_sql('count(CASE WHEN rating >= 4 THEN 1 END)', 'count(*)')} "
+    "AS high_rating_percentage FROM clean_lines")
+KPI_SUMMARY_SQL = _kpi_sql()
+STATE_KPIS_SQL = _kpi_sql("state")
+SLICE_METRICS_SQL = _kpi_sql(
+    "year, quarter, state, category",
+    "(SELECT *, CAST(year(order_date) AS INTEGER) AS year, "
+    "CAST(quarter(order_date) AS INTEGER) AS quarter FROM clean_lines) AS sliced")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.bands import PRICE_BAND_EDGES, band_bounds, band_index
-from thali.functions.exact import mean_half_up, percent_half_up
+from thali.functions.exact import mean_half_up, percent_half_up, percent_sql, ratio_sql
 from thali.functions.measures import avg_rating, order_totals, rating_parts
 from thali.functions.ranking import top_k
+from thali.operators.cleaning import CLEAN_LINES_CTE
 from thali.sources.schemas import PRICE
 
 
@@ -128,3 +129,94 @@ def dish_price_dispersion(lines: DataFrame) -> DataFrame:
         .groupBy("dish_name").agg(F.count(F.lit(1)).alias("restaurants"))
     return median.join(spread, "dish_name").select(
         "dish_name", "lines", "restaurants", "min_price", "median_price", "max_price")
+
+
+# Reference SQL over the raw tables, built on the clean-lines definition.
+
+def _top_sql(item: str, metric: str) -> str:
+    return CLEAN_LINES_CTE + f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY {metric} DESC, {item}) AS INTEGER) AS rank,
+         {item}, total_orders, total_revenue
+  FROM (SELECT {item}, CAST(count(*) AS BIGINT) AS total_orders,
+               CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+        FROM clean_lines GROUP BY {item}))
+WHERE rank <= 10"""
+
+
+TOP_RESTAURANTS_BY_ORDERS_SQL = _top_sql("restaurant_name", "total_orders")
+TOP_RESTAURANTS_BY_REVENUE_SQL = _top_sql("restaurant_name", "total_revenue")
+TOP_DISHES_BY_ORDERS_SQL = _top_sql("dish_name", "total_orders")
+TOP_DISHES_BY_REVENUE_SQL = _top_sql("dish_name", "total_revenue")
+
+CUISINE_PERFORMANCE_SQL = CLEAN_LINES_CTE + f"""
+SELECT category AS cuisine, CAST(count(*) AS BIGINT) AS total_orders,
+       {ratio_sql("sum(rating)", "count(rating)")} AS avg_rating
+FROM clean_lines GROUP BY category ORDER BY total_orders DESC"""
+
+BUSY_RESTAURANTS_SQL = CLEAN_LINES_CTE + f"""
+SELECT restaurant_name, CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue,
+       {ratio_sql("sum(rating)", "count(rating)")} AS avg_rating
+FROM clean_lines GROUP BY restaurant_name HAVING count(*) >= 100"""
+
+WEIGHTED_CUISINE_RATING_SQL = CLEAN_LINES_CTE + f"""
+SELECT category,
+       CAST(count(*) FILTER (WHERE rating IS NOT NULL AND rating_count > 0) AS BIGINT)
+         AS rated_lines,
+       {ratio_sql(
+           "sum(CASE WHEN rating IS NOT NULL AND rating_count > 0 THEN rating * rating_count END)",
+           "sum(CASE WHEN rating IS NOT NULL AND rating_count > 0 THEN rating_count END)")}
+         AS weighted_rating
+FROM clean_lines GROUP BY category"""
+
+
+def _band_sql(col: str = "price_inr") -> str:
+    return "(" + " + ".join(
+        f"CASE WHEN {col} >= {e} THEN 1 ELSE 0 END" for e in PRICE_BAND_EDGES) + ")"
+
+
+def _bound_sql(offset: int) -> str:
+    whens = " ".join(f"WHEN {i - offset} THEN {e}" for i, e in enumerate(PRICE_BAND_EDGES, 1))
+    return f"CAST(CASE band {whens} END AS DECIMAL(12,2))"
+
+
+ORDERS_BY_PRICE_RANGE_SQL = CLEAN_LINES_CTE + f"""
+SELECT band, {_bound_sql(0)} AS lower_bound, {_bound_sql(1)} AS upper_bound,
+       total_orders, total_revenue
+FROM (SELECT CAST({_band_sql()} AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS total_orders,
+             CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+      FROM clean_lines GROUP BY 1)"""
+
+PRICE_BAND_BY_CUISINE_SQL = CLEAN_LINES_CTE + f"""
+SELECT category, band, total_orders,
+       {percent_sql("total_orders", "sum(total_orders) OVER (PARTITION BY category)")}
+         AS band_share_pct
+FROM (SELECT category, CAST({_band_sql()} AS INTEGER) AS band,
+             CAST(count(*) AS BIGINT) AS total_orders
+      FROM clean_lines GROUP BY 1, 2)"""
+
+RATING_DISTRIBUTION_SQL = CLEAN_LINES_CTE + f"""
+SELECT rating, CAST(count(*) AS BIGINT) AS lines,
+       {percent_sql("count(*)", "(SELECT count(*) FROM clean_lines)")} AS line_pct
+FROM clean_lines GROUP BY rating"""
+
+RESTAURANT_ACTIVITY_SPAN_SQL = CLEAN_LINES_CTE + """
+SELECT restaurant_name, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       CAST(count(DISTINCT order_date) AS BIGINT) AS active_days,
+       CAST(count(*) AS BIGINT) AS total_orders
+FROM clean_lines GROUP BY restaurant_name"""
+
+DISH_PRICE_DISPERSION_SQL = CLEAN_LINES_CTE + """
+, ranked AS (
+  SELECT dish_name, price_inr,
+         row_number() OVER (PARTITION BY dish_name ORDER BY price_inr) AS position,
+         count(*) OVER (PARTITION BY dish_name) AS lines
+  FROM clean_lines)
+SELECT dish_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST((SELECT count(DISTINCT restaurant_name) FROM clean_lines c
+             WHERE c.dish_name = r.dish_name) AS BIGINT) AS restaurants,
+       min(price_inr) AS min_price,
+       min(CASE WHEN 2 * position >= lines THEN price_inr END) AS median_price,
+       max(price_inr) AS max_price
+FROM ranked r GROUP BY dish_name"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thali.functions.exact import ratio_sql
 from thali.functions.measures import avg_rating
+from thali.operators.cleaning import CLEAN_LINES_CTE
 
 
 def opportunities(lines: DataFrame, key: str, label: str | None = None) -> DataFrame:
@@ -55,3 +57,31 @@ def restaurant_opportunities(lines: DataFrame) -> DataFrame:
 def dish_opportunities(lines: DataFrame) -> DataFrame:
     """Dish segments by volume and rating."""
     return opportunities(lines, "dish_name")
+
+
+# Reference SQL over the raw tables, built on the clean-lines definition.
+
+def _opportunities_sql(key: str, label: str) -> str:
+    return CLEAN_LINES_CTE + f"""
+, per_group AS (
+  SELECT {key} AS {label}, count(*) AS total_orders, sum(rating) AS rating_sum,
+         count(rating) AS rated_lines
+  FROM clean_lines GROUP BY {key}),
+totals AS (
+  SELECT sum(total_orders) AS lines, count(*) AS groups, sum(rating_sum) AS rating_sum,
+         sum(rated_lines) AS rated
+  FROM per_group)
+SELECT {label}, CAST(total_orders AS BIGINT) AS total_orders,
+       {ratio_sql("g.rating_sum", "g.rated_lines")} AS avg_rating,
+       CASE WHEN g.rated_lines = 0 THEN 'unrated'
+            WHEN g.total_orders * t.groups >= t.lines
+                 AND g.rating_sum * t.rated >= t.rating_sum * g.rated_lines THEN 'strong'
+            WHEN g.total_orders * t.groups >= t.lines THEN 'quality_improvement'
+            WHEN g.rating_sum * t.rated >= t.rating_sum * g.rated_lines THEN 'growth_opportunity'
+            ELSE 'weak' END AS segment
+FROM per_group g CROSS JOIN totals t"""
+
+
+CUISINE_OPPORTUNITIES_SQL = _opportunities_sql("category", "cuisine")
+RESTAURANT_OPPORTUNITIES_SQL = _opportunities_sql("restaurant_name", "restaurant_name")
+DISH_OPPORTUNITIES_SQL = _opportunities_sql("dish_name", "dish_name")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.calendar import iso_weekday, month_index, month_name, weekday_name
-from thali.functions.exact import percent_half_up, ratio_half_up
+from thali.functions.exact import percent_half_up, percent_sql, ratio_half_up, ratio_sql
 from thali.functions.measures import order_totals
+from thali.operators.cleaning import CLEAN_LINES_CTE
 from thali.sources.schemas import REVENUE
 
 
@@ -128,3 +129,84 @@ def new_restaurants_per_month(lines: DataFrame) -> DataFrame:
     return per.select("year", "month", "new_restaurants",
                       F.sum("new_restaurants").over(running).cast("long")
                       .alias("cumulative_restaurants"))
+
+
+# Reference SQL over the raw tables, built on the clean-lines definition.
+
+_MONTHLY_SQL = CLEAN_LINES_CTE + """,
+monthly AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         monthname(min(order_date)) AS month_name,
+         CAST(count(*) AS BIGINT) AS total_orders,
+         CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+  FROM clean_lines GROUP BY 1, 2)
+"""
+
+MONTHLY_TREND_SQL = _MONTHLY_SQL + "SELECT * FROM monthly ORDER BY year, month"
+
+QUARTERLY_TREND_SQL = CLEAN_LINES_CTE + """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+       CAST(count(*) AS BIGINT) AS total_orders, CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+FROM clean_lines GROUP BY 1, 2 ORDER BY 1, 2"""
+
+YEARLY_TREND_SQL = CLEAN_LINES_CTE + """
+SELECT CAST(year(order_date) AS INTEGER) AS year,
+       CAST(count(*) AS BIGINT) AS total_orders, CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+FROM clean_lines GROUP BY 1 ORDER BY 1"""
+
+WEEKDAY_TREND_SQL = CLEAN_LINES_CTE + """
+SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, dayname(min(order_date)) AS weekday_name,
+       CAST(count(*) AS BIGINT) AS total_orders, CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+FROM clean_lines GROUP BY 1 ORDER BY 1"""
+
+MOM_ORDER_GROWTH_SQL = _MONTHLY_SQL + """
+SELECT year, month, total_orders,
+       total_orders - lag(total_orders) OVER (ORDER BY year, month) AS order_growth
+FROM monthly"""
+
+MOM_REVENUE_GROWTH_SQL = _MONTHLY_SQL + """
+SELECT year, month, month_name, total_revenue, prev_month_revenue,
+       CAST(total_revenue - prev_month_revenue AS DECIMAL(23,2)) AS revenue_growth
+FROM (SELECT *, lag(total_revenue) OVER (ORDER BY year, month) AS prev_month_revenue FROM monthly)
+ORDER BY year, month"""
+
+YOY_MONTHLY_GROWTH_SQL = _MONTHLY_SQL + f"""
+SELECT m.year, m.month, m.total_revenue, p.total_revenue AS prev_year_revenue,
+       {ratio_sql("100 * (m.total_revenue - p.total_revenue)", "p.total_revenue")}
+         AS yoy_growth_pct
+FROM monthly m LEFT JOIN monthly p ON p.year = m.year - 1 AND p.month = m.month"""
+
+ROLLING_THREE_MONTH_REVENUE_SQL = _MONTHLY_SQL + """
+SELECT year, month, total_revenue,
+       CAST(sum(total_revenue) OVER (ORDER BY year * 12 + month
+            RANGE BETWEEN 2 PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS rolling_3m_revenue
+FROM monthly"""
+
+CUISINE_MONTHLY_TREND_SQL = CLEAN_LINES_CTE + f"""
+SELECT category, year, month, total_orders, total_revenue,
+       {percent_sql("total_orders", "sum(total_orders) OVER (PARTITION BY year, month)")}
+         AS order_share_pct
+FROM (SELECT category, CAST(year(order_date) AS INTEGER) AS year,
+             CAST(month(order_date) AS INTEGER) AS month,
+             CAST(count(*) AS BIGINT) AS total_orders,
+             CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+      FROM clean_lines GROUP BY 1, 2, 3)"""
+
+CITY_MOM_REVENUE_GROWTH_SQL = CLEAN_LINES_CTE + """
+SELECT state, city, year, month, total_revenue, prev_month_revenue,
+       CAST(total_revenue - prev_month_revenue AS DECIMAL(23,2)) AS revenue_growth
+FROM (SELECT *, lag(total_revenue) OVER (PARTITION BY state, city ORDER BY year, month)
+                AS prev_month_revenue
+      FROM (SELECT state, city, CAST(year(order_date) AS INTEGER) AS year,
+                   CAST(month(order_date) AS INTEGER) AS month,
+                   CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+            FROM clean_lines GROUP BY 1, 2, 3, 4))"""
+
+NEW_RESTAURANTS_PER_MONTH_SQL = CLEAN_LINES_CTE + """
+SELECT year, month, new_restaurants,
+       CAST(sum(new_restaurants) OVER (ORDER BY year, month) AS BIGINT) AS cumulative_restaurants
+FROM (SELECT CAST(year(first_date) AS INTEGER) AS year, CAST(month(first_date) AS INTEGER) AS month,
+             CAST(count(*) AS BIGINT) AS new_restaurants
+      FROM (SELECT restaurant_name, min(order_date) AS first_date
+            FROM clean_lines GROUP BY 1)
+      GROUP BY 1, 2)"""
