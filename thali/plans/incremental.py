@@ -217,3 +217,25 @@ def monthly_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _three_runs(spark, source_dir, with_report=True)
     report = read_loaded(store, REPORT, REPORT_SCHEMA)
     return report.select("year", "month", "total_orders", "total_revenue")
+
+
+# Reference SQL over the raw tables for what the loads return.
+INCREMENTAL_STAR_LOAD_SQL = """
+SELECT b.batch_id, b.received_at, CAST(count(d.batch_id) AS BIGINT) AS rows_read
+FROM load_batches b LEFT JOIN dish_orders d USING (batch_id)
+GROUP BY b.batch_id, b.received_at"""
+
+
+def _monthly_report_sql() -> str:
+    from thali.operators.cleaning import CLEAN_LINES_CTE
+    listed = CLEAN_LINES_CTE.replace(
+        "    FROM dish_orders)",
+        "    FROM dish_orders WHERE batch_id IN (SELECT batch_id FROM load_batches))", 1)
+    return listed + """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+FROM clean_lines GROUP BY 1, 2"""
+
+
+MONTHLY_REPORT_REFRESH_SQL = _monthly_report_sql()
