@@ -97,3 +97,34 @@ class SnapshotStore:
         schema = T.StructType(MANIFEST.fields[:-1])
         (self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.root}/_manifests/v={version}"))
+
+
+def upsert(store: SnapshotStore, snap: Snapshot, parts: dict[str, dict[str, str]], version: int,
+           name: str, schema: T.StructType, keys: list[str], part_col: F.Column,
+           updates: DataFrame, removed_keys: DataFrame | None = None,
+           old_parts: list[str] | None = None) -> None:
+    """Replace the rows of ``keys`` in ``updates`` (and drop ``removed_keys``).
+
+    Only partitions holding an old or a new row of those keys are read and
+    rewritten; ``parts`` is updated in place to name the new folders.  When
+    the caller knows the partitions of the old rows (``old_parts``), the
+    stored table is not searched for them.
+    """
+    touched = updates.select(*keys)
+    if removed_keys is not None:
+        touched = touched.unionByName(removed_keys.select(*keys))
+    touched = touched.distinct()
+    new_parts = {r.p for r in updates.select(part_col.alias("p")).distinct().collect()}
+    if old_parts is None:
+        old = store.read(snap, name, schema).join(touched, keys, "left_semi")
+        old_parts = [r.p for r in old.select(part_col.alias("p")).distinct().collect()]
+    affected = sorted(new_parts | set(old_parts))
+    live = parts.setdefault(name, {})
+    if not affected:
+        return
+    kept = store.read(snap, name, schema, affected).join(touched, keys, "left_anti")
+    written = store.write_parts(kept.unionByName(updates.select(*schema.fieldNames())),
+                                name, version, part_col)
+    for p in affected:
+        live.pop(p, None)
+    live.update(written)
