@@ -36,10 +36,12 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per line_id: its latest version, untouched.
 
     A max over a struct led by (ingested_at, batch_id) picks the latest row.
-    The aggregate runs partially before the shuffle, so exact copies collapse
-    on the map side and only one candidate per line and partition moves.
+    Rows are hash-partitioned by line_id first: a struct maximum cannot use
+    hash-based partial aggregation, and a map-side sort of every raw row
+    would cost more than the few exact copies it could drop before the
+    shuffle, so each line's rows meet in one task and are sorted once.
     """
-    latest = raw.groupBy("line_id").agg(
+    latest = raw.repartition("line_id").groupBy("line_id").agg(
         F.max(F.struct(*VERSION_ORDER, *CONTENT_COLUMNS)).alias("v"))
     return latest.select("line_id", *[F.col("v")[c].alias(c) for c in (*VERSION_ORDER, *CONTENT_COLUMNS)])
 
