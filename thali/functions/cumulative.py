@@ -36,9 +36,10 @@ def descending_running_total(df: DataFrame, value: str,
     fractions = [i / buckets for i in range(1, buckets)]
     bucket = F.lit(0)
     if fractions:
-        edges = df.select(F.percentile_approx(value, fractions, 10000)).scalar()
-        for i in range(1, len(fractions) + 1):
-            bucket = bucket + F.when(F.element_at(edges, i) > v, 1).otherwise(0)
+        # at most MAX_BUCKETS - 1 numbers: fetched once, then used as literals
+        edges = df.select(F.percentile_approx(value, fractions, 10000)).first()[0] or []
+        for edge in sorted(set(edges)):
+            bucket = bucket + F.when(F.lit(edge) > v, 1).otherwise(0)
     placed = df.withColumn("__bucket", bucket.cast("int"))
     per_bucket = placed.groupBy("__bucket").agg(F.sum(value).alias("__bucket_total"))
     ahead = per_bucket.select(

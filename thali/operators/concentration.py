@@ -14,7 +14,11 @@ PARETO_COLUMN = "cumulative_revenue_pct"
 
 
 def _pareto_totals(lines: DataFrame, keys: list[str]) -> DataFrame:
-    per = lines.groupBy(*keys).agg(F.sum("price_inr").cast(REVENUE).alias("total_revenue"))
+    # The per-group revenue feeds the rows, the range edges and the range
+    # totals; checkpointing it (to the shared checkpoint folder) scans the
+    # lines once and cuts the lineage.
+    per = lines.groupBy(*keys).agg(
+        F.sum("price_inr").cast(REVENUE).alias("total_revenue")).checkpoint()
     totals = descending_running_total(per, "total_revenue")
     return totals.withColumn(PARETO_COLUMN, share_percent(RUNNING, GRAND))
 

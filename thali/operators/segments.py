@@ -24,10 +24,11 @@ def opportunities(lines: DataFrame, key: str, label: str | None = None) -> DataF
     for groups with no rated line.
     """
     label = label or key
+    # Checkpointed: the groups feed both the rows and the cut-offs.
     per = lines.groupBy(F.col(key).alias(label)).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("rated_lines"))
+        F.count("rating").alias("rated_lines")).checkpoint()
     totals = per.select(F.struct(
         F.sum("total_orders").alias("lines"),
         F.count(F.lit(1)).alias("groups"),
