@@ -63,7 +63,11 @@ def validated_versions(raw: DataFrame) -> DataFrame:
 
     An empty array means the line is valid.
     """
-    latest = latest_versions(raw)
+    return validate(latest_versions(raw))
+
+
+def validate(latest: DataFrame) -> DataFrame:
+    """Trim labels and list the reasons to reject, for rows already one per line."""
     trimmed = latest.select(
         *[clean_label(c).alias(c) if c in LABEL_COLUMNS else F.col(c)
           for c in latest.columns])

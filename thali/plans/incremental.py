@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali.operators import star
-from thali.operators.cleaning import _finish_clean, latest_versions, validated_versions
+from thali.operators.cleaning import _finish_clean, latest_versions, validate
 from thali.plans.star import StarLoadError
 from thali.session import new_work_path
 from thali.sources.schemas import CLEAN_COLUMNS, DISH_ORDERS
@@ -47,7 +47,7 @@ def _year_part(date_col: str = "order_date") -> F.Column:
 
 def _clean(versions: DataFrame) -> DataFrame:
     """Valid clean lines among resolved latest versions (already one per line)."""
-    checked = validated_versions(versions)
+    checked = validate(versions)
     return _finish_clean(checked.where(F.size("reasons") == 0)).select(*CLEAN_COLUMNS)
 
 
@@ -82,10 +82,23 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     touched = merged.select("line_id")
 
     parts = {name: dict(by_part) for name, by_part in snap.parts.items()}
+    clean_schema = _clean(merged).schema
+    _clean(previous).write.mode("overwrite").parquet(f"{staging}/previous_clean")
+    _clean(merged).write.mode("overwrite").parquet(f"{staging}/merged_clean")
+    old_clean = spark.read.schema(clean_schema).parquet(f"{staging}/previous_clean")
+    new_clean = spark.read.schema(clean_schema).parquet(f"{staging}/merged_clean")
+
+    # partitions touched: order years of old and new versions, and of the
+    # valid ones among them for the fact; one small collect
+    def tagged(versions: DataFrame, valid: DataFrame) -> DataFrame:
+        return versions.select(_year_part().alias("p"), F.lit(False).alias("fact")).unionByName(
+            valid.select(_year_part().alias("p"), F.lit(True).alias("fact")))
+    touched_parts = tagged(previous, old_clean).unionByName(tagged(merged, new_clean)) \
+        .distinct().collect()
+    version_parts = sorted({r.p for r in touched_parts if not r.fact})
+    fact_years = sorted({r.p for r in touched_parts if r.fact})
 
     # 1. latest versions of touched partitions
-    version_parts = sorted(set(_distinct(previous.select(_year_part().alias("p")), "p"))
-                           | set(_distinct(merged.select(_year_part().alias("p")), "p")))
     kept = store.read(snap, VERSIONS, DISH_ORDERS, version_parts).join(
         touched, "line_id", "left_anti")
     written = store.write_parts(kept.unionByName(merged), VERSIONS, version, _year_part())
@@ -95,11 +108,7 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     live.update(written)
 
     # 2. fact partitions of touched years
-    old_clean = _clean(previous)
-    new_clean = _clean(merged)
     fact_schema = star.build_fact_orders(new_clean).schema
-    fact_years = sorted(set(_distinct(old_clean.select(_year_part().alias("p")), "p"))
-                        | set(_distinct(new_clean.select(_year_part().alias("p")), "p")))
     kept_fact = store.read(snap, FACT, fact_schema, fact_years).join(touched, "line_id", "left_anti")
     new_fact = kept_fact.unionByName(star.build_fact_orders(new_clean))
     written = store.write_parts(new_fact, FACT, version, F.col("year").cast("string"))
@@ -109,24 +118,35 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     live.update(written)
     fact_now = store.read(_with(snap, parts), FACT, fact_schema)
 
-    # 3. dimensions: append new keys, drop keys no fact row uses
-    dims = {}
+    # 3. dimensions: fact rows per id change by the touched lines only, so
+    #    per-id line counts updated by deltas tell which rows to add or drop
+    #    without scanning the fact
     for dim in star.DIMENSIONS:
         build = star.DIMENSION_BUILDERS[dim.name]
-        schema = build(new_clean).schema
-        old = store.read(snap, dim.name, schema)
-        fresh = build(new_clean).join(old.select(dim.id_column), dim.id_column, "left_anti")
-        candidates = build(old_clean).select(dim.id_column).distinct()
-        unused = candidates.join(fact_now.select(dim.id_column).distinct(), dim.id_column,
-                                 "left_anti")
-        dims[dim.name] = old.unionByName(fresh).join(unused, dim.id_column, "left_anti")
+        columns = build(new_clean).schema
+        ref_schema = T.StructType([*columns.fields, T.StructField("lines", T.LongType())])
+
+        def counted(clean: DataFrame, sign: int) -> DataFrame:
+            per = clean.groupBy(*dim.natural_key).agg(
+                (F.count(F.lit(1)) * F.lit(sign)).alias("lines"))
+            return build(clean).join(per, list(dim.natural_key)).select(
+                *ref_schema.fieldNames())
+
+        refs = (store.read(snap, f"refs_{dim.name}", ref_schema)
+                .unionByName(counted(new_clean, 1)).unionByName(counted(old_clean, -1))
+                .groupBy(*columns.fieldNames()).agg(F.sum("lines").cast("long").alias("lines"))
+                .where(F.col("lines") > 0))
+        parts[f"refs_{dim.name}"] = store.write_parts(refs, f"refs_{dim.name}", version, None)
+        stored_refs = store.read(_with(snap, parts), f"refs_{dim.name}", ref_schema)
+        parts[dim.name] = store.write_parts(stored_refs.select(*columns.fieldNames()), dim.name,
+                                            version, None)
+    dims = {d.name: store.read(_with(snap, parts), d.name, star.DIMENSION_BUILDERS[d.name](
+        new_clean).schema) for d in star.DIMENSIONS}
     problems = reduce(DataFrame.unionByName, [
         star.dimension_problems(dims[d.name], d) for d in star.DIMENSIONS]).where(
         (F.col("duplicate_natural_keys") > 0) | (F.col("duplicate_ids") > 0)).collect()
     if problems:
         raise StarLoadError(f"dimension key problems: {[r.asDict() for r in problems]}")
-    for name, df in dims.items():
-        parts[name] = store.write_parts(df, name, version, None)
 
     # 4. monthly report for touched months
     if with_report:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali.functions.calendar import utc_date
-from thali.operators.cleaning import _finish_clean, latest_versions, validated_versions
+from thali.operators.cleaning import _finish_clean, latest_versions, validate
 from thali.sources.schemas import CLEAN_LINES, CLEAN_COLUMNS, DISH_ORDERS, REVENUE
 from thali.sources.snapshots import Snapshot, SnapshotStore, upsert
 from thali.streaming.runner import file_stream, run_merge_stream
@@ -59,7 +59,7 @@ def merge_lines(store: SnapshotStore, with_daily: bool):
         before = sorted({r.p for r in previous.select(_year().alias("p")).distinct().collect()})
         upsert(store, snap, parts, version, VERSIONS, DISH_ORDERS, ["line_id"], _year(), merged,
                old_parts=before)
-        checked = validated_versions(merged)
+        checked = validate(merged)
         clean = _finish_clean(checked.where(F.size("reasons") == 0)).select(*CLEAN_COLUMNS)
         rejected = checked.where(F.size("reasons") > 0).select(*QUARANTINE_SCHEMA.fieldNames())
         ids = merged.select("line_id")
