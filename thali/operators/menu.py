@@ -131,6 +131,37 @@ def dish_price_dispersion(lines: DataFrame) -> DataFrame:
         "dish_name", "lines", "restaurants", "min_price", "median_price", "max_price")
 
 
+def price_band_monthly_trend(lines: DataFrame, edges=PRICE_BAND_EDGES) -> DataFrame:
+    """Lines and revenue per price band and month, with the band's share of the month.
+
+    Shows customers moving between price points over time.
+    """
+    per = lines.groupBy(F.year("order_date").cast("int").alias("year"),
+                        F.month("order_date").cast("int").alias("month"),
+                        band_index("price_inr", edges).alias("band")).agg(*order_totals())
+    month_total = F.sum("total_orders").over(Window.partitionBy("year", "month"))
+    lower, upper = band_bounds("band", edges)
+    return per.select("year", "month", "band", lower.alias("lower_bound"),
+                      upper.alias("upper_bound"), "total_orders", "total_revenue",
+                      percent_half_up("total_orders", month_total).alias("order_share_pct"))
+
+
+def restaurant_rating_trend(lines: DataFrame) -> DataFrame:
+    """Each restaurant's monthly mean rating and its change from its previous month.
+
+    The previous month is the restaurant's previous month with lines (gaps
+    skipped, across year ends); months without rated lines have a null mean.
+    """
+    per = lines.groupBy("restaurant_name", F.year("order_date").cast("int").alias("year"),
+                        F.month("order_date").cast("int").alias("month")).agg(*rating_parts())
+    per = per.select("restaurant_name", "year", "month", "rated_lines", avg_rating())
+    w = Window.partitionBy("restaurant_name").orderBy("year", "month")
+    with_prev = per.withColumn("prev_avg_rating", F.lag("avg_rating").over(w))
+    return with_prev.select(
+        "restaurant_name", "year", "month", "rated_lines", "avg_rating", "prev_avg_rating",
+        (F.col("avg_rating") - F.col("prev_avg_rating")).alias("rating_change"))
+
+
 # Reference SQL over the raw tables, built on the clean-lines definition.
 
 def _top_sql(item: str, metric: str) -> str:
@@ -220,3 +251,25 @@ SELECT dish_name, CAST(count(*) AS BIGINT) AS lines,
        min(CASE WHEN 2 * position >= lines THEN price_inr END) AS median_price,
        max(price_inr) AS max_price
 FROM ranked r GROUP BY dish_name"""
+
+PRICE_BAND_MONTHLY_TREND_SQL = CLEAN_LINES_CTE + f"""
+SELECT year, month, band, {_bound_sql(0)} AS lower_bound, {_bound_sql(1)} AS upper_bound,
+       total_orders, total_revenue,
+       {percent_sql("total_orders", "sum(total_orders) OVER (PARTITION BY year, month)")}
+         AS order_share_pct
+FROM (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+             CAST({_band_sql()} AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS total_orders,
+             CAST(sum(price_inr) AS DECIMAL(22,2)) AS total_revenue
+      FROM clean_lines GROUP BY 1, 2, 3)"""
+
+RESTAURANT_RATING_TREND_SQL = CLEAN_LINES_CTE + f"""
+, monthly AS (
+  SELECT restaurant_name, CAST(year(order_date) AS INTEGER) AS year,
+         CAST(month(order_date) AS INTEGER) AS month,
+         CAST(count(rating) AS BIGINT) AS rated_lines,
+         {ratio_sql("sum(rating)", "count(rating)")} AS avg_rating
+  FROM clean_lines GROUP BY 1, 2, 3)
+SELECT restaurant_name, year, month, rated_lines, avg_rating, prev_avg_rating,
+       avg_rating - prev_avg_rating AS rating_change
+FROM (SELECT *, lag(avg_rating) OVER (PARTITION BY restaurant_name ORDER BY year, month)
+                AS prev_avg_rating FROM monthly)"""

@@ -241,3 +241,13 @@ def restaurant_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
 def dish_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dish segments by volume and rating."""
     return segments.dish_opportunities(clean_lines(spark, source_dir))
+
+
+def price_band_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue per price band and month."""
+    return menu.price_band_monthly_trend(clean_lines(spark, source_dir))
+
+
+def restaurant_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean rating per restaurant and its change."""
+    return menu.restaurant_rating_trend(clean_lines(spark, source_dir))
