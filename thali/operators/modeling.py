@@ -54,20 +54,22 @@ def encoded_features(lines: DataFrame, target: F.Column) -> tuple[DataFrame, lis
     prior = train.select(F.avg("__y")).scalar()
     out = base
     names = []
+    own = F.col("__y").isNotNull()
     for name, keys in ENCODED_KEYS:
-        total = train.groupBy(*keys).agg(F.sum("__y").alias(f"__s_{name}"),
-                                         F.count(F.lit(1)).alias(f"__n_{name}"))
-        per_fold = train.groupBy(*keys, "__fold").agg(F.sum("__y").alias(f"__fs_{name}"),
-                                                      F.count(F.lit(1)).alias(f"__fn_{name}"))
-        out = out.join(total, list(keys), "left").join(per_fold, [*keys, "__fold"], "left")
-        own = F.col("__y").isNotNull()
-        s = F.coalesce(F.col(f"__s_{name}"), F.lit(0)) - F.when(
-            own, F.coalesce(F.col(f"__fs_{name}"), F.lit(0))).otherwise(0)
-        n = F.coalesce(F.col(f"__n_{name}"), F.lit(0)) - F.when(
-            own, F.coalesce(F.col(f"__fn_{name}"), F.lit(0))).otherwise(0)
+        # one aggregate per key: totals and per-fold sums side by side, so
+        # each line meets its key's statistics in a single join
+        stats = train.groupBy(*keys).agg(
+            F.sum("__y").alias("__s"), F.count(F.lit(1)).alias("__n"),
+            F.array(*[F.sum(F.when(F.col("__fold") == f, F.col("__y")).otherwise(0.0))
+                      for f in range(FOLDS)]).alias("__fs"),
+            F.array(*[F.count_if(F.col("__fold") == f) for f in range(FOLDS)]).alias("__fn"))
+        out = out.join(stats, list(keys), "left")
+        s = F.coalesce(F.col("__s"), F.lit(0.0)) - F.when(
+            own, F.coalesce(F.element_at("__fs", F.col("__fold") + 1), F.lit(0.0))).otherwise(0.0)
+        n = F.coalesce(F.col("__n"), F.lit(0)) - F.when(
+            own, F.coalesce(F.element_at("__fn", F.col("__fold") + 1), F.lit(0))).otherwise(0)
         enc = (s.cast("double") + F.lit(SHRINK) * prior) / (n.cast("double") + F.lit(SHRINK))
-        out = out.withColumn(f"enc_{name}", enc).drop(
-            f"__s_{name}", f"__n_{name}", f"__fs_{name}", f"__fn_{name}")
+        out = out.withColumn(f"enc_{name}", enc).drop("__s", "__n", "__fs", "__fn")
         names.append(f"enc_{name}")
     out = out.withColumn("log_price", F.log1p(F.col("price_inr").cast("double")))
     return out, [*names, "log_price"]

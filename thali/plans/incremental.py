@@ -32,7 +32,6 @@ from thali.sources.tables import read_table
 VERSIONS = "latest_versions"
 FACT = "fact_orders"
 REPORT = "monthly_report"
-DIM_NAMES = tuple(d.name for d in star.DIMENSIONS)
 REPORT_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
@@ -55,6 +54,13 @@ def _distinct(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
+def _line_counts(clean: DataFrame, dim: star.Dimension, sign: int, fields: list[str]) -> DataFrame:
+    """Dimension rows of ``clean`` with their number of lines times ``sign``."""
+    per = clean.groupBy(*dim.natural_key).agg((F.count(F.lit(1)) * F.lit(sign)).alias("lines"))
+    build = star.DIMENSION_BUILDERS[dim.name]
+    return build(clean).join(per, list(dim.natural_key)).select(*fields)
+
+
 def pending_files(spark: SparkSession, store: SnapshotStore, batches: DataFrame) -> list[tuple]:
     """Listed export files not yet logged, in (received_at, batch_id) order."""
     done = {b for b, _, _ in store.latest().log}
@@ -72,6 +78,8 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     staging = f"{store.root}/_staging/run={version}"
 
     incoming = latest_versions(rows).select(*DISH_ORDERS.fieldNames())
+    incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
+    incoming = spark.read.schema(DISH_ORDERS).parquet(f"{staging}/incoming")
     stored = store.read(snap, VERSIONS, DISH_ORDERS)
     previous = stored.join(incoming.select("line_id"), "line_id", "left_semi")
     previous.write.mode("overwrite").parquet(f"{staging}/previous")
@@ -125,15 +133,10 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
         build = star.DIMENSION_BUILDERS[dim.name]
         columns = build(new_clean).schema
         ref_schema = T.StructType([*columns.fields, T.StructField("lines", T.LongType())])
-
-        def counted(clean: DataFrame, sign: int) -> DataFrame:
-            per = clean.groupBy(*dim.natural_key).agg(
-                (F.count(F.lit(1)) * F.lit(sign)).alias("lines"))
-            return build(clean).join(per, list(dim.natural_key)).select(
-                *ref_schema.fieldNames())
-
+        fields = ref_schema.fieldNames()
         refs = (store.read(snap, f"refs_{dim.name}", ref_schema)
-                .unionByName(counted(new_clean, 1)).unionByName(counted(old_clean, -1))
+                .unionByName(_line_counts(new_clean, dim, 1, fields))
+                .unionByName(_line_counts(old_clean, dim, -1, fields))
                 .groupBy(*columns.fieldNames()).agg(F.sum("lines").cast("long").alias("lines"))
                 .where(F.col("lines") > 0))
         parts[f"refs_{dim.name}"] = store.write_parts(refs, f"refs_{dim.name}", version, None)

@@ -16,7 +16,7 @@ from thali.sources.tables import read_table
 
 
 class StarLoadError(RuntimeError):
-    """Raised when dimension keys repeat or collide; nothing has been written."""
+    """Raised when dimension keys repeat or collide; the fact is not written."""
 
 
 def check_dimensions(dims: dict[str, DataFrame]) -> None:
@@ -30,11 +30,15 @@ def check_dimensions(dims: dict[str, DataFrame]) -> None:
 
 
 def write_star(lines: DataFrame, target: str) -> None:
-    """Build, check and write the five dimensions and the fact below ``target``."""
-    dims = {name: build(lines) for name, build in star.DIMENSION_BUILDERS.items()}
-    check_dimensions(dims)
-    for name, df in dims.items():
-        write_table(df, f"{target}/{name}")
+    """Write the five dimensions, check them, then write the fact below ``target``.
+
+    The checks read the stored dimensions, so each is built once.
+    """
+    spark = lines.sparkSession
+    for name, build in star.DIMENSION_BUILDERS.items():
+        write_table(build(lines), f"{target}/{name}")
+    check_dimensions({name: spark.read.parquet(f"{target}/{name}")
+                      for name in star.DIMENSION_BUILDERS})
     write_table(star.build_fact_orders(lines), f"{target}/fact_orders", ("year",))
 
 
