@@ -133,3 +133,21 @@ def _build_star_sql() -> str:
 
 
 BUILD_STAR_SQL = _build_star_sql()
+
+
+def star_lines(fact: DataFrame, dims: dict[str, DataFrame], columns: list[str]) -> DataFrame:
+    """Clean-line columns rebuilt from the star, joining only the dimensions needed.
+
+    Spark does not drop an unused inner join on its own, so a report that
+    needs only measures reads the fact alone, and one that needs the city
+    joins only ``dim_location``.  Any operator over clean lines then runs
+    over the stored star, e.g. ``kpi_summary(star_lines(fact, dims,
+    ["price_inr", "rating"]))``.
+    """
+    out = fact
+    for dim in DIMENSIONS:
+        wanted = [c for c in dim.natural_key if c in columns]
+        if wanted:
+            out = out.join(dims[dim.name].select(dim.id_column, *dim.natural_key),
+                           dim.id_column)
+    return out.select(*columns)

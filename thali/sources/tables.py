@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thali.sources.schemas import RAW_TABLES
 
@@ -19,3 +21,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     from the declared types fails here instead of deep inside a report.
     """
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
+
+
+def read_exports(spark: SparkSession, path: str, name: str = "dish_orders",
+                 fmt: str = "parquet", timestamp_format: str | None = None) -> DataFrame:
+    """Read export files of table ``name`` in Parquet or CSV with the declared types.
+
+    CSV fields are read as text and converted with ``try_cast``, so a value
+    that does not parse (a bad date, ``n/a`` as a price) becomes null and is
+    rejected later by cleaning instead of failing the whole read.
+    """
+    schema = RAW_TABLES[name]
+    if fmt == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if fmt != "csv":
+        raise ValueError(f"unsupported format: {fmt}")
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields
+                         if not isinstance(f.dataType, T.ArrayType)])
+    raw = spark.read.schema(text).option("header", True).csv(path)
+    typed = []
+    for field in schema.fields:
+        if isinstance(field.dataType, T.ArrayType):
+            typed.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif isinstance(field.dataType, T.TimestampType) and timestamp_format:
+            typed.append(F.try_to_timestamp(F.col(field.name), F.lit(timestamp_format))
+                         .alias(field.name))
+        else:
+            typed.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+    return raw.select(*typed)
