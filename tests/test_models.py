@@ -1,4 +1,4 @@
-"""Model jobs judged on held-out lines, plus forecast and cluster shapes."""
+"""Model jobs evaluated on held-out lines, plus forecast and cluster shapes."""
 
 from __future__ import annotations
 
