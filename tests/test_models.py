@@ -69,6 +69,30 @@ def test_demand_forecast_shape(spark, data_root):
     assert {r.year * 12 + r.month - 1 for r in rows} == {last + 1, last + 2, last + 3}
 
 
+def test_demand_forecast_beats_last_month_on_held_out_months(spark, data_root):
+    from thali.operators.modeling import demand_forecast
+    lines = clean_lines(spark, f"{data_root}/sf0.01")
+    t = F.year("order_date") * 12 + F.month("order_date") - 1
+    monthly = lines.groupBy("state", "city", t.alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    last = monthly.select(F.max("t")).first()[0]
+    model_err = naive_err = actual_total = 0.0
+    for cut in range(last - 6, last - 2):
+        forecast = demand_forecast(lines.where(t <= cut)).select(
+            "state", "city", (F.col("year") * 12 + F.col("month") - 1).alias("t"),
+            "forecast_orders")
+        base = monthly.where(F.col("t") == cut).select(
+            "state", "city", F.col("n").alias("naive"))
+        actual = monthly.where((F.col("t") > cut) & (F.col("t") <= cut + 3))
+        joined = forecast.join(actual, ["state", "city", "t"], "left").join(
+            base, ["state", "city"], "left").fillna(0, ["n", "naive"])
+        errs = joined.select(F.sum(F.abs(F.col("forecast_orders") - F.col("n"))),
+                             F.sum(F.abs(F.col("naive") - F.col("n"))), F.sum("n")).first()
+        model_err, naive_err = model_err + errs[0], naive_err + errs[1]
+        actual_total += errs[2]
+    assert model_err < naive_err
+    assert model_err / actual_total < 0.35
+
+
 def test_city_clusters_cover_every_city(spark, data_root):
     source = f"{data_root}/odd"
     lines = clean_lines(spark, source)
@@ -76,3 +100,21 @@ def test_city_clusters_cover_every_city(spark, data_root):
     assert clusters.count() == lines.select("state", "city").distinct().count()
     assert clusters.select(F.sum("total_orders")).first()[0] == lines.count()
     assert clusters.select("cluster").distinct().count() <= 4
+
+
+def test_city_clusters_reduce_spread(spark, data_root):
+    import numpy as np
+    source = f"{data_root}/sf0.01"
+    lines = clean_lines(spark, source)
+    clusters = {(r.state, r.city): r.cluster
+                for r in models.city_cuisine_clusters(spark, source).collect()}
+    counts = lines.groupBy("state", "city", "category").count().toPandas()
+    shares = counts.pivot_table(index=["state", "city"], columns="category", values="count",
+                                fill_value=0)
+    shares = shares.div(shares.sum(axis=1), axis=0)
+    labels = np.array([clusters[k] for k in shares.index])
+    x = shares.to_numpy()
+    total = ((x - x.mean(axis=0)) ** 2).sum()
+    within = sum(((x[labels == c] - x[labels == c].mean(axis=0)) ** 2).sum()
+                 for c in set(labels))
+    assert len(set(labels)) > 1 and within < total

@@ -114,39 +114,47 @@ def load_model(path: str) -> PipelineModel:
 # Demand forecasting --------------------------------------------------------
 
 FORECAST_MONTHS = 3
-TREND_MONTHS = 12
+LEVEL_MONTHS = 12
 
 
 def demand_forecast(lines: DataFrame, horizon: int = FORECAST_MONTHS,
-                    window: int = TREND_MONTHS) -> DataFrame:
+                    window: int = LEVEL_MONTHS) -> DataFrame:
     """Orders per city for the next ``horizon`` months after the last month with lines.
 
-    Each city's monthly orders over its last ``window`` calendar months
-    (months without lines count as zero) get a least-squares trend line,
-    fitted with Spark's regr_slope and regr_intercept aggregates; forecasts
-    are the trend's values ahead, never below zero.
+    A seasonal level model: the city's mean monthly orders over the last
+    ``window`` calendar months (months without lines count as zero), times
+    the platform's seasonal factor for the target month (its orders twelve
+    months earlier over its mean of the last twelve months) and the
+    platform's growth over the last year.  City series are reduced to
+    per-city sums; the platform factors come from at most a few dozen
+    monthly totals, so nothing large is collected or broadcast.
     """
-    monthly = lines.groupBy("state", "city", F.year("order_date").alias("y"),
-                            F.month("order_date").alias("m")).agg(
-        F.count(F.lit(1)).alias("orders")).withColumn("t", month_index("y", "m"))
-    last = monthly.select(F.max("t")).scalar()
-    recent = monthly.where(F.col("t") > last - window)
-    months = recent.select("state", "city").distinct().select(
-        "state", "city", F.explode(F.sequence(last - window + 1, last)).alias("t"))
-    filled = months.join(recent.select("state", "city", "t", "orders"),
-                         ["state", "city", "t"], "left").fillna(0, ["orders"])
-    fit = filled.groupBy("state", "city").agg(
-        F.regr_slope("orders", "t").alias("slope"),
-        F.regr_intercept("orders", "t").alias("intercept"),
-        F.avg("orders").alias("mean_orders"))
-    future = fit.select("state", "city", "slope", "intercept", "mean_orders",
-                        F.explode(F.sequence(last + 1, last + horizon)).alias("t"))
-    value = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_orders"))
+    spark = lines.sparkSession
+    t_col = month_index(F.year("order_date"), F.month("order_date"))
+    monthly = lines.groupBy("state", "city", t_col.alias("t")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    platform = lines.groupBy(t_col.alias("t")).agg(F.count(F.lit(1)).alias("orders"))
+    last = platform.select(F.max("t")).first()[0]
+    if last is None:
+        return spark.createDataFrame(
+            [], "state string, city string, year int, month int, forecast_orders double")
+    totals = {r.t: r.orders for r in platform.where(F.col("t") > last - 2 * 12).collect()}
+    recent = sum(totals.get(t, 0) for t in range(last - 11, last + 1))
+    earlier = sum(totals.get(t, 0) for t in range(last - 23, last - 11))
+    growth = recent / earlier if earlier else 1.0
+    mean = recent / 12.0
+    factors = [(last + h, (totals.get(last + h - 12, mean) / mean if mean else 1.0) * growth)
+               for h in range(1, horizon + 1)]
+    level = monthly.where(F.col("t") > last - window).groupBy("state", "city").agg(
+        (F.sum("orders") / F.lit(float(window))).alias("level"))
+    ahead = F.array(*[F.struct(F.lit(t).cast("int").alias("t"),
+                               F.lit(float(f)).alias("factor")) for t, f in factors])
+    future = level.select("state", "city", "level", F.inline(ahead))
     return future.select(
         "state", "city",
         F.floor(F.col("t") / 12).cast("int").alias("year"),
         (F.pmod(F.col("t"), F.lit(12)) + 1).cast("int").alias("month"),
-        F.greatest(value, F.lit(0.0)).cast("double").alias("forecast_orders"))
+        (F.col("level") * F.col("factor")).cast("double").alias("forecast_orders"))
 
 
 # City clusters -------------------------------------------------------------
