@@ -53,6 +53,7 @@ def descending_running_total(df: DataFrame, value: str,
     ranged = (placed
               .withColumn("__within", F.sum(value).over(within))
               .withColumn(TIES, F.sum(value).over(Window.partitionBy("__bucket", value))))
+    # broadcast: one row per value range, at most MAX_BUCKETS
     joined = ranged.join(F.broadcast(ahead), "__bucket")
     return joined.withColumn(RUNNING, F.col("__ahead") + F.col("__within")).drop(
         "__bucket", "__within", "__ahead")

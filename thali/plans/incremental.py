@@ -74,6 +74,7 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     snap = store.latest()
     version = snap.version + 1
     ids = spark.createDataFrame([(b,) for b, _ in files], "batch_id long")
+    # broadcast: one id per export file of this run
     rows = raw.join(F.broadcast(ids), "batch_id", "left_semi")
     staging = f"{store.root}/_staging/run={version}"
 
@@ -159,6 +160,7 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
         months = month_keys(old_clean).union(month_keys(new_clean)).distinct()
         years = sorted(str(y) for y in _distinct(months, "year"))
         old_report = store.read(snap, REPORT, REPORT_SCHEMA, years)
+        # broadcasts below: at most one row per calendar month
         fact_months = fact_now.where(F.col("year").isin(*[int(y) for y in years])) \
             .withColumn("month", (F.col("date_id") / 100).cast("int") % 100) \
             .join(F.broadcast(months), ["year", "month"], "left_semi")

@@ -72,6 +72,7 @@ def merge_lines(store: SnapshotStore, with_daily: bool):
                 .where(F.col("order_date").isNotNull()).distinct()
             years = sorted({r.p for r in dates.select(_year().alias("p")).distinct().collect()})
             now = store.read(Snapshot(version, parts, snap.log), CURRENT, CLEAN_LINES, years)
+            # broadcast: at most one row per calendar date
             daily = now.join(F.broadcast(dates), "order_date", "left_semi").groupBy(
                 "order_date").agg(F.count(F.lit(1)).alias("total_orders"),
                                   F.sum("price_inr").cast(REVENUE).alias("total_revenue"))
