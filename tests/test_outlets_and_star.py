@@ -74,3 +74,38 @@ def test_load_fails_on_colliding_ids(spark):
     dim = star.Dimension("dim_x", dims["dim_date"].columns[0], ("k",))
     problems = star.dimension_problems(dims["dim_date"], dim).first()
     assert problems["duplicate_ids"] == 2 and problems["duplicate_natural_keys"] == 0
+
+
+DIM_SQL = {
+    "build_dim_date": """SELECT DISTINCT order_date, CAST(year(order_date) AS INTEGER) AS year,
+        CAST(quarter(order_date) AS INTEGER) AS quarter, CAST(month(order_date) AS INTEGER) AS month,
+        monthname(order_date) AS month_name, CAST(isodow(order_date) AS INTEGER) AS weekday,
+        dayname(order_date) AS weekday_name FROM clean_lines""",
+    "build_dim_location": "SELECT DISTINCT state, city, location FROM clean_lines",
+    "build_dim_restaurant": "SELECT DISTINCT restaurant_name FROM clean_lines",
+    "build_dim_category": "SELECT DISTINCT category FROM clean_lines",
+    "build_dim_dish": "SELECT DISTINCT dish_name FROM clean_lines",
+}
+
+
+@pytest.mark.parametrize("name", sorted(DIM_SQL))
+def test_dimension_attributes_and_unique_ids(spark, data_root, name):
+    from thali.operators.cleaning import CLEAN_LINES_CTE
+    source = f"{data_root}/odd"
+    dim = getattr(star_jobs, name)(spark, source)
+    id_column = dim.columns[0]
+    assert id_column.endswith("_id")
+    assert dim.select(F.count_distinct(id_column)).first()[0] == dim.count()
+    assert_same_rows(dim.drop(id_column), duck_connection(source),
+                     CLEAN_LINES_CTE + DIM_SQL[name])
+
+
+def test_fact_ids_match_dimension_ids(spark, data_root):
+    source = f"{data_root}/odd"
+    fact = star_jobs.build_fact_orders(spark, source)
+    for dim in star.DIMENSIONS:
+        table = getattr(star_jobs, "build_" + dim.name)(spark, source)
+        assert fact.join(table, dim.id_column, "left_anti").count() == 0
+    date_ids = star_jobs.build_dim_date(spark, source).where(
+        F.col("date_id") != F.date_format("order_date", "yyyyMMdd").cast("int"))
+    assert date_ids.count() == 0
