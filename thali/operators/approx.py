@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import sys
+
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali.sources.schemas import PRICE
 
+# The task-side functions below need only pandas and numpy; pickling this
+# module by value lets executors run them even where thali is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most 1 / accuracy.

@@ -10,13 +10,20 @@ is the input, so its size follows the number of distinct prices.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thali.sources.schemas import PRICE
 
+# The task-side functions below need only pandas and numpy; pickling this
+# module by value lets executors run them even where thali is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BANDS = 5
 
 
