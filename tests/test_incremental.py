@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import normalized
-from thali.operators import star
 from thali.plans import incremental
 from thali.plans.star import load_star
 from thali.sources.schemas import DISH_ORDERS

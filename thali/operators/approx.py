@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import sys
 
-from decimal import Decimal
-
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
