@@ -21,6 +21,7 @@ CASES = [
     (outlet_jobs.chain_vs_independent, outlets.CHAIN_VS_INDEPENDENT_SQL),
     (outlet_jobs.outlet_cost_band_performance, outlets.OUTLET_COST_BAND_PERFORMANCE_SQL),
     (outlet_jobs.city_tier_performance, outlets.CITY_TIER_PERFORMANCE_SQL),
+    (outlet_jobs.outlet_closure_impact, outlets.OUTLET_CLOSURE_IMPACT_SQL),
     (outlet_jobs.join_consistency_check, consistency.JOIN_CONSISTENCY_CHECK_SQL),
     (star_jobs.build_star, star.BUILD_STAR_SQL),
 ]

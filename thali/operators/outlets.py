@@ -208,6 +208,56 @@ def city_tier_performance(lines: DataFrame, outlets: DataFrame,
         F.count(F.lit(1)).alias("outlet_count"))
 
 
+CLOSURE_WINDOW_MONTHS = 3
+
+
+def outlet_closure_impact(lines: DataFrame, outlets: DataFrame, changes: DataFrame,
+                          months: int = CLOSURE_WINDOW_MONTHS) -> DataFrame:
+    """Orders around each outlet closure, at the outlet and at its name's other outlets.
+
+    For every close event (copies counted once, listed outlets only) the
+    outlet's name is its name in force at the close (from the history).
+    Orders are counted in the ``months`` calendar months before and after
+    the month of the close, for the outlet itself and for the other
+    outlets carrying the same name, to see whether demand moves to sibling
+    outlets.  Lines are first reduced to monthly counts per outlet and per
+    name; each close expands to its few months, so every join is on keys.
+    """
+    month = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("t")
+    per_outlet = lines.where(F.col("outlet_id").isNotNull()).groupBy("outlet_id", month).agg(
+        F.count(F.lit(1)).alias("outlet_orders"))
+    per_name = lines.groupBy("restaurant_name", month).agg(F.count(F.lit(1)).alias("name_orders"))
+    # the outlet's own lines under that name, to leave only its siblings
+    own_named = lines.where(F.col("outlet_id").isNotNull()).groupBy(
+        "restaurant_name", "outlet_id", month).agg(F.count(F.lit(1)).alias("own_named"))
+    history = outlet_history(outlets, changes).select("outlet_id", "valid_from", "valid_to",
+                                                      "restaurant_name")
+    closes = applicable_changes(outlets, changes).where(F.col("change_type") == "close").select(
+        "outlet_id", "change_id", F.col("changed_at").alias("closed_at"))
+    named = closes.join(history, "outlet_id").where(
+        (F.col("valid_from") <= F.col("closed_at"))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("closed_at"))))
+    close_month = F.year("closed_at") * 12 + F.month("closed_at") - 1
+    offsets = [o for o in range(-months, months + 1) if o != 0]
+    around = named.select(
+        "outlet_id", "change_id", "closed_at", "restaurant_name",
+        F.explode(F.array(*[F.lit(o) for o in offsets])).alias("offset"),
+    ).withColumn("t", close_month + F.col("offset"))
+    counted = (around.join(per_outlet, ["outlet_id", "t"], "left")
+               .join(per_name, ["restaurant_name", "t"], "left")
+               .join(own_named, ["restaurant_name", "outlet_id", "t"], "left")
+               .fillna(0, ["outlet_orders", "name_orders", "own_named"]))
+    siblings = F.col("name_orders") - F.col("own_named")
+    before = F.col("offset") < 0
+    return counted.groupBy("outlet_id", "change_id", "closed_at", "restaurant_name").agg(
+        F.sum(F.when(before, F.col("outlet_orders")).otherwise(0)).cast("long")
+        .alias("outlet_orders_before"),
+        F.sum(F.when(~before, F.col("outlet_orders")).otherwise(0)).cast("long")
+        .alias("outlet_orders_after"),
+        F.sum(F.when(before, siblings).otherwise(0)).cast("long").alias("sibling_orders_before"),
+        F.sum(F.when(~before, siblings).otherwise(0)).cast("long").alias("sibling_orders_after"))
+
+
 # Reference SQL over the raw tables.  Each version looks up its latest
 # applicable event directly, instead of carrying values along a window.
 
@@ -321,3 +371,37 @@ ORPHAN_OUTLET_LINES_SQL = _REPORTS_SQL["orphan_outlet_lines"]
 CHAIN_VS_INDEPENDENT_SQL = _REPORTS_SQL["chain_vs_independent"]
 OUTLET_COST_BAND_PERFORMANCE_SQL = _REPORTS_SQL["outlet_cost_band_performance"]
 CITY_TIER_PERFORMANCE_SQL = _REPORTS_SQL["city_tier_performance"]
+
+
+
+def _closure_sql() -> str:
+    from thali.operators.cleaning import CLEAN_LINES_CTE
+    history = OUTLET_HISTORY_CTE.split("WITH", 1)[1]
+    return CLEAN_LINES_CTE + "," + history + f""",
+closes AS (
+  SELECT e.outlet_id, e.change_id, e.changed_at AS closed_at, h.restaurant_name,
+         year(e.changed_at AT TIME ZONE 'UTC') * 12 + month(e.changed_at AT TIME ZONE 'UTC') - 1
+           AS close_t
+  FROM events e JOIN history h ON h.outlet_id = e.outlet_id
+   AND h.valid_from <= e.changed_at AND (h.valid_to IS NULL OR h.valid_to > e.changed_at)
+  WHERE e.change_type = 'close'),
+timed AS (SELECT *, year(order_date) * 12 + month(order_date) - 1 AS t FROM clean_lines)
+SELECT c.outlet_id, c.change_id, c.closed_at, c.restaurant_name,
+  CAST((SELECT count(*) FROM timed l WHERE l.outlet_id = c.outlet_id
+        AND l.t BETWEEN c.close_t - {CLOSURE_WINDOW_MONTHS} AND c.close_t - 1) AS BIGINT)
+    AS outlet_orders_before,
+  CAST((SELECT count(*) FROM timed l WHERE l.outlet_id = c.outlet_id
+        AND l.t BETWEEN c.close_t + 1 AND c.close_t + {CLOSURE_WINDOW_MONTHS}) AS BIGINT)
+    AS outlet_orders_after,
+  CAST((SELECT count(*) FROM timed l WHERE l.restaurant_name = c.restaurant_name
+        AND l.outlet_id IS DISTINCT FROM c.outlet_id
+        AND l.t BETWEEN c.close_t - {CLOSURE_WINDOW_MONTHS} AND c.close_t - 1) AS BIGINT)
+    AS sibling_orders_before,
+  CAST((SELECT count(*) FROM timed l WHERE l.restaurant_name = c.restaurant_name
+        AND l.outlet_id IS DISTINCT FROM c.outlet_id
+        AND l.t BETWEEN c.close_t + 1 AND c.close_t + {CLOSURE_WINDOW_MONTHS}) AS BIGINT)
+    AS sibling_orders_after
+FROM closes c"""
+
+
+OUTLET_CLOSURE_IMPACT_SQL = _closure_sql()

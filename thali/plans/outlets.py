@@ -61,3 +61,10 @@ def join_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
         read_table(spark, source_dir, "localities"),
         read_table(spark, source_dir, "outlet_changes"),
         read_table(spark, source_dir, "load_batches"))
+
+
+def outlet_closure_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders before and after each outlet closure, at the outlet and its siblings."""
+    return outlets.outlet_closure_impact(clean_lines(spark, source_dir),
+                                         read_table(spark, source_dir, "outlets"),
+                                         read_table(spark, source_dir, "outlet_changes"))
