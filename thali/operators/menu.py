@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.bands import PRICE_BAND_EDGES, band_bounds, band_index
-from thali.functions.exact import mean_half_up, percent_half_up, percent_sql, ratio_sql
+from thali.functions.exact import (mean_half_up, percent_half_up, percent_sql, ratio_half_up,
+                                  ratio_sql)
 from thali.functions.measures import avg_rating, order_totals, rating_parts
 from thali.functions.ranking import top_k
 from thali.operators.cleaning import CLEAN_LINES_CTE
@@ -162,6 +163,35 @@ def restaurant_rating_trend(lines: DataFrame) -> DataFrame:
         (F.col("avg_rating") - F.col("prev_avg_rating")).alias("rating_change"))
 
 
+def dish_menu_price_changes(lines: DataFrame) -> DataFrame:
+    """Months in which a restaurant's typical price for a dish changed.
+
+    The typical price of a (restaurant, dish) in a month is the lower median
+    of its line prices (the least price with at least half of the month's
+    lines at or below it), found from a per-month price histogram.  A row is
+    kept when it differs from the typical price of the previous month with
+    lines; change_pct is the change in percent, rounded half up by magnitude.
+    """
+    keys = ["restaurant_name", "dish_name", "year", "month"]
+    hist = lines.groupBy("restaurant_name", "dish_name",
+                         F.year("order_date").cast("int").alias("year"),
+                         F.month("order_date").cast("int").alias("month"),
+                         "price_inr").agg(F.count(F.lit(1)).alias("n"))
+    within = Window.partitionBy(*keys).orderBy("price_inr")
+    hist = (hist.withColumn("__upto", F.sum("n").over(
+                within.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("__lines", F.sum("n").over(Window.partitionBy(*keys))))
+    typical = hist.groupBy(*keys).agg(
+        F.min(F.when(F.col("__upto") * 2 >= F.col("__lines"), F.col("price_inr")))
+        .cast(PRICE).alias("price_inr"))
+    by_dish = Window.partitionBy("restaurant_name", "dish_name").orderBy("year", "month")
+    with_prev = typical.withColumn("prev_price_inr", F.lag("price_inr").over(by_dish))
+    change = ratio_half_up((F.col("price_inr") - F.col("prev_price_inr")) * F.lit(100),
+                           F.col("prev_price_inr"), 10, 2)
+    return with_prev.where(F.col("price_inr") != F.col("prev_price_inr")).select(
+        *keys, "prev_price_inr", "price_inr", change.alias("change_pct"))
+
+
 # Reference SQL over the raw tables, built on the clean-lines definition.
 
 def _top_sql(item: str, metric: str) -> str:
@@ -273,3 +303,24 @@ SELECT restaurant_name, year, month, rated_lines, avg_rating, prev_avg_rating,
        avg_rating - prev_avg_rating AS rating_change
 FROM (SELECT *, lag(avg_rating) OVER (PARTITION BY restaurant_name ORDER BY year, month)
                 AS prev_avg_rating FROM monthly)"""
+
+DISH_MENU_PRICE_CHANGES_SQL = CLEAN_LINES_CTE + f"""
+, ranked AS (
+  SELECT restaurant_name, dish_name, CAST(year(order_date) AS INTEGER) AS year,
+         CAST(month(order_date) AS INTEGER) AS month, price_inr,
+         row_number() OVER w AS position, count(*) OVER (PARTITION BY restaurant_name, dish_name,
+           year(order_date), month(order_date)) AS lines
+  FROM clean_lines
+  WINDOW w AS (PARTITION BY restaurant_name, dish_name, year(order_date), month(order_date)
+               ORDER BY price_inr)),
+typical AS (
+  SELECT restaurant_name, dish_name, year, month,
+         min(CASE WHEN 2 * position >= lines THEN price_inr END) AS price_inr
+  FROM ranked GROUP BY 1, 2, 3, 4),
+with_prev AS (
+  SELECT *, lag(price_inr) OVER (PARTITION BY restaurant_name, dish_name ORDER BY year, month)
+           AS prev_price_inr
+  FROM typical)
+SELECT restaurant_name, dish_name, year, month, prev_price_inr, price_inr,
+       {ratio_sql("100 * (price_inr - prev_price_inr)", "prev_price_inr")} AS change_pct
+FROM with_prev WHERE price_inr <> prev_price_inr"""

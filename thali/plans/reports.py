@@ -251,3 +251,8 @@ def price_band_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def restaurant_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly mean rating per restaurant and its change."""
     return menu.restaurant_rating_trend(clean_lines(spark, source_dir))
+
+
+def dish_menu_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a restaurant's typical dish price changed."""
+    return menu.dish_menu_price_changes(clean_lines(spark, source_dir))
