@@ -187,3 +187,11 @@ def test_pareto_is_the_same_with_one_or_many_ranges(lines, spark):
     one = descending_cumulative_share(per, "v", "s", buckets=1).collect()
     many = descending_cumulative_share(per, "v", "s", buckets=5).collect()
     assert sorted(one) == sorted(many)
+
+
+def test_filter_groups_and_split(raw, lines):
+    kept = kpis.filter_groups(lines, ["restaurant_name"], F.col("total_orders") >= 2)
+    assert sorted(r.restaurant_name for r in kept.collect()) == ["A", "B", "C"]
+    clean, rejected = cleaning.split_versions(raw)
+    assert sorted(clean.collect()) == sorted(lines.collect())
+    assert sorted(r.line_id for r in rejected.collect()) == [11, 12, 13, 14, 15, 16]

@@ -86,7 +86,8 @@ def test_outlet_changes_out_of_order(spark, data_root, scratch):
         "outlet_id", "restaurant_name", "locality_id", "city", "cost_for_two", "cuisines",
         "veg_only", "is_open")
     assert_same_rows(current, con, CURRENT_OUTLETS_SQL)
-    history = spark.read.parquet(*snap.parts[outlets.HISTORY].values()).select(
+    stored = spark.read.parquet(*snap.parts[outlets.HISTORY].values())
+    history = outlets.history_table(store, stored.schema).select(
         "outlet_id", "valid_from", "valid_to", "restaurant_name", "cost_for_two", "cuisines",
         "is_open", "is_current")
     assert_same_rows(history, con, OUTLET_HISTORY_SQL)
