@@ -195,3 +195,13 @@ def test_filter_groups_and_split(raw, lines):
     clean, rejected = cleaning.split_versions(raw)
     assert sorted(clean.collect()) == sorted(lines.collect())
     assert sorted(r.line_id for r in rejected.collect()) == [11, 12, 13, 14, 15, 16]
+
+
+def test_clean_lines_are_rebuilt_after_forget(spark, data_root):
+    from thali.plans.context import clean_lines, forget_clean_lines, versions_path
+    source = f"{data_root}/sf0.001"
+    first = versions_path(spark, source)
+    assert versions_path(spark, source) == first
+    forget_clean_lines(spark, source)
+    assert versions_path(spark, source) != first
+    assert clean_lines(spark, source).count() > 0

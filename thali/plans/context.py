@@ -5,7 +5,9 @@ It runs once per session and source folder: the validated current versions
 are written as a Parquet table in the shared checkpoint folder, partitioned
 by ``is_valid``.  Reports read the valid partition back with column pruning,
 and the stored table also cuts the lineage, so a lost executor never forces
-the cleaning shuffle to run again.
+the cleaning shuffle to run again.  When the files of a source folder change
+within a session, ``forget_clean_lines`` makes the next report clean them
+again.
 """
 
 from __future__ import annotations
@@ -66,3 +68,9 @@ def rejected_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = spark.read.schema(VALIDATED_LINES).parquet(versions_path(spark, source_dir))
     return stored.where(~F.col("is_valid")).select(
         "line_id", "batch_id", "ingested_at", "reasons")
+
+
+def forget_clean_lines(spark: SparkSession, source_dir: str) -> None:
+    """Drop the session's stored clean lines of ``source_dir``; the next use rebuilds them."""
+    with _LOCK:
+        _STORED.pop((spark.sparkContext.applicationId, source_dir.rstrip("/")), None)
