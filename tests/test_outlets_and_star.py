@@ -22,6 +22,8 @@ CASES = [
     (outlet_jobs.outlet_cost_band_performance, outlets.OUTLET_COST_BAND_PERFORMANCE_SQL),
     (outlet_jobs.city_tier_performance, outlets.CITY_TIER_PERFORMANCE_SQL),
     (outlet_jobs.outlet_closure_impact, outlets.OUTLET_CLOSURE_IMPACT_SQL),
+    (outlet_jobs.cuisine_mix_by_city_tier, outlets.CUISINE_MIX_BY_CITY_TIER_SQL),
+    (outlet_jobs.outlet_rating_after_rename, outlets.OUTLET_RATING_AFTER_RENAME_SQL),
     (outlet_jobs.join_consistency_check, consistency.JOIN_CONSISTENCY_CHECK_SQL),
     (star_jobs.build_star, star.BUILD_STAR_SQL),
 ]

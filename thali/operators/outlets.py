@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.calendar import utc_midnight
+from thali.functions.exact import percent_half_up
 from thali.functions.measures import avg_rating, order_totals, rating_parts
 from thali.functions.text import trim_pad
 from thali.sources.schemas import REVENUE
@@ -258,6 +259,70 @@ def outlet_closure_impact(lines: DataFrame, outlets: DataFrame, changes: DataFra
         F.sum(F.when(~before, siblings).otherwise(0)).cast("long").alias("sibling_orders_after"))
 
 
+def cuisine_mix_by_city_tier(lines: DataFrame, outlets: DataFrame,
+                             localities: DataFrame) -> DataFrame:
+    """Each cuisine's share of the orders of tier 1, 2 and 3 cities.
+
+    Lines count when their outlet is listed and its locality known (as in
+    ``city_tier_performance``).  Lines are reduced to one row per (outlet,
+    cuisine) before meeting the listing and the geography.
+    """
+    per = lines.where(F.col("outlet_id").isNotNull()).groupBy("outlet_id", "category").agg(
+        F.count(F.lit(1)).alias("n"))
+    tiered = per.join(outlets.select("outlet_id", "locality_id"), "outlet_id") \
+        .join(localities.select("locality_id", "city_tier"), "locality_id")
+    mix = tiered.groupBy("city_tier", "category").agg(
+        F.sum("n").cast("long").alias("total_orders"))
+    tier_total = F.sum("total_orders").over(Window.partitionBy("city_tier"))
+    return mix.select("city_tier", "category", "total_orders",
+                      percent_half_up("total_orders", tier_total).alias("order_share_pct"))
+
+
+RENAME_WINDOW_MONTHS = 3
+
+
+def outlet_rating_after_rename(lines: DataFrame, outlets: DataFrame, changes: DataFrame,
+                               months: int = RENAME_WINDOW_MONTHS) -> DataFrame:
+    """An outlet's mean rating in the months before and after each rename.
+
+    For every rename event (copies counted once, listed outlets only) the
+    old name is the outlet's name in force just before the event; renames at
+    or before the outlet's listing have no earlier name and are left out.  Rated
+    lines of the outlet are averaged, unweighted and rounded half up, over
+    the ``months`` calendar months before and after the month of the rename.
+    """
+    month = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("t")
+    per_month = lines.where(F.col("outlet_id").isNotNull()).groupBy("outlet_id", month).agg(
+        F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated"))
+    history = outlet_history(outlets, changes).select(
+        "outlet_id", "valid_from", "valid_to", F.col("restaurant_name").alias("old_name"))
+    renames = applicable_changes(outlets, changes).where(F.col("change_type") == "rename").select(
+        "outlet_id", "change_id", F.col("changed_at").alias("renamed_at"),
+        trim_pad("restaurant_name").alias("new_name"))
+    named = renames.join(history, "outlet_id").where(
+        (F.col("valid_from") < F.col("renamed_at"))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("renamed_at"))))
+    rename_month = F.year("renamed_at") * 12 + F.month("renamed_at") - 1
+    offsets = [o for o in range(-months, months + 1) if o != 0]
+    around = named.select(
+        "outlet_id", "change_id", "renamed_at", "old_name", "new_name",
+        F.explode(F.array(*[F.lit(o) for o in offsets])).alias("offset"),
+    ).withColumn("t", rename_month + F.col("offset"))
+    counted = around.join(per_month, ["outlet_id", "t"], "left")
+    before = F.col("offset") < 0
+    summed = counted.groupBy("outlet_id", "change_id", "renamed_at", "old_name", "new_name").agg(
+        F.sum(F.when(before, F.col("rating_sum"))).alias("sum_before"),
+        F.coalesce(F.sum(F.when(before, F.col("rated"))), F.lit(0)).cast("long")
+        .alias("rated_before"),
+        F.sum(F.when(~before, F.col("rating_sum"))).alias("sum_after"),
+        F.coalesce(F.sum(F.when(~before, F.col("rated"))), F.lit(0)).cast("long")
+        .alias("rated_after"))
+    return summed.select(
+        "outlet_id", "change_id", "renamed_at", "old_name", "new_name",
+        "rated_before", avg_rating("sum_before", "rated_before").alias("avg_rating_before"),
+        "rated_after", avg_rating("sum_after", "rated_after").alias("avg_rating_after"))
+
+
 # Reference SQL over the raw tables.  Each version looks up its latest
 # applicable event directly, instead of carrying values along a window.
 
@@ -405,3 +470,51 @@ FROM closes c"""
 
 
 OUTLET_CLOSURE_IMPACT_SQL = _closure_sql()
+
+
+
+def _tier_and_rename_sql() -> dict[str, str]:
+    from thali.functions.exact import percent_sql, ratio_sql
+    from thali.operators.cleaning import CLEAN_LINES_CTE
+    mix = CLEAN_LINES_CTE + f"""
+SELECT city_tier, category, total_orders,
+       {percent_sql("total_orders", "sum(total_orders) OVER (PARTITION BY city_tier)")}
+         AS order_share_pct
+FROM (SELECT g.city_tier, l.category, CAST(count(*) AS BIGINT) AS total_orders
+      FROM clean_lines l JOIN outlets o ON o.outlet_id = l.outlet_id
+      JOIN localities g ON g.locality_id = o.locality_id GROUP BY 1, 2)"""
+    history = OUTLET_HISTORY_CTE.split("WITH", 1)[1]
+    w = RENAME_WINDOW_MONTHS
+    rename = CLEAN_LINES_CTE + "," + history + f""",
+renames AS (
+  SELECT e.outlet_id, e.change_id, e.changed_at AS renamed_at, h.restaurant_name AS old_name,
+         trim(e.restaurant_name, ' ' || chr(9)) AS new_name,
+         year(e.changed_at AT TIME ZONE 'UTC') * 12 + month(e.changed_at AT TIME ZONE 'UTC') - 1
+           AS rename_t
+  FROM events e JOIN history h ON h.outlet_id = e.outlet_id
+   AND h.valid_from < e.changed_at AND (h.valid_to IS NULL OR h.valid_to >= e.changed_at)
+  WHERE e.change_type = 'rename'),
+timed AS (SELECT *, year(order_date) * 12 + month(order_date) - 1 AS t FROM clean_lines),
+spans AS (
+  SELECT r.*,
+    (SELECT sum(rating) FROM timed l WHERE l.outlet_id = r.outlet_id
+       AND l.t BETWEEN r.rename_t - {w} AND r.rename_t - 1) AS sum_before,
+    (SELECT count(rating) FROM timed l WHERE l.outlet_id = r.outlet_id
+       AND l.t BETWEEN r.rename_t - {w} AND r.rename_t - 1) AS rated_before,
+    (SELECT sum(rating) FROM timed l WHERE l.outlet_id = r.outlet_id
+       AND l.t BETWEEN r.rename_t + 1 AND r.rename_t + {w}) AS sum_after,
+    (SELECT count(rating) FROM timed l WHERE l.outlet_id = r.outlet_id
+       AND l.t BETWEEN r.rename_t + 1 AND r.rename_t + {w}) AS rated_after
+  FROM renames r)
+SELECT outlet_id, change_id, renamed_at, old_name, new_name,
+       CAST(rated_before AS BIGINT) AS rated_before,
+       {ratio_sql("sum_before", "rated_before")} AS avg_rating_before,
+       CAST(rated_after AS BIGINT) AS rated_after,
+       {ratio_sql("sum_after", "rated_after")} AS avg_rating_after
+FROM spans"""
+    return {"mix": mix, "rename": rename}
+
+
+_TIER_RENAME_SQL = _tier_and_rename_sql()
+CUISINE_MIX_BY_CITY_TIER_SQL = _TIER_RENAME_SQL["mix"]
+OUTLET_RATING_AFTER_RENAME_SQL = _TIER_RENAME_SQL["rename"]

@@ -68,3 +68,17 @@ def outlet_closure_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlets.outlet_closure_impact(clean_lines(spark, source_dir),
                                          read_table(spark, source_dir, "outlets"),
                                          read_table(spark, source_dir, "outlet_changes"))
+
+
+def cuisine_mix_by_city_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cuisine's share of orders per city tier."""
+    return outlets.cuisine_mix_by_city_tier(clean_lines(spark, source_dir),
+                                            read_table(spark, source_dir, "outlets"),
+                                            read_table(spark, source_dir, "localities"))
+
+
+def outlet_rating_after_rename(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean rating of an outlet before and after each rename."""
+    return outlets.outlet_rating_after_rename(clean_lines(spark, source_dir),
+                                              read_table(spark, source_dir, "outlets"),
+                                              read_table(spark, source_dir, "outlet_changes"))
