@@ -213,6 +213,39 @@ def late_arrival_profile(lines: DataFrame) -> DataFrame:
         percent_half_up("lines", total).alias("line_pct"))
 
 
+def _month_close(order_date: Column) -> Column:
+    """Midnight UTC of the first day after the month of ``order_date``."""
+    from thali.functions.calendar import utc_midnight
+    return utc_midnight(F.add_months(F.trunc(order_date, "month"), 1))
+
+
+def late_correction_impact(raw: DataFrame) -> DataFrame:
+    """Revenue per order month as known when the month closed, against now.
+
+    A month's first figure uses only the versions exported before midnight
+    UTC of the first day of the next month, resolved and validated exactly
+    as the clean lines are; the final figure uses every version.  The
+    difference is revenue restated by late lines and corrections.
+    late_lines counts clean lines whose current version arrived after the
+    month closed.  One row per (year, month) with clean lines then or now.
+    """
+    known = raw.where(F.col("order_date").isNotNull()
+                      & (F.col("ingested_at") < _month_close(F.col("order_date"))))
+    month = [F.year("order_date").cast("int").alias("year"),
+             F.month("order_date").cast("int").alias("month")]
+    first = clean_order_lines(known).groupBy(*month).agg(
+        F.sum("price_inr").cast(REVENUE).alias("first_revenue"))
+    final = clean_order_lines(raw).groupBy(*month).agg(
+        F.sum("price_inr").cast(REVENUE).alias("final_revenue"),
+        F.count_if(F.col("ingested_at") >= _month_close(F.col("order_date"))).alias("late_lines"))
+    joined = final.join(first, ["year", "month"], "full")
+    return joined.select(
+        "year", "month", "first_revenue", "final_revenue",
+        (F.coalesce("final_revenue", F.lit(0)) - F.coalesce("first_revenue", F.lit(0)))
+        .alias("restated_revenue"),
+        F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"))
+
+
 # Reference SQL (standard SQL over the raw tables registered as views).
 
 def _trim_sql(c: str) -> str:
@@ -228,33 +261,42 @@ _REASON_SQL = ",\n      ".join([
     "CASE WHEN price_inr <= 0 THEN 'bad_price' END",
 ])
 
-VALIDATED_VERSIONS_SQL = f"""
-versions AS (
+def validated_versions_sql(prefix: str = "", source: str = "dish_orders") -> str:
+    """CTEs ``<prefix>versions``, ``<prefix>trimmed``, ``<prefix>checked`` over ``source``."""
+    return f"""
+{prefix}versions AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY line_id ORDER BY ingested_at DESC, batch_id DESC) AS version_rank
-    FROM dish_orders)
+    FROM {source})
   WHERE version_rank = 1),
-trimmed AS (
+{prefix}trimmed AS (
   SELECT line_id, batch_id, ingested_at, order_date,
          {", ".join(_trim_sql(c) for c in LABEL_COLUMNS)},
          outlet_id, price_inr, rating, rating_count
-  FROM versions),
-checked AS (
+  FROM {prefix}versions),
+{prefix}checked AS (
   SELECT *, list_sort(list_filter([
       {_REASON_SQL}], lambda r: r IS NOT NULL)) AS reasons
-  FROM trimmed)"""
+  FROM {prefix}trimmed)"""
+
 
-CLEAN_LINES_CTE = f"""WITH {VALIDATED_VERSIONS_SQL},
-clean_lines AS (
+def clean_lines_sql(prefix: str = "", source: str = "dish_orders") -> str:
+    """CTEs ending in ``<prefix>clean_lines``: the clean lines of ``source``."""
+    return f"""{validated_versions_sql(prefix, source)},
+{prefix}clean_lines AS (
   SELECT line_id, order_date, state, city, location, restaurant_name, category,
          dish_name, outlet_id, price_inr,
          CASE WHEN rating BETWEEN 1.0 AND 5.0 THEN rating END AS rating,
          CASE WHEN rating_count >= 0 THEN rating_count END AS rating_count,
          batch_id, ingested_at
-  FROM checked WHERE len(reasons) = 0)
+  FROM {prefix}checked WHERE len(reasons) = 0)
 """
 
+
+VALIDATED_VERSIONS_SQL = validated_versions_sql()
+CLEAN_LINES_CTE = "WITH " + clean_lines_sql()
+
 CLEAN_ORDER_LINES_SQL = CLEAN_LINES_CTE + "SELECT * FROM clean_lines"
 
 QUARANTINE_INVALID_LINES_SQL = f"""WITH {VALIDATED_VERSIONS_SQL}
@@ -323,3 +365,28 @@ SELECT lag_band, CAST(count(*) AS BIGINT) AS lines,
        {percent_sql("count(*)", "(SELECT count(*) FROM clean_lines)")} AS line_pct
 FROM (SELECT {_late_band_sql()} AS lag_band, price_inr FROM clean_lines)
 GROUP BY lag_band"""
+
+
+
+def _late_correction_sql() -> str:
+    close = ("timezone('UTC', CAST(date_trunc('month', order_date) + INTERVAL 1 MONTH "
+             "AS TIMESTAMP))")
+    known_rows = (f"(SELECT * FROM dish_orders WHERE order_date IS NOT NULL "
+                  f"AND ingested_at < {close}) AS known_rows")
+    return CLEAN_LINES_CTE + "," + clean_lines_sql("known_", known_rows) + f""",
+final AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         CAST(sum(price_inr) AS DECIMAL(22,2)) AS final_revenue,
+         count(*) FILTER (WHERE ingested_at >= {close}) AS late_lines
+  FROM clean_lines GROUP BY 1, 2),
+first AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         CAST(sum(price_inr) AS DECIMAL(22,2)) AS first_revenue
+  FROM known_clean_lines GROUP BY 1, 2)
+SELECT year, month, first_revenue, final_revenue,
+       coalesce(final_revenue, 0) - coalesce(first_revenue, 0) AS restated_revenue,
+       CAST(coalesce(late_lines, 0) AS BIGINT) AS late_lines
+FROM final FULL JOIN first USING (year, month)"""
+
+
+LATE_CORRECTION_IMPACT_SQL = _late_correction_sql()

@@ -252,10 +252,10 @@ GROUP BY b.batch_id, b.received_at"""
 
 
 def _monthly_report_sql() -> str:
-    from thali.operators.cleaning import CLEAN_LINES_CTE
-    listed = CLEAN_LINES_CTE.replace(
-        "    FROM dish_orders)",
-        "    FROM dish_orders WHERE batch_id IN (SELECT batch_id FROM load_batches))", 1)
+    from thali.operators.cleaning import clean_lines_sql
+    listed = "WITH " + clean_lines_sql(
+        source="(SELECT * FROM dish_orders WHERE batch_id IN "
+               "(SELECT batch_id FROM load_batches)) AS listed_rows")
     return listed + """
 SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
        CAST(count(*) AS BIGINT) AS total_orders,
