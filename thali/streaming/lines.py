@@ -116,7 +116,12 @@ LATE_AFTER_DAYS = 7
 
 
 def merge_arrivals(store: SnapshotStore):
-    """Micro-batch merge adding row and late counts per (hour, line)."""
+    """Micro-batch merge adding row and late counts per (hour, line).
+
+    Spark's streaming aggregation cannot count distinct lines exactly, and a
+    watermark would drop rows exported late; keeping counts per (hour, line)
+    in the store gives exact distinct lines and keeps every row.
+    """
     spark = store.spark
 
     def merge(batch: DataFrame, snap: Snapshot, version: int, parts: dict) -> None:
