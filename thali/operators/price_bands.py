@@ -4,7 +4,8 @@ Spark reduces the lines to a price histogram (one row per distinct price
 with its line count); the optimal split of that sorted histogram into k
 contiguous groups minimising within-group squared deviation is then found
 by dynamic programming with divide-and-conquer over the monotone split
-points, O(k m log m) for m distinct prices.  The histogram, not the lines,
+points, O(k m log m) for m distinct prices, each recursion level one numpy
+pass.  The histogram, not the lines,
 is the input, so its size follows the number of distinct prices.
 """
 
@@ -34,6 +35,47 @@ def _segment_cost(s1, s2, w, i, j):
     return (s2[j + 1] - s2[i]) - total * total / n
 
 
+def _layer(prev: np.ndarray, s1, s2, w, layer: int, m: int) -> tuple[np.ndarray, np.ndarray]:
+    """One DP layer: best cost and split for every end index.
+
+    Divide and conquer over the monotone split points, one whole level of
+    the recursion at a time: every open segment contributes its middle end
+    index and its candidate starts, all costs are computed in one vector
+    pass, and each segment's first minimum is found with ``reduceat``.
+    """
+    cur = np.full(m, np.inf)
+    arg = np.zeros(m, dtype=np.int64)
+    lo, hi = np.array([layer]), np.array([m - 1])
+    opt_lo, opt_hi = np.array([layer]), np.array([m - 1])
+    while len(lo):
+        mid = (lo + hi) // 2
+        first = np.maximum(opt_lo, layer)
+        last = np.minimum(mid, opt_hi)
+        count = np.maximum(last - first + 1, 0)
+        split = opt_lo.copy()
+        filled = count > 0
+        if filled.any():
+            c = count[filled]
+            offsets = np.cumsum(c) - c
+            seg_mid = np.repeat(mid[filled], c)
+            starts = np.repeat(first[filled], c) + (np.arange(c.sum()) - np.repeat(offsets, c))
+            costs = prev[starts - 1] + _segment_cost(s1, s2, w, starts, seg_mid)
+            best = np.minimum.reduceat(costs, offsets)
+            at_best = np.where(costs == np.repeat(best, c), starts, np.iinfo(np.int64).max)
+            best_start = np.minimum.reduceat(at_best, offsets)
+            cur[mid[filled]] = best
+            arg[mid[filled]] = best_start
+            split[filled] = best_start
+        left = lo <= mid - 1
+        right = mid + 1 <= hi
+        lo, hi, opt_lo, opt_hi = (
+            np.concatenate([lo[left], mid[right] + 1]),
+            np.concatenate([mid[left] - 1, hi[right]]),
+            np.concatenate([opt_lo[left], split[right]]),
+            np.concatenate([split[left], opt_hi[right]]))
+    return cur, arg
+
+
 def optimal_groups(prices: np.ndarray, counts: np.ndarray, k: int) -> list[int]:
     """Start indices of the k optimal contiguous groups of a sorted histogram."""
     m = len(prices)
@@ -45,28 +87,8 @@ def optimal_groups(prices: np.ndarray, counts: np.ndarray, k: int) -> list[int]:
     prev = _segment_cost(s1, s2, w, np.zeros(m, dtype=int), idx)
     back = []
     for layer in range(1, k):
-        cur = np.full(m, np.inf)
-        arg = np.zeros(m, dtype=int)
-
-        def solve(lo, hi, opt_lo, opt_hi):
-            if lo > hi:
-                return
-            mid = (lo + hi) // 2
-            starts = np.arange(max(opt_lo, layer), min(mid, opt_hi) + 1)
-            if len(starts):
-                costs = prev[starts - 1] + _segment_cost(s1, s2, w, starts, np.full(len(starts), mid))
-                best = int(np.argmin(costs))
-                cur[mid] = costs[best]
-                arg[mid] = starts[best]
-                split = arg[mid]
-            else:
-                split = opt_lo
-            solve(lo, mid - 1, opt_lo, split)
-            solve(mid + 1, hi, split, opt_hi)
-
-        solve(layer, m - 1, layer, m - 1)
-        back.append(arg.copy())
-        prev = cur
+        prev, arg = _layer(prev, s1, s2, w, layer, m)
+        back.append(arg)
     starts = [0] * k
     end = m - 1
     for layer in range(k - 1, 0, -1):
