@@ -91,11 +91,9 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     touched = merged.select("line_id")
 
     parts = {name: dict(by_part) for name, by_part in snap.parts.items()}
-    clean_schema = _clean(merged).schema
-    _clean(previous).write.mode("overwrite").parquet(f"{staging}/previous_clean")
-    _clean(merged).write.mode("overwrite").parquet(f"{staging}/merged_clean")
-    old_clean = spark.read.schema(clean_schema).parquet(f"{staging}/previous_clean")
-    new_clean = spark.read.schema(clean_schema).parquet(f"{staging}/merged_clean")
+    # validation is a projection over the staged versions, so it is cheap to repeat
+    old_clean = _clean(previous)
+    new_clean = _clean(merged)
 
     # partitions touched: order years of old and new versions, and of the
     # valid ones among them for the fact; one small collect
