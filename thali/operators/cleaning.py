@@ -246,6 +246,23 @@ def late_correction_impact(raw: DataFrame) -> DataFrame:
         F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"))
 
 
+LATE_AFTER_DAYS = 7
+
+
+def restaurant_late_export_share(lines: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per restaurant, the lines that reached the platform more than ``days`` late.
+
+    Lateness is the UTC date of the current version's ``ingested_at`` minus
+    the order date, as in ``late_arrival_profile``; late_share_pct is 100
+    times late lines over all lines, rounded half up.
+    """
+    late = F.datediff(utc_date("ingested_at"), F.col("order_date")) > days
+    per = lines.groupBy("restaurant_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
+    return per.select("restaurant_name", "lines", "late_lines",
+                      percent_half_up("late_lines", "lines").alias("late_share_pct"))
+
+
 # Reference SQL (standard SQL over the raw tables registered as views).
 
 def _trim_sql(c: str) -> str:
@@ -390,3 +407,11 @@ FROM final FULL JOIN first USING (year, month)"""
 
 
 LATE_CORRECTION_IMPACT_SQL = _late_correction_sql()
+
+RESTAURANT_LATE_EXPORT_SHARE_SQL = CLEAN_LINES_CTE + f"""
+SELECT restaurant_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE CAST(timezone('UTC', ingested_at) AS DATE) - order_date
+                             > {LATE_AFTER_DAYS}) AS BIGINT) AS late_lines,
+       {percent_sql("count(*) FILTER (WHERE CAST(timezone('UTC', ingested_at) AS DATE) - order_date > "
+                    + str(LATE_AFTER_DAYS) + ")", "count(*)")} AS late_share_pct
+FROM clean_lines GROUP BY restaurant_name"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali.functions.calendar import utc_date
-from thali.operators.cleaning import _finish_clean, latest_versions, validate
+from thali.operators.cleaning import LATE_AFTER_DAYS, _finish_clean, latest_versions, validate
 from thali.sources.schemas import CLEAN_LINES, CLEAN_COLUMNS, DISH_ORDERS, REVENUE
 from thali.sources.snapshots import Snapshot, SnapshotStore, upsert
 from thali.streaming.runner import file_stream, run_merge_stream
@@ -112,7 +112,6 @@ ARRIVALS_SCHEMA = T.StructType([
     T.StructField("row_count", T.LongType()),
     T.StructField("late_rows", T.LongType()),
 ])
-LATE_AFTER_DAYS = 7
 
 
 def merge_arrivals(store: SnapshotStore):
