@@ -263,6 +263,37 @@ def restaurant_late_export_share(lines: DataFrame, days: int = LATE_AFTER_DAYS)
                       percent_half_up("late_lines", "lines").alias("late_share_pct"))
 
 
+def source_system_quality(raw: DataFrame, batches: DataFrame, clean: DataFrame,
+                          rejected: DataFrame) -> DataFrame:
+    """Rows, current lines, rejected and late lines per exporting system.
+
+    rows counts the raw rows of the system's listed files.  A line belongs
+    to the system whose file carried its current version: current_lines
+    counts those lines, rejected_lines the rejected ones, late_lines the
+    clean ones that arrived more than seven days after the order date.
+    rejected_pct is 100 times rejected over current lines, rounded half up.
+    """
+    systems = batches.select("batch_id", "source_system")
+    rows = raw.select("batch_id").join(systems, "batch_id").groupBy("source_system").agg(
+        F.count(F.lit(1)).alias("rows"))
+    late = F.datediff(utc_date("ingested_at"), F.col("order_date")) > LATE_AFTER_DAYS
+    current = clean.select("batch_id", F.lit(False).alias("is_rejected"), late.alias("is_late")) \
+        .unionByName(rejected.select("batch_id", F.lit(True).alias("is_rejected"),
+                                     F.lit(False).alias("is_late")))
+    per = current.join(systems, "batch_id").groupBy("source_system").agg(
+        F.count(F.lit(1)).alias("current_lines"),
+        F.count_if("is_rejected").alias("rejected_lines"),
+        F.count_if("is_late").alias("late_lines"))
+    joined = rows.join(per, "source_system", "full")
+    current_lines = F.coalesce("current_lines", F.lit(0)).cast("long")
+    rejected_lines = F.coalesce("rejected_lines", F.lit(0)).cast("long")
+    return joined.select(
+        "source_system", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        current_lines.alias("current_lines"), rejected_lines.alias("rejected_lines"),
+        percent_half_up(rejected_lines, current_lines).alias("rejected_pct"),
+        F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"))
+
+
 # Reference SQL (standard SQL over the raw tables registered as views).
 
 def _trim_sql(c: str) -> str:
@@ -415,3 +446,25 @@ SELECT restaurant_name, CAST(count(*) AS BIGINT) AS lines,
        {percent_sql("count(*) FILTER (WHERE CAST(timezone('UTC', ingested_at) AS DATE) - order_date > "
                     + str(LATE_AFTER_DAYS) + ")", "count(*)")} AS late_share_pct
 FROM clean_lines GROUP BY restaurant_name"""
+
+SOURCE_SYSTEM_QUALITY_SQL = "WITH " + validated_versions_sql() + f""",
+systems AS (SELECT batch_id, source_system FROM load_batches),
+row_counts AS (
+  SELECT s.source_system, count(*) AS rows
+  FROM dish_orders d JOIN systems s USING (batch_id) GROUP BY 1),
+current AS (
+  SELECT s.source_system, len(c.reasons) > 0 AS is_rejected,
+         len(c.reasons) = 0 AND CAST(timezone('UTC', c.ingested_at) AS DATE) - c.order_date
+           > {LATE_AFTER_DAYS} AS is_late
+  FROM checked c JOIN systems s USING (batch_id)),
+per AS (
+  SELECT source_system, count(*) AS current_lines,
+         count(*) FILTER (WHERE is_rejected) AS rejected_lines,
+         count(*) FILTER (WHERE is_late) AS late_lines
+  FROM current GROUP BY 1)
+SELECT source_system, CAST(coalesce(rows, 0) AS BIGINT) AS rows,
+       CAST(coalesce(current_lines, 0) AS BIGINT) AS current_lines,
+       CAST(coalesce(rejected_lines, 0) AS BIGINT) AS rejected_lines,
+       {percent_sql("coalesce(rejected_lines, 0)", "coalesce(current_lines, 0)")} AS rejected_pct,
+       CAST(coalesce(late_lines, 0) AS BIGINT) AS late_lines
+FROM row_counts FULL JOIN per USING (source_system)"""
