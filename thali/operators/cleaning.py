@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali.functions.calendar import utc_date
-from thali.functions.exact import percent_half_up, percent_sql
+from thali.functions.exact import percent_half_up, percent_sql, ratio_half_up, ratio_sql
 from thali.functions.text import canonical_label, clean_label, trim_pad
 from thali.sources.schemas import CLEAN_COLUMNS, DISH_ORDERS, LABEL_COLUMNS, REVENUE
 
@@ -294,6 +294,39 @@ def source_system_quality(raw: DataFrame, batches: DataFrame, clean: DataFrame,
         F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"))
 
 
+def correction_drift(raw: DataFrame) -> DataFrame:
+    """How corrections move price and rating, per restaurant.
+
+    A line is corrected when its first version (least ingested_at, then
+    batch_id) and its current version differ in price or rating.  Lines
+    count for the current version's restaurant name, trimmed, and lines
+    without a name are left out.  avg_price_change is the mean of current
+    minus first price; avg_rating_change the same over lines with both
+    ratings; both rounded half up.  First and current versions come from
+    one aggregation per line after a single shuffle by line_id.
+    """
+    order = F.struct("ingested_at", "batch_id", "price_inr", "rating", "restaurant_name")
+    ends = raw.repartition("line_id").groupBy("line_id").agg(
+        F.min(order).alias("first"), F.max(order).alias("last"))
+    changed = ends.where(
+        ~F.col("first.price_inr").eqNullSafe(F.col("last.price_inr"))
+        | ~F.col("first.rating").eqNullSafe(F.col("last.rating")))
+    both_rated = F.col("first.rating").isNotNull() & F.col("last.rating").isNotNull()
+    per = changed.select(
+        clean_label("last.restaurant_name").alias("restaurant_name"),
+        (F.col("last.price_inr") - F.col("first.price_inr")).alias("price_change"),
+        F.when(both_rated, F.col("last.rating") - F.col("first.rating")).alias("rating_change"),
+    ).where(F.col("restaurant_name").isNotNull())
+    grouped = per.groupBy("restaurant_name").agg(
+        F.count(F.lit(1)).alias("corrected_lines"),
+        F.sum("price_change").alias("price_sum"), F.count("price_change").alias("priced"),
+        F.sum("rating_change").alias("rating_sum"), F.count("rating_change").alias("rated"))
+    return grouped.select(
+        "restaurant_name", "corrected_lines",
+        ratio_half_up("price_sum", "priced", 12, 2).alias("avg_price_change"),
+        ratio_half_up("rating_sum", "rated", 10, 2).alias("avg_rating_change"))
+
+
 # Reference SQL (standard SQL over the raw tables registered as views).
 
 def _trim_sql(c: str) -> str:
@@ -468,3 +501,26 @@ SELECT source_system, CAST(coalesce(rows, 0) AS BIGINT) AS rows,
        {percent_sql("coalesce(rejected_lines, 0)", "coalesce(current_lines, 0)")} AS rejected_pct,
        CAST(coalesce(late_lines, 0) AS BIGINT) AS late_lines
 FROM row_counts FULL JOIN per USING (source_system)"""
+
+CORRECTION_DRIFT_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY ingested_at, batch_id) AS first_rank,
+         row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC, batch_id DESC)
+           AS last_rank
+  FROM dish_orders),
+ends AS (
+  SELECT f.line_id, f.price_inr AS first_price, l.price_inr AS last_price,
+         f.rating AS first_rating, l.rating AS last_rating,
+         NULLIF(trim(l.restaurant_name, ' ' || chr(9)), '') AS restaurant_name
+  FROM ranked f JOIN ranked l ON f.line_id = l.line_id AND f.first_rank = 1 AND l.last_rank = 1),
+changed AS (
+  SELECT restaurant_name, last_price - first_price AS price_change,
+         CASE WHEN first_rating IS NOT NULL AND last_rating IS NOT NULL
+              THEN last_rating - first_rating END AS rating_change
+  FROM ends
+  WHERE (first_price IS DISTINCT FROM last_price OR first_rating IS DISTINCT FROM last_rating)
+    AND restaurant_name IS NOT NULL)
+SELECT restaurant_name, CAST(count(*) AS BIGINT) AS corrected_lines,
+       {ratio_sql("sum(price_change)", "count(price_change)", 12)} AS avg_price_change,
+       {ratio_sql("sum(rating_change)", "count(rating_change)", 10)} AS avg_rating_change
+FROM changed GROUP BY restaurant_name"""
