@@ -192,6 +192,17 @@ def dish_menu_price_changes(lines: DataFrame) -> DataFrame:
         *keys, "prev_price_inr", "price_inr", change.alias("change_pct"))
 
 
+def dish_rating_by_price_band(lines: DataFrame, edges=PRICE_BAND_EDGES) -> DataFrame:
+    """Each dish's lines and mean rating per fixed price band.
+
+    Shows whether pricier versions of a dish (larger portions, premium
+    outlets) rate better.  Bands as in ``orders_by_price_range``.
+    """
+    per = lines.groupBy("dish_name", band_index("price_inr", edges).alias("band")).agg(
+        F.count(F.lit(1)).alias("total_orders"), *rating_parts())
+    return per.select("dish_name", "band", "total_orders", "rated_lines", avg_rating())
+
+
 # Reference SQL over the raw tables, built on the clean-lines definition.
 
 def _top_sql(item: str, metric: str) -> str:
@@ -324,3 +335,9 @@ with_prev AS (
 SELECT restaurant_name, dish_name, year, month, prev_price_inr, price_inr,
        {ratio_sql("100 * (price_inr - prev_price_inr)", "prev_price_inr")} AS change_pct
 FROM with_prev WHERE price_inr <> prev_price_inr"""
+
+DISH_RATING_BY_PRICE_BAND_SQL = CLEAN_LINES_CTE + f"""
+SELECT dish_name, CAST({_band_sql()} AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(count(rating) AS BIGINT) AS rated_lines,
+       {ratio_sql("sum(rating)", "count(rating)")} AS avg_rating
+FROM clean_lines GROUP BY 1, 2"""

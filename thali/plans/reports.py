@@ -256,3 +256,8 @@ def restaurant_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def dish_menu_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months in which a restaurant's typical dish price changed."""
     return menu.dish_menu_price_changes(clean_lines(spark, source_dir))
+
+
+def dish_rating_by_price_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and mean rating of each dish per price band."""
+    return menu.dish_rating_by_price_band(clean_lines(spark, source_dir))
