@@ -37,3 +37,8 @@ def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFr
     cheap.  A larger frame stays as it is and is joined by a shuffle.
     """
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def bind(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once per row, however often it is used."""
+    return F.transform(F.array(value), use)[0]
