@@ -1,15 +1,16 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Each stage is given the documents its predecessor kept and returns those it
-keeps.  ``run`` stores every stage's result in the cluster's shared folder, so
-a lost executor costs one stage at most.
+keeps; the last one returns where each document's words stand in the packed
+sequences.  ``run`` stores every stage's result in the cluster's shared
+folder, so a lost executor costs one stage at most.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thali.llm import language, simhash
+from thali.llm import language, line_dedup, mixing, packing, simhash
 from thali.llm.shared import read_corpus
 from thali.session import new_work_path
 
@@ -19,14 +20,32 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language.keep_identified(docs)
 
 
+def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without the lines that their source repeats on many pages."""
+    return line_dedup.without_site_boilerplate(docs)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
     return simhash.keep_one_per_group(docs)
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    return mixing.repeat_to_mix(docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pieces of documents with their place in training sequences of fixed length."""
+    return packing.pack_documents(docs)
+
+
 STAGES = [
     ("language ID", identify_language),
+    ("line dedup", drop_site_lines),
     ("SimHash near-dedup", drop_near_duplicates),
+    ("source mixing", mix_sources),
+    ("best-fit packing", pack_sequences),
 ]
 
 
