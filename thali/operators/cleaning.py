@@ -9,7 +9,7 @@ versions and blanks out-of-range ratings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,28 +222,30 @@ def _month_close(order_date: Column) -> Column:
 def late_correction_impact(raw: DataFrame) -> DataFrame:
     """Revenue per order month as known when the month closed, against now.
 
-    A month's first figure uses only the versions exported before midnight
-    UTC of the first day of the next month, resolved and validated exactly
-    as the clean lines are; the final figure uses every version.  The
-    difference is revenue restated by late lines and corrections.
+    A version was current at its month's close (midnight UTC of the first day
+    of the next month) if it was exported before then and the line's next
+    version was not.  The first figure sums the valid versions among those,
+    the final one the valid latest versions; the difference is revenue
+    restated by late lines and corrections.  A line whose current version
+    was invalid at the close counts for nothing, whatever came before it.
     late_lines counts clean lines whose current version arrived after the
     month closed.  One row per (year, month) with clean lines then or now.
     """
-    known = raw.where(F.col("order_date").isNotNull()
-                      & (F.col("ingested_at") < _month_close(F.col("order_date"))))
-    month = [F.year("order_date").cast("int").alias("year"),
-             F.month("order_date").cast("int").alias("month")]
-    first = clean_order_lines(known).groupBy(*month).agg(
-        F.sum("price_inr").cast(REVENUE).alias("first_revenue"))
-    final = clean_order_lines(raw).groupBy(*month).agg(
-        F.sum("price_inr").cast(REVENUE).alias("final_revenue"),
-        F.count_if(F.col("ingested_at") >= _month_close(F.col("order_date"))).alias("late_lines"))
-    joined = final.join(first, ["year", "month"], "full")
-    return joined.select(
+    by_age = Window.partitionBy("line_id").orderBy(*VERSION_ORDER)
+    versions = raw.select("*", F.lead("ingested_at").over(by_age).alias("replaced_at"))
+    closed = _month_close(F.col("order_date"))
+    is_final = F.col("replaced_at").isNull()
+    at_close = (F.col("ingested_at") < closed) & (is_final | (F.col("replaced_at") >= closed))
+    valid = validate(versions).where((F.size("reasons") == 0) & (is_final | at_close))
+    by_month = valid.groupBy(F.year("order_date").cast("int").alias("year"),
+                             F.month("order_date").cast("int").alias("month")).agg(
+        F.sum(F.when(at_close, F.col("price_inr"))).cast(REVENUE).alias("first_revenue"),
+        F.sum(F.when(is_final, F.col("price_inr"))).cast(REVENUE).alias("final_revenue"),
+        F.count_if(is_final & (F.col("ingested_at") >= closed)).alias("late_lines"))
+    return by_month.select(
         "year", "month", "first_revenue", "final_revenue",
         (F.coalesce("final_revenue", F.lit(0)) - F.coalesce("first_revenue", F.lit(0)))
-        .alias("restated_revenue"),
-        F.coalesce("late_lines", F.lit(0)).cast("long").alias("late_lines"))
+        .alias("restated_revenue"), "late_lines")
 
 
 LATE_AFTER_DAYS = 7
@@ -452,22 +454,25 @@ GROUP BY lag_band"""
 def _late_correction_sql() -> str:
     close = ("timezone('UTC', CAST(date_trunc('month', order_date) + INTERVAL 1 MONTH "
              "AS TIMESTAMP))")
-    known_rows = (f"(SELECT * FROM dish_orders WHERE order_date IS NOT NULL "
-                  f"AND ingested_at < {close}) AS known_rows")
-    return CLEAN_LINES_CTE + "," + clean_lines_sql("known_", known_rows) + f""",
-final AS (
-  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
-         CAST(sum(price_inr) AS DECIMAL(22,2)) AS final_revenue,
-         count(*) FILTER (WHERE ingested_at >= {close}) AS late_lines
-  FROM clean_lines GROUP BY 1, 2),
-first AS (
-  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
-         CAST(sum(price_inr) AS DECIMAL(22,2)) AS first_revenue
-  FROM known_clean_lines GROUP BY 1, 2)
-SELECT year, month, first_revenue, final_revenue,
-       coalesce(final_revenue, 0) - coalesce(first_revenue, 0) AS restated_revenue,
-       CAST(coalesce(late_lines, 0) AS BIGINT) AS late_lines
-FROM final FULL JOIN first USING (year, month)"""
+    return f"""
+WITH aged AS (
+  SELECT *, lead(ingested_at) OVER (PARTITION BY line_id ORDER BY ingested_at, batch_id)
+    AS replaced_at FROM dish_orders),
+trimmed AS (
+  SELECT ingested_at, replaced_at, order_date, {", ".join(_trim_sql(c) for c in LABEL_COLUMNS)},
+         price_inr, {close} AS closed FROM aged),
+valid AS (
+  SELECT *, replaced_at IS NULL AS is_final,
+         ingested_at < closed AND (replaced_at IS NULL OR replaced_at >= closed) AS at_close
+  FROM trimmed WHERE len(list_filter([
+      {_REASON_SQL}], lambda r: r IS NOT NULL)) = 0)
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       CAST(sum(price_inr) FILTER (WHERE at_close) AS DECIMAL(22,2)) AS first_revenue,
+       CAST(sum(price_inr) FILTER (WHERE is_final) AS DECIMAL(22,2)) AS final_revenue,
+       coalesce(sum(price_inr) FILTER (WHERE is_final), 0)
+         - coalesce(sum(price_inr) FILTER (WHERE at_close), 0) AS restated_revenue,
+       CAST(count(*) FILTER (WHERE is_final AND ingested_at >= closed) AS BIGINT) AS late_lines
+FROM valid WHERE is_final OR at_close GROUP BY 1, 2"""
 
 
 LATE_CORRECTION_IMPACT_SQL = _late_correction_sql()

@@ -125,7 +125,8 @@ def demand_forecast(lines: DataFrame, horizon: int = FORECAST_MONTHS,
     ``window`` calendar months (months without lines count as zero), times
     the platform's seasonal factor for the target month (its orders twelve
     months earlier over its mean of the last twelve months) and the
-    platform's growth over the last year.  City series are reduced to
+    platform's growth over the last year.  A city without orders in that
+    window gets a forecast of zero.  City series are reduced to
     per-city sums; the platform factors come from at most a few dozen
     monthly totals, so nothing large is collected or broadcast.
     """
@@ -145,8 +146,9 @@ def demand_forecast(lines: DataFrame, horizon: int = FORECAST_MONTHS,
     mean = recent / 12.0
     factors = [(last + h, (totals.get(last + h - 12, mean) / mean if mean else 1.0) * growth)
                for h in range(1, horizon + 1)]
-    level = monthly.where(F.col("t") > last - window).groupBy("state", "city").agg(
-        (F.sum("orders") / F.lit(float(window))).alias("level"))
+    recent_orders = F.when(F.col("t") > last - window, F.col("orders")).otherwise(0)
+    level = monthly.groupBy("state", "city").agg(
+        (F.sum(recent_orders) / F.lit(float(window))).alias("level"))
     ahead = F.array(*[F.struct(F.lit(t).cast("int").alias("t"),
                                F.lit(float(f)).alias("factor")) for t, f in factors])
     future = level.select("state", "city", "level", F.inline(ahead))

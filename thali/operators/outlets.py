@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thali.functions.calendar import utc_midnight
+from thali.functions.calendar import month_index, utc_date, utc_midnight
 from thali.functions.exact import percent_half_up
 from thali.functions.measures import avg_rating, order_totals, rating_parts
 from thali.functions.text import trim_pad
@@ -112,8 +112,8 @@ def outlet_history(outlets: DataFrame, changes: DataFrame) -> DataFrame:
     next_start = F.lead("valid_from").over(by_outlet)
     return versions.select(
         "outlet_id", "valid_from", next_start.alias("valid_to"),
-        F.coalesce(trim_pad(F.col("rename.restaurant_name")), F.col("base_name"))
-        .alias("restaurant_name"),
+        F.when(F.col("rename").isNotNull(), trim_pad(F.col("rename.restaurant_name")))
+        .otherwise(F.col("base_name")).alias("restaurant_name"),
         F.when(F.col("cost").isNotNull(), F.col("cost.cost_for_two"))
         .otherwise(F.col("base_cost")).alias("cost_for_two"),
         F.when(F.col("cuisine").isNotNull(), F.col("cuisine.cuisines"))
@@ -221,15 +221,16 @@ def outlet_closure_impact(lines: DataFrame, outlets: DataFrame, changes: DataFra
     Orders are counted in the ``months`` calendar months before and after
     the month of the close, for the outlet itself and for the other
     outlets carrying the same name, to see whether demand moves to sibling
-    outlets.  Lines are first reduced to monthly counts per outlet and per
+    outlets.  Lines without an outlet id may belong to either, so they count
+    for neither.  Lines are first reduced to monthly counts per outlet and per
     name; each close expands to its few months, so every join is on keys.
     """
     month = (F.year("order_date") * 12 + F.month("order_date") - 1).alias("t")
-    per_outlet = lines.where(F.col("outlet_id").isNotNull()).groupBy("outlet_id", month).agg(
-        F.count(F.lit(1)).alias("outlet_orders"))
+    lines = lines.where(F.col("outlet_id").isNotNull())
+    per_outlet = lines.groupBy("outlet_id", month).agg(F.count(F.lit(1)).alias("outlet_orders"))
     per_name = lines.groupBy("restaurant_name", month).agg(F.count(F.lit(1)).alias("name_orders"))
     # the outlet's own lines under that name, to leave only its siblings
-    own_named = lines.where(F.col("outlet_id").isNotNull()).groupBy(
+    own_named = lines.groupBy(
         "restaurant_name", "outlet_id", month).agg(F.count(F.lit(1)).alias("own_named"))
     history = outlet_history(outlets, changes).select("outlet_id", "valid_from", "valid_to",
                                                       "restaurant_name")
@@ -238,7 +239,7 @@ def outlet_closure_impact(lines: DataFrame, outlets: DataFrame, changes: DataFra
     named = closes.join(history, "outlet_id").where(
         (F.col("valid_from") <= F.col("closed_at"))
         & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("closed_at"))))
-    close_month = F.year("closed_at") * 12 + F.month("closed_at") - 1
+    close_month = month_index(F.year(utc_date("closed_at")), F.month(utc_date("closed_at")))
     offsets = [o for o in range(-months, months + 1) if o != 0]
     around = named.select(
         "outlet_id", "change_id", "closed_at", "restaurant_name",
@@ -302,7 +303,7 @@ def outlet_rating_after_rename(lines: DataFrame, outlets: DataFrame, changes: Da
     named = renames.join(history, "outlet_id").where(
         (F.col("valid_from") < F.col("renamed_at"))
         & (F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("renamed_at"))))
-    rename_month = F.year("renamed_at") * 12 + F.month("renamed_at") - 1
+    rename_month = month_index(F.year(utc_date("renamed_at")), F.month(utc_date("renamed_at")))
     offsets = [o for o in range(-months, months + 1) if o != 0]
     around = named.select(
         "outlet_id", "change_id", "renamed_at", "old_name", "new_name",
@@ -459,11 +460,11 @@ SELECT c.outlet_id, c.change_id, c.closed_at, c.restaurant_name,
         AND l.t BETWEEN c.close_t + 1 AND c.close_t + {CLOSURE_WINDOW_MONTHS}) AS BIGINT)
     AS outlet_orders_after,
   CAST((SELECT count(*) FROM timed l WHERE l.restaurant_name = c.restaurant_name
-        AND l.outlet_id IS DISTINCT FROM c.outlet_id
+        AND l.outlet_id <> c.outlet_id
         AND l.t BETWEEN c.close_t - {CLOSURE_WINDOW_MONTHS} AND c.close_t - 1) AS BIGINT)
     AS sibling_orders_before,
   CAST((SELECT count(*) FROM timed l WHERE l.restaurant_name = c.restaurant_name
-        AND l.outlet_id IS DISTINCT FROM c.outlet_id
+        AND l.outlet_id <> c.outlet_id
         AND l.t BETWEEN c.close_t + 1 AND c.close_t + {CLOSURE_WINDOW_MONTHS}) AS BIGINT)
     AS sibling_orders_after
 FROM closes c"""

@@ -5,9 +5,8 @@ It runs once per session and source folder: the validated current versions
 are written as a Parquet table in the shared checkpoint folder, partitioned
 by ``is_valid``.  Reports read the valid partition back with column pruning,
 and the stored table also cuts the lineage, so a lost executor never forces
-the cleaning shuffle to run again.  When the files of a source folder change
-within a session, ``forget_clean_lines`` makes the next report clean them
-again.
+the cleaning shuffle to run again.  When files arrive, go or change in the
+source table, the next report cleans it again.
 """
 
 from __future__ import annotations
@@ -20,8 +19,9 @@ from pyspark.sql import types as T
 
 from thali.operators.cleaning import RATING_MAX, RATING_MIN, validated_versions
 from thali.session import new_work_path
+from thali.sources.files import file_state
 from thali.sources.schemas import CLEAN_COLUMNS, CLEAN_LINES
-from thali.sources.tables import read_table
+from thali.sources.tables import read_table, table_path
 
 VALIDATED_LINES = T.StructType([
     *CLEAN_LINES.fields,
@@ -30,7 +30,8 @@ VALIDATED_LINES = T.StructType([
 ])
 
 _LOCK = threading.Lock()
-_STORED: dict[tuple[str, str], str] = {}
+# (application, source folder) -> (state of the source files, folder of their versions)
+_STORED: dict[tuple[str, str], tuple[str, str]] = {}
 
 
 def write_versions(raw: DataFrame, path: str) -> None:
@@ -46,14 +47,15 @@ def write_versions(raw: DataFrame, path: str) -> None:
 
 
 def versions_path(spark: SparkSession, source_dir: str) -> str:
-    """Folder of the validated versions of ``source_dir``, written on first use."""
+    """Folder of the validated versions of ``source_dir``, written when its files are new."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    state = file_state(spark, table_path(source_dir, "dish_orders"))
     with _LOCK:
-        path = _STORED.get(key)
-        if path is None:
+        known, path = _STORED.get(key, (None, ""))
+        if known != state:
             path = new_work_path(spark, "validated_lines")
             write_versions(read_table(spark, source_dir, "dish_orders"), path)
-            _STORED[key] = path
+            _STORED[key] = (state, path)
     return path
 
 

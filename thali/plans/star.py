@@ -29,17 +29,33 @@ def check_dimensions(dims: dict[str, DataFrame]) -> None:
         raise StarLoadError(f"dimension key problems: {[r.asDict() for r in failures]}")
 
 
+def check_fact(fact: DataFrame, dims: dict[str, DataFrame]) -> None:
+    """Fail when a fact row names an id that a dimension lacks.
+
+    Ids are made distinct before they meet a dimension.
+    """
+    missing = reduce(DataFrame.unionByName, [
+        fact.select(F.col(d.id_column).alias("id")).distinct()
+        .join(dims[d.name].select(F.col(d.id_column).alias("id")), "id", "left_anti")
+        .agg(F.count(F.lit(1)).alias("ids")).select(F.lit(d.name).alias("dimension"), "ids")
+        for d in star.DIMENSIONS])
+    failures = missing.where("ids > 0").collect()
+    if failures:
+        raise StarLoadError(f"fact rows without a dimension row: {[r.asDict() for r in failures]}")
+
+
 def write_star(lines: DataFrame, target: str) -> None:
-    """Write the five dimensions, check them, then write the fact below ``target``.
+    """Write the five dimensions, check them, then write and check the fact below ``target``.
 
-    The checks read the stored dimensions, so each is built once.
+    The checks read the stored tables, so each is built once.
     """
     spark = lines.sparkSession
     for name, build in star.DIMENSION_BUILDERS.items():
         write_table(build(lines), f"{target}/{name}")
-    check_dimensions({name: spark.read.parquet(f"{target}/{name}")
-                      for name in star.DIMENSION_BUILDERS})
+    dims = {name: spark.read.parquet(f"{target}/{name}") for name in star.DIMENSION_BUILDERS}
+    check_dimensions(dims)
     write_table(star.build_fact_orders(lines), f"{target}/fact_orders", ("year",))
+    check_fact(spark.read.parquet(f"{target}/fact_orders"), dims)
 
 
 def load_star(spark: SparkSession, raw: DataFrame, target: str) -> Star:

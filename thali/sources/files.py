@@ -3,6 +3,8 @@ store the cluster can reach (HDFS, object stores, local disks in tests)."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def file_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files at or below ``path``.
+
+    It changes when a file arrives, goes or is replaced.  Only file listings
+    are read.
+    """
+    fs, hpath = _fs(spark, path)
+    digest = hashlib.sha256()
+    if fs.exists(hpath):
+        files, found = fs.listFiles(hpath, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}\n")
+        for line in sorted(found):
+            digest.update(line.encode())
+    return digest.hexdigest()
+
+
 def list_partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
     """Partition folders ``column=value`` directly below ``path``: value -> folder."""
     fs, hpath = _fs(spark, path)

@@ -32,17 +32,21 @@ def read_exports(spark: SparkSession, path: str, name: str = "dish_orders",
     rejected later by cleaning instead of failing the whole read.
     """
     schema = RAW_TABLES[name]
+    # arrays are written as JSON, or as plain labels separated by | or ;
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported format: {fmt}")
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields
-                         if not isinstance(f.dataType, T.ArrayType)])
-    raw = spark.read.schema(text).option("header", True).csv(path)
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    # quotes inside a quoted field are doubled
+    raw = spark.read.schema(text).option("header", True).option("escape", "\"").csv(path)
     typed = []
     for field in schema.fields:
         if isinstance(field.dataType, T.ArrayType):
-            typed.append(F.lit(None).cast(field.dataType).alias(field.name))
+            value = F.trim(F.col(field.name))
+            typed.append(F.when(value.startswith("["), F.from_json(value, field.dataType))
+                         .otherwise(F.split(value, r"\s*[|;]\s*").cast(field.dataType))
+                         .alias(field.name))
         elif isinstance(field.dataType, T.TimestampType) and timestamp_format:
             typed.append(F.try_to_timestamp(F.col(field.name), F.lit(timestamp_format))
                          .alias(field.name))

@@ -7,13 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from thali.sources.files import is_folder
 from thali.sources.snapshots import Snapshot, SnapshotStore
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Rows of the Parquet files in ``folder`` whose names match ``pattern``.
+
+    When ``pattern`` names a table stored as a folder of part files, the
+    stream reads the files of that folder.
+    """
+    reader = spark.readStream.schema(schema)
+    table = f"{folder.rstrip('/')}/{pattern}"
+    if not set("*?[{") & set(pattern) and is_folder(spark, table):
+        folder = table
+    else:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
