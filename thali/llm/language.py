@@ -152,33 +152,40 @@ def fit_language_model(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Languag
     """Fit on ``labelled`` (text, lang); rows without a letter or label are ignored.
 
     Every row counts towards the document frequencies.  At most ``fit_rows``
-    rows of each language, lowest text hash first, are used for the weights;
-    one in five of them is kept apart to calibrate the temperature.
-    Repeated texts are as good as one.
+    distinct texts of each language, lowest hash first, are used for the
+    weights; one in five of them is kept apart to calibrate the temperature.
     """
     labelled = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = labelled.withColumn("h", F.xxhash64("text"))
     seen, rows = document_frequencies(labelled)
-    order = Window.partitionBy("lang").orderBy("h")
-    picked = (labelled.withColumn("h", F.xxhash64("text")).withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= fit_rows))
+
+    def lowest(keys: DataFrame, *group: str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy("h")
+        return keys.withColumn("place", F.row_number().over(order)).where(F.col("place") <= fit_rows)
+
+    # hashes alone are sorted, first in shares of each language, so a frequent one is spread over many tasks
+    keys = labelled.select("lang", "h").distinct().withColumn("share", F.pmod("h", F.lit(256)))
+    picked = F.broadcast(lowest(lowest(keys, "lang", "share"), "lang").select("lang", "h"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             pairs = [grams(t) for t in batch["text"]]
-            yield pd.DataFrame({"lang": batch["lang"], "h": batch["h"], "found": [p[0] for p in pairs],
-                                "counts": [p[1] for p in pairs]})
+            yield pd.DataFrame({"lang": batch["lang"], "h": batch["h"], "found": [p[0].astype("<i4").tobytes() for p in pairs],
+                                "weight": [(1 + np.log(p[1])).astype("<f4").tobytes() for p in pairs]})
 
-    sample = (picked.mapInPandas(encode, "lang string, h long, found array<long>, counts array<long>")
-              .where(F.size("found") > 0).toPandas().sort_values(["lang", "h"], ignore_index=True))
+    sample = (labelled.join(picked, ["lang", "h"]).dropDuplicates(["lang", "h"]).select("lang", "h", "text")
+              .mapInPandas(encode, "lang string, h long, found binary, weight binary")  # far smaller than lists of numbers
+              .where(F.length("found") > 0).toPandas().sort_values(["lang", "h"], ignore_index=True))
     languages = sorted(sample["lang"].unique())
     idf = np.log((1 + rows) / (1 + seen)) + 1
     model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))))
     if not languages:
         return model
     encoded = []
-    for lang, found, counts in zip(sample["lang"], sample["found"], sample["counts"]):
-        values = (1 + np.log(np.asarray(counts))) * idf[found]
-        encoded.append((np.asarray(found), values / np.sqrt(values @ values), languages.index(lang)))
+    for lang, found, weight in zip(sample["lang"], sample["found"], sample["weight"]):
+        found = np.frombuffer(found, "<i4")
+        values = np.frombuffer(weight, "<f4") * idf[found]
+        encoded.append((found, (values / np.sqrt(values @ values)).astype(np.float32), languages.index(lang)))
     apart = [row for i, row in enumerate(encoded) if i % 5 == 4]
     model.weights = fit_weights([row for i, row in enumerate(encoded) if i % 5 != 4], len(languages))
     if apart:
