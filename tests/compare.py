@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("dish_orders", "load_batches", "outlets", "outlet_changes", "localities")
+RAW_TABLES = ("dish_orders", "load_batches", "outlets", "outlet_changes", "localities", "baskets",
+              "basket_lines")
 
 
 def duck_connection(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from thali.plans import (cleaning, incremental, landing, models, outlets, reports, sketches, star,
+from thali.plans import (baskets, cleaning, incremental, landing, models, outlets, reports, sketches, star,
                          streams)
 
-JOB_MODULES = (landing, cleaning, star, reports, outlets, sketches, incremental, streams, models)
+JOB_MODULES = (landing, cleaning, star, reports, outlets, baskets, sketches, incremental, streams, models)
 
 
 def jobs() -> dict:

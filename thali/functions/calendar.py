@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -22,6 +23,12 @@ def utc_midnight(d: Column | str) -> Column:
         F.unix_date(col).cast("long") * F.lit(MICROS_PER_DAY))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """UTC hour of the day (0 to 23) of a timestamp."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.pmod(F.floor(F.unix_micros(col) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+
+
 def date_id(d: Column | str) -> Column:
     """Integer key of a date, yyyyMMdd."""
     col = F.col(d) if isinstance(d, str) else d
@@ -35,6 +42,12 @@ def month_index(year: Column | str, month: Column | str) -> Column:
     return y * 12 + m - 1
 
 
+def month_start(index: Column | str) -> Column:
+    """First day of the month with the given ``month_index``."""
+    t = F.col(index) if isinstance(index, str) else index
+    return F.make_date(F.floor(t / 12).cast("int"), (t % 12 + 1).cast("int"), F.lit(1))
+
+
 def month_name(d: Column | str) -> Column:
     """Full English month name (January)."""
     col = F.col(d) if isinstance(d, str) else d

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali.sources.schemas import PRICE
 
-# The task-side functions below need only pandas and numpy; pickling this
-# module by value lets executors run them even where thali is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most 1 / accuracy.
@@ -66,49 +58,23 @@ def equi_depth_price_bands(lines: DataFrame, cuts=EQUI_DEPTH_CUTS) -> DataFrame:
         F.coalesce(F.col("total_orders"), F.lit(0)).cast("long").alias("total_orders"))
 
 
-# Counters kept per partition by the heavy-hitter summary.
-HEAVY_COUNTERS = 2000
+# Dishes the heavy-hitter sketch tracks; its counts are off by at most 3.5 / HEAVY_COUNTERS of all lines.
+HEAVY_COUNTERS = 8192
 HEAVY_SHARE_PCT = 1.0
 
 
-def _partition_summary(counters: int):
-    def summarise(batches):
-        counts = None
-        rows = 0
-        for batch in batches:
-            names = batch["dish_name"]
-            rows += len(names)
-            part = names.value_counts()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        if len(counts) > counters:
-            floor = counts.nlargest(counters + 1).iloc[-1]
-            counts = counts[counts > floor] - floor
-        yield pd.DataFrame({"dish_name": counts.index.astype(object),
-                            "n": counts.to_numpy(dtype="int64")})
-        yield pd.DataFrame({"dish_name": [None], "n": [rows]})
-    return summarise
-
-
 def approx_heavy_dishes(lines: DataFrame, share_pct: float = HEAVY_SHARE_PCT,
                         counters: int = HEAVY_COUNTERS) -> DataFrame:
     """Dishes making up at least ``share_pct`` percent of lines, in one pass.
 
-    Each task counts its own dishes and keeps a Misra-Gries summary of at
-    most ``counters`` entries (counts above the (counters+1)-th largest,
-    reduced by it), so at most ``counters`` rows per task are shuffled
-    whatever the number of distinct dishes.  Summed summaries undercount a
-    dish by at most n / (counters + 1) lines in total, never overcount, so
-    with 2000 counters every dish at 1% is kept and its estimate is within
-    5% of its share.
+    Each task sends one sketch of fixed size, whatever the number of distinct
+    dishes.  The sketch never counts a dish too low, and at most
+    100 / ``share_pct`` dishes can reach the share, so none is missed.
     """
-    summaries = lines.select("dish_name").mapInPandas(
-        _partition_summary(counters), "dish_name string, n long")
-    merged = summaries.groupBy("dish_name").agg(F.sum("n").alias("n"))
-    total = merged.where(F.col("dish_name").isNull()).select(F.sum("n")).scalar()
-    slack = 100.0 / (counters + 1)
-    share = F.col("n").cast("double") * F.lit(100.0) / total.cast("double")
-    return merged.where(F.col("dish_name").isNotNull()).select(
-        "dish_name", share.alias("estimated_share_pct")).where(
-        F.col("estimated_share_pct") >= F.lit(share_pct - slack))
+    most = min(counters, int(200 / share_pct) + 1)
+    found = lines.agg(F.count("dish_name").alias("total"), F.call_function(
+        "approx_top_k", F.col("dish_name"), F.lit(most), F.lit(counters)).alias("top"))
+    share = F.col("count") * F.lit(100.0) / F.col("total")
+    return (found.select("total", F.inline("top")).select(F.col("item").alias("dish_name"),
+                                                          share.alias("estimated_share_pct"))
+            .where(F.col("estimated_share_pct") >= share_pct))

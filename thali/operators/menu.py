@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.bands import PRICE_BAND_EDGES, band_bounds, band_index
+from thali.functions.calendar import month_index, month_start
 from thali.functions.exact import (mean_half_up, percent_half_up, percent_sql, ratio_half_up,
                                   ratio_sql)
 from thali.functions.measures import avg_rating, order_totals, rating_parts
@@ -163,16 +164,17 @@ def restaurant_rating_trend(lines: DataFrame) -> DataFrame:
         (F.col("avg_rating") - F.col("prev_avg_rating")).alias("rating_change"))
 
 
-def dish_menu_price_changes(lines: DataFrame) -> DataFrame:
-    """Months in which a restaurant's typical price for a dish changed.
+MENU_MONTH = ("restaurant_name", "dish_name", "year", "month")
+
 
-    The typical price of a (restaurant, dish) in a month is the lower median
-    of its line prices (the least price with at least half of the month's
-    lines at or below it), found from a per-month price histogram.  A row is
-    kept when it differs from the typical price of the previous month with
-    lines; change_pct is the change in percent, rounded half up by magnitude.
+def menu_prices(lines: DataFrame) -> DataFrame:
+    """Typical price, price of the month before and lines of each (restaurant, dish) per month.
+
+    The typical price is the lower median of the month's line prices (the
+    least price with at least half of the lines at or below it), found from a
+    per-month price histogram.  The month before is the previous one with lines.
     """
-    keys = ["restaurant_name", "dish_name", "year", "month"]
+    keys = MENU_MONTH
     hist = lines.groupBy("restaurant_name", "dish_name",
                          F.year("order_date").cast("int").alias("year"),
                          F.month("order_date").cast("int").alias("month"),
@@ -183,13 +185,46 @@ def dish_menu_price_changes(lines: DataFrame) -> DataFrame:
             .withColumn("__lines", F.sum("n").over(Window.partitionBy(*keys))))
     typical = hist.groupBy(*keys).agg(
         F.min(F.when(F.col("__upto") * 2 >= F.col("__lines"), F.col("price_inr")))
-        .cast(PRICE).alias("price_inr"))
+        .cast(PRICE).alias("price_inr"), F.sum("n").alias("lines"))
     by_dish = Window.partitionBy("restaurant_name", "dish_name").orderBy("year", "month")
-    with_prev = typical.withColumn("prev_price_inr", F.lag("price_inr").over(by_dish))
+    return typical.withColumn("prev_price_inr", F.lag("price_inr").over(by_dish))
+
+
+def dish_menu_price_changes(lines: DataFrame) -> DataFrame:
+    """Months in which a restaurant's typical price for a dish changed (see ``menu_prices``).
+
+    change_pct is the change in percent, rounded half up by magnitude.
+    """
+    with_prev = menu_prices(lines)
     change = ratio_half_up((F.col("price_inr") - F.col("prev_price_inr")) * F.lit(100),
                            F.col("prev_price_inr"), 10, 2)
     return with_prev.where(F.col("price_inr") != F.col("prev_price_inr")).select(
-        *keys, "prev_price_inr", "price_inr", change.alias("change_pct"))
+        *MENU_MONTH, "prev_price_inr", "price_inr", change.alias("change_pct"))
+
+
+RESPONSE_MONTHS = 3
+
+
+def price_change_response(lines: DataFrame, months: int = RESPONSE_MONTHS) -> DataFrame:
+    """Orders of a dish at a restaurant in the months before and after its price changed.
+
+    The month of the change counts as after.  Changes too close to the first
+    or last month of all lines are left out, as one side would be cut short.
+    """
+    month = month_index(F.year("order_date"), F.month("order_date"))
+    span = lines.select(F.struct(F.min(month).alias("first"), F.max(month).alias("last"))).scalar()
+    t = F.col("t")
+    by_dish = Window.partitionBy("restaurant_name", "dish_name").orderBy("t")
+    counted = (menu_prices(lines).withColumn("t", month_index("year", "month"))
+               .withColumn("before", F.sum("lines").over(by_dish.rangeBetween(-months, -1)))
+               .withColumn("after", F.sum("lines").over(by_dish.rangeBetween(0, months - 1))))
+    return counted.where((F.col("price_inr") != F.col("prev_price_inr"))
+                         & (t - months >= span.getField("first"))
+                         & (t + months - 1 <= span.getField("last"))).select(
+        "restaurant_name", "dish_name", month_start("t").alias("change_month"),
+        F.col("prev_price_inr").alias("old_price"), F.col("price_inr").alias("new_price"),
+        F.coalesce("before", F.lit(0)).cast("long").alias("orders_before"),
+        F.col("after").cast("long").alias("orders_after"))
 
 
 def dish_rating_by_price_band(lines: DataFrame, edges=PRICE_BAND_EDGES) -> DataFrame:
@@ -341,3 +376,19 @@ SELECT dish_name, CAST({_band_sql()} AS INTEGER) AS band, CAST(count(*) AS BIGIN
        CAST(count(rating) AS BIGINT) AS rated_lines,
        {ratio_sql("sum(rating)", "count(rating)")} AS avg_rating
 FROM clean_lines GROUP BY 1, 2"""
+
+PRICE_CHANGE_RESPONSE_SQL = CLEAN_LINES_CTE + """
+, dated AS (
+  SELECT restaurant_name, dish_name, price_inr, CAST(date_trunc('month', order_date) AS DATE) AS month
+  FROM clean_lines),
+typical AS (
+  SELECT restaurant_name, dish_name, month, quantile_disc(price_inr, 0.5) AS price FROM dated GROUP BY 1, 2, 3),
+changes AS (
+  SELECT *, lag(price) OVER (PARTITION BY restaurant_name, dish_name ORDER BY month) AS old_price FROM typical)
+SELECT c.restaurant_name, c.dish_name, c.month AS change_month, old_price, price AS new_price,
+       count(*) FILTER (d.month < c.month) AS orders_before, count(*) FILTER (d.month >= c.month) AS orders_after
+FROM changes c JOIN dated d ON d.restaurant_name = c.restaurant_name AND d.dish_name = c.dish_name
+  AND d.month BETWEEN c.month - INTERVAL 3 MONTH AND c.month + INTERVAL 2 MONTH
+WHERE price <> old_price AND c.month - INTERVAL 3 MONTH >= (SELECT min(month) FROM dated)
+  AND c.month + INTERVAL 2 MONTH <= (SELECT max(month) FROM dated)
+GROUP BY ALL"""

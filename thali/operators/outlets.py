@@ -14,6 +14,7 @@ from thali.functions.calendar import month_index, utc_date, utc_midnight
 from thali.functions.exact import percent_half_up
 from thali.functions.measures import avg_rating, order_totals, rating_parts
 from thali.functions.text import trim_pad
+from thali.operators.cleaning import CLEAN_LINES_CTE
 from thali.sources.schemas import REVENUE
 
 CURRENT_COLUMNS = ("outlet_id", "restaurant_name", "locality_id", "city", "cost_for_two",
@@ -123,6 +124,64 @@ def outlet_history(outlets: DataFrame, changes: DataFrame) -> DataFrame:
         next_start.isNull().alias("is_current"))
 
 
+def outlet_open_days(lines: DataFrame, outlets: DataFrame, history: DataFrame) -> DataFrame:
+    """Days each outlet was open up to the last order date, and its orders per open day.
+
+    A date counts when the outlet was open at any moment of it.  Open versions
+    become date ranges that start after all earlier ones end, so a day on
+    which an outlet closes and reopens counts once.  The rate is over the days
+    since the first order date of all lines.
+    """
+    span = lines.select(F.struct(F.min("order_date").alias("first"), F.max("order_date").alias("last"))).scalar()
+    first, last = span.getField("first"), span.getField("last")
+    until = utc_date(F.timestamp_micros(F.unix_micros("valid_to") - 1))
+    earlier = Window.partitionBy("outlet_id").orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (history.where(F.col("is_open") & F.col("valid_from").isNotNull())
+              .select("outlet_id", "valid_from", utc_date("valid_from").alias("start"),
+                      F.least(until, last).alias("end"))
+              .withColumn("start", F.greatest("start", F.date_add(F.max("end").over(earlier), 1)))
+              .where(F.col("start") <= F.col("end")).select("outlet_id", "start", "end"))
+    days = ranges.groupBy("outlet_id").agg(
+        F.sum(F.date_diff("end", "start") + 1).alias("open_days"),
+        F.sum(F.greatest(F.date_diff("end", F.greatest("start", first)) + 1, F.lit(0))).alias("rated_days"))
+    orders = (lines.where(F.col("outlet_id").isNotNull()).groupBy("outlet_id", "order_date")
+              .agg(F.count(F.lit(1)).alias("n")).join(ranges, "outlet_id")
+              .where(F.col("order_date").between(F.col("start"), F.col("end")))
+              .groupBy("outlet_id").agg(F.sum("n").alias("total_orders")))
+    return (outlets.select("outlet_id").join(days, "outlet_id", "left").join(orders, "outlet_id", "left")
+            .fillna(0, ["open_days", "rated_days", "total_orders"])
+            .select("outlet_id", "open_days", "total_orders",
+                    (F.col("total_orders") / F.nullif("rated_days", F.lit(0))).alias("orders_per_open_day")))
+
+
+ENRICHED_LINE = ("line_id", "order_date", "state", "city", "location", "restaurant_name", "category", "dish_name",
+                 "price_inr", "rating", "rating_count", "outlet_id")
+
+
+def enriched_order_lines(lines: DataFrame, outlets: DataFrame, history: DataFrame,
+                         localities: DataFrame) -> DataFrame:
+    """Every line with its outlet's details in force at midnight UTC of the order date.
+
+    Dates before an outlet's first version take that version.  Lines without
+    an outlet id skip the join, so they don't gather in one task.
+    """
+    first = F.min("valid_from").over(Window.partitionBy("outlet_id"))
+    details = outlets.select("outlet_id", "veg_only", "locality_id").join(
+        localities.select("locality_id", "city_tier"), "locality_id", "left")
+    versions = (history.withColumn("since", F.when(F.col("valid_from") != first, F.col("valid_from")))
+                .join(details, "outlet_id")
+                .select(F.col("outlet_id").alias("id"), "since", "valid_to",
+                        F.col("restaurant_name").alias("outlet_name"), "cost_for_two", "is_open",
+                        F.get("cuisines", F.lit(0)).alias("main_cuisine"), "veg_only", "city_tier"))
+    at = utc_midnight("order_date")
+    in_force = ((F.col("outlet_id") == F.col("id")) & (F.col("since").isNull() | (F.col("since") <= at))
+                & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+    lines = lines.select(*ENRICHED_LINE)
+    known = lines.where(F.col("outlet_id").isNotNull()).join(versions, in_force, "left").drop(
+        "id", "since", "valid_to")
+    return known.unionByName(lines.where(F.col("outlet_id").isNull()), allowMissingColumns=True)
+
+
 def outlet_name_mismatch(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Lines whose restaurant name differs from the outlet's name on the order date.
 
@@ -384,7 +443,6 @@ FROM history"""
 
 def _outlet_reports_sql() -> dict[str, str]:
     from thali.functions.exact import ratio_sql
-    from thali.operators.cleaning import CLEAN_LINES_CTE
     mismatch = CLEAN_LINES_CTE + (
         "," + OUTLET_HISTORY_CTE.split("WITH", 1)[1] + """,
 firsts AS (SELECT outlet_id, min(valid_from) AS first_from FROM history GROUP BY outlet_id)
@@ -441,7 +499,6 @@ CITY_TIER_PERFORMANCE_SQL = _REPORTS_SQL["city_tier_performance"]
 
 
 def _closure_sql() -> str:
-    from thali.operators.cleaning import CLEAN_LINES_CTE
     history = OUTLET_HISTORY_CTE.split("WITH", 1)[1]
     return CLEAN_LINES_CTE + "," + history + f""",
 closes AS (
@@ -476,7 +533,6 @@ OUTLET_CLOSURE_IMPACT_SQL = _closure_sql()
 
 def _tier_and_rename_sql() -> dict[str, str]:
     from thali.functions.exact import percent_sql, ratio_sql
-    from thali.operators.cleaning import CLEAN_LINES_CTE
     mix = CLEAN_LINES_CTE + f"""
 SELECT city_tier, category, total_orders,
        {percent_sql("total_orders", "sum(total_orders) OVER (PARTITION BY city_tier)")}
@@ -519,3 +575,34 @@ FROM spans"""
 _TIER_RENAME_SQL = _tier_and_rename_sql()
 CUISINE_MIX_BY_CITY_TIER_SQL = _TIER_RENAME_SQL["mix"]
 OUTLET_RATING_AFTER_RENAME_SQL = _TIER_RENAME_SQL["rename"]
+
+OUTLET_OPEN_DAYS_SQL = CLEAN_LINES_CTE + f"""
+, history AS ({OUTLET_HISTORY_SQL}),
+span AS (SELECT min(order_date) AS first_day, max(order_date) AS last_day FROM clean_lines),
+open_dates AS (
+  SELECT DISTINCT outlet_id, CAST(day AS DATE) AS day FROM (
+    SELECT outlet_id, unnest(generate_series(CAST(valid_from AS DATE),
+      least(last_day, CAST(valid_to - INTERVAL 1 MICROSECOND AS DATE)), INTERVAL 1 DAY)) AS day
+    FROM history, span WHERE is_open)),
+days AS (
+  SELECT outlet_id, count(*) AS open_days, count(*) FILTER (day >= first_day) AS rated_days
+  FROM open_dates, span GROUP BY 1),
+orders AS (
+  SELECT c.outlet_id, count(*) AS total_orders
+  FROM clean_lines c JOIN open_dates o ON c.outlet_id = o.outlet_id AND c.order_date = o.day GROUP BY 1)
+SELECT outlet_id, coalesce(open_days, 0) AS open_days, coalesce(total_orders, 0) AS total_orders,
+       CAST(coalesce(total_orders, 0) AS DOUBLE) / nullif(rated_days, 0) AS orders_per_open_day
+FROM outlets LEFT JOIN days USING (outlet_id) LEFT JOIN orders USING (outlet_id)"""
+
+ENRICHED_ORDER_LINES_SQL = CLEAN_LINES_CTE + f"""
+, history AS ({OUTLET_HISTORY_SQL}),
+chosen AS (
+  SELECT c.line_id, h.*, row_number() OVER (PARTITION BY c.line_id ORDER BY
+           h.valid_from <= CAST(c.order_date AS TIMESTAMP) DESC,
+           CASE WHEN h.valid_from <= CAST(c.order_date AS TIMESTAMP) THEN -epoch_us(h.valid_from)
+                ELSE epoch_us(h.valid_from) END) AS place
+  FROM clean_lines c JOIN history h USING (outlet_id))
+SELECT {", ".join(f"c.{name}" for name in ENRICHED_LINE)}, h.restaurant_name AS outlet_name, h.cost_for_two,
+       h.is_open, h.cuisines[1] AS main_cuisine, o.veg_only, l.city_tier
+FROM clean_lines c LEFT JOIN chosen h ON c.line_id = h.line_id AND h.place = 1
+LEFT JOIN outlets o ON o.outlet_id = c.outlet_id LEFT JOIN localities l ON l.locality_id = o.locality_id"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thali.operators import consistency, outlets
 from thali.plans.context import clean_lines
+from thali.session import new_work_path
 from thali.sources.tables import read_table
 
 
@@ -82,3 +83,18 @@ def outlet_rating_after_rename(spark: SparkSession, source_dir: str) -> DataFram
     return outlets.outlet_rating_after_rename(clean_lines(spark, source_dir),
                                               read_table(spark, source_dir, "outlets"),
                                               read_table(spark, source_dir, "outlet_changes"))
+
+
+def outlet_open_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days each outlet was open and its orders per open day."""
+    return outlets.outlet_open_days(clean_lines(spark, source_dir), read_table(spark, source_dir, "outlets"),
+                                    outlet_history(spark, source_dir))
+
+
+def enriched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the wide table of order lines with their outlet's details; returns it as stored."""
+    path = new_work_path(spark, "enriched-lines")
+    outlets.enriched_order_lines(clean_lines(spark, source_dir), read_table(spark, source_dir, "outlets"),
+                                 outlet_history(spark, source_dir),
+                                 read_table(spark, source_dir, "localities")).write.parquet(path)
+    return spark.read.parquet(path)

@@ -261,3 +261,8 @@ def dish_menu_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def dish_rating_by_price_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and mean rating of each dish per price band."""
     return menu.dish_rating_by_price_band(clean_lines(spark, source_dir))
+
+
+def price_change_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders before and after a restaurant changed a dish's price."""
+    return menu.price_change_response(clean_lines(spark, source_dir))

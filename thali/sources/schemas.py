@@ -76,12 +76,27 @@ LOCALITIES = T.StructType([
     T.StructField("city_tier", T.IntegerType()),
 ])
 
+BASKETS = T.StructType([
+    T.StructField("basket_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("locality_id", T.LongType()),
+    T.StructField("placed_at", T.TimestampType()),
+    T.StructField("delivered_at", T.TimestampType()),
+])
+
+BASKET_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("basket_id", T.LongType()),
+])
+
 RAW_TABLES = {
     "dish_orders": DISH_ORDERS,
     "load_batches": LOAD_BATCHES,
     "outlets": OUTLETS,
     "outlet_changes": OUTLET_CHANGES,
     "localities": LOCALITIES,
+    "baskets": BASKETS,
+    "basket_lines": BASKET_LINES,
 }
 
 # Text columns that name a place, an outlet, a cuisine or a dish.
