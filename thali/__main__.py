@@ -21,13 +21,13 @@ JOB_MODULES = (landing, cleaning, star, reports, outlets, baskets, sketches, inc
 
 
 def jobs() -> dict:
-    """Every job: a public function of (spark, source_dir) in the plan modules."""
+    """Every job: a public function of (spark, source_dir, ...) in the plan modules."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "source_dir"]:
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
                 found[name] = fn
     return found
 
@@ -39,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("source_dir")
-    run.add_argument("--out", help="write the result here as Parquet")
+    run.add_argument("--target", help="folder of a loading or streaming job to continue")
+    run.add_argument("--out", help="write the result here as Parquet; the folder must be new")
     run.add_argument("--show", action="store_true", help="print the result")
     args = parser.parse_args(argv)
     available = jobs()
@@ -50,11 +51,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m thali list'")
+    options = {"target": args.target} if args.target else {}
+    if options and "target" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} keeps nothing between runs, so it takes no --target")
     from thali.session import build_session
     spark = build_session()
-    result = available[args.job](spark, args.source_dir)
+    result = available[args.job](spark, args.source_dir, **options)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show or not args.out:
         result.show(50, truncate=False)
     return 0

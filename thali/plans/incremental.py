@@ -220,8 +220,8 @@ def file_log(spark: SparkSession, store: SnapshotStore) -> DataFrame:
                                  "batch_id long, received_at timestamp, rows_read long")
 
 
-def _three_runs(spark: SparkSession, source_dir: str, with_report: bool) -> SnapshotStore:
-    store = SnapshotStore(spark, new_work_path(spark, "incremental"))
+def _three_runs(spark: SparkSession, source_dir: str, target: str | None, with_report: bool) -> SnapshotStore:
+    store = SnapshotStore(spark, target or new_work_path(spark, "incremental"))
     raw = read_table(spark, source_dir, "dish_orders")
     batches = read_table(spark, source_dir, "load_batches")
     files = batches.count()
@@ -230,14 +230,20 @@ def _three_runs(spark: SparkSession, source_dir: str, with_report: bool) -> Snap
     return store
 
 
-def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the export files of ``source_dir`` in three runs; return the file log."""
-    return file_log(spark, _three_runs(spark, source_dir, with_report=False))
+def incremental_star_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the export files of ``source_dir`` in three runs; return the file log.
+
+    The star is kept in ``target``, whose logged files are skipped.
+    """
+    return file_log(spark, _three_runs(spark, source_dir, target, with_report=False))
 
 
-def monthly_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Maintain the monthly report over three runs of files; return the report."""
-    store = _three_runs(spark, source_dir, with_report=True)
+def monthly_report_refresh(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Maintain the monthly report over three runs of files; return the report.
+
+    The report is kept in ``target``, whose logged files are skipped.
+    """
+    store = _three_runs(spark, source_dir, target, with_report=True)
     report = read_loaded(store, REPORT, REPORT_SCHEMA)
     return report.select("year", "month", "total_orders", "total_revenue")
 

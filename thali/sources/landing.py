@@ -2,17 +2,20 @@
 
 Rows keep every exported value unchanged and gain ``ingest_date`` (the UTC
 date of ``ingested_at``) and their file's ``source_system`` and
-``schema_version``.  The table is partitioned by ``ingest_date`` and then
-``batch_id``: every partition folder belongs to exactly one export file, so
-landing a file again replaces its folders (dynamic partition overwrite)
-instead of adding its rows twice.  A log of landed files lets a restart skip
-files already landed; rows of files missing from the manifest go to a
-rejected table.
+``schema_version``.  Every run writes a folder of its own, split by
+``ingest_date``, and then logs its files.  Only rows of a run's logged files
+belong to the table, so a stopped run leaves nothing behind in it, and a
+restart skips files already landed.  Rows of files missing from the manifest
+go to a rejected table, again with a folder for each run.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thali.functions.calendar import utc_date
@@ -29,11 +32,12 @@ LANDING_COLUMNS = ("line_id", "batch_id", "ingested_at", "order_date", "state",
                    "location", "restaurant_name", "outlet_id", "category", "dish_name",
                    "price_inr", "rating", "rating_count", "ingest_date", "source_system",
                    "schema_version")
-LOG = T.StructType([T.StructField("batch_id", T.LongType())])
+RUN = T.StructField("run", T.StringType())
+LOG = T.StructType([T.StructField("batch_id", T.LongType()), RUN])
 
 
 def landed_files(spark: SparkSession, landing_path: str) -> DataFrame:
-    """Batch ids already landed, from the landing log."""
+    """Files already landed (batch_id, run), from the landing log."""
     log = f"{landing_path}/_landed_files"
     if not exists(spark, log):
         return spark.createDataFrame([], LOG)
@@ -44,21 +48,24 @@ def land_exports(spark: SparkSession, raw: DataFrame, batches: DataFrame, landin
                  rejected_path: str) -> DataFrame:
     """Land the rows of listed files not landed yet; return the whole landing table."""
     landing_path = landing_path.rstrip("/")
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
     files = batches.select("batch_id", "source_system", "schema_version")
     pending = files.join(landed_files(spark, landing_path), "batch_id", "left_anti")
     rows = raw.join(pending, "batch_id").withColumn("ingest_date", utc_date("ingested_at"))
-    (rows.select(*LANDING_COLUMNS).hint("rebalance", "ingest_date", "batch_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date", "batch_id").parquet(landing_path))
+    (rows.select(*LANDING_COLUMNS).hint("rebalance", "ingest_date")
+     .write.partitionBy("ingest_date").parquet(f"{landing_path}/run={run}"))
     (raw.join(files.select("batch_id"), "batch_id", "left_anti")
-     .write.mode("overwrite").parquet(rejected_path))
-    pending.select("batch_id").write.mode("append").parquet(f"{landing_path}/_landed_files")
+     .write.parquet(f"{rejected_path}/run={run}"))
+    (pending.select("batch_id", F.lit(run).alias("run"))
+     .write.mode("append").parquet(f"{landing_path}/_landed_files"))
     return read_landing(spark, landing_path)
 
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     """The landing table with its declared column order."""
-    return spark.read.schema(LANDING).parquet(landing_path).select(*LANDING_COLUMNS)
+    stored = spark.read.schema(T.StructType([*LANDING.fields, RUN])).parquet(landing_path)
+    landed = landed_files(spark, landing_path)
+    return stored.join(landed, ["run", "batch_id"], "left_semi").select(*LANDING_COLUMNS)
 
 
 # Reference SQL: the landed rows, from the raw tables.
