@@ -35,6 +35,12 @@ def date_id(d: Column | str) -> Column:
     return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")
 
 
+def month_part(id_col: Column | str) -> Column:
+    """Partition name (yyyyMM) of a ``date_id``; ``none`` without a date."""
+    col = F.col(id_col) if isinstance(id_col, str) else id_col
+    return F.coalesce(F.floor(col / 100).cast("string"), F.lit("none"))
+
+
 def month_index(year: Column | str, month: Column | str) -> Column:
     """Months since year 0, so that calendar neighbours differ by one."""
     y = F.col(year) if isinstance(year, str) else year

@@ -43,7 +43,7 @@ def write_versions(raw: DataFrame, path: str) -> None:
         F.when(F.col("rating_count") >= 0, F.col("rating_count")).alias("rating_count"),
         "reasons",
         (F.size("reasons") == 0).alias("is_valid"))
-    out.write.mode("overwrite").partitionBy("is_valid").parquet(path)
+    out.write.partitionBy("is_valid").parquet(path)
 
 
 def versions_path(spark: SparkSession, source_dir: str) -> str:

@@ -3,8 +3,8 @@
 Each run takes the next export files in arrival order and
   1. resolves the latest version of every line they touch against the
      stored latest versions (a later file may carry an older version),
-  2. rewrites only the partitions holding touched lines: the latest
-     versions by order year and the fact by year,
+  2. rewrites only the months holding touched lines, in the latest
+     versions and in the fact,
   3. appends new dimension rows and drops rows no fact row uses any more
      (ids are hashes of natural keys, so existing ids never change),
   4. optionally recomputes the monthly report for the months touched,
@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from thali.functions.calendar import date_id, month_part
 from thali.operators import star
 from thali.operators.cleaning import _finish_clean, latest_versions, validate
 from thali.plans.star import StarLoadError
 from thali.session import new_work_path
 from thali.sources.schemas import CLEAN_COLUMNS, DISH_ORDERS
-from thali.sources.snapshots import Snapshot, SnapshotStore
+from thali.sources.snapshots import Snapshot, SnapshotStore, stored_rows
 from thali.sources.tables import read_table
 
 VERSIONS = "latest_versions"
@@ -40,8 +41,8 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _year_part(date_col: str = "order_date") -> F.Column:
-    return F.coalesce(F.year(date_col).cast("string"), F.lit("none"))
+def _month() -> F.Column:
+    return month_part(date_id("order_date"))
 
 
 def _clean(versions: DataFrame) -> DataFrame:
@@ -50,10 +51,6 @@ def _clean(versions: DataFrame) -> DataFrame:
     return _finish_clean(checked.where(F.size("reasons") == 0)).select(*CLEAN_COLUMNS)
 
 
-def _distinct(df: DataFrame, col: str) -> list:
-    return [r[0] for r in df.select(col).distinct().collect()]
-
-
 def _line_counts(clean: DataFrame, dim: star.Dimension, sign: int, fields: list[str]) -> DataFrame:
     """Dimension rows of ``clean`` with their number of lines times ``sign``."""
     per = clean.groupBy(*dim.natural_key).agg((F.count(F.lit(1)) * F.lit(sign)).alias("lines"))
@@ -76,18 +73,15 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     ids = spark.createDataFrame([(b,) for b, _ in files], "batch_id long")
     # broadcast: one id per export file of this run
     rows = raw.join(F.broadcast(ids), "batch_id", "left_semi")
-    staging = f"{store.root}/_staging/run={version}"
-
-    incoming = latest_versions(rows).select(*DISH_ORDERS.fieldNames())
-    incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
-    incoming = spark.read.schema(DISH_ORDERS).parquet(f"{staging}/incoming")
-    stored = store.read(snap, VERSIONS, DISH_ORDERS)
-    previous = stored.join(incoming.select("line_id"), "line_id", "left_semi")
-    previous.write.mode("overwrite").parquet(f"{staging}/previous")
-    previous = spark.read.schema(DISH_ORDERS).parquet(f"{staging}/previous")
-    merged = latest_versions(previous.unionByName(incoming)).select(*DISH_ORDERS.fieldNames())
-    merged.write.mode("overwrite").parquet(f"{staging}/merged")
-    merged = spark.read.schema(DISH_ORDERS).parquet(f"{staging}/merged")
+    # the run's rows are found in the exports once
+    rows = store.stage(rows.select(*DISH_ORDERS.fieldNames()), "rows", version)
+
+    incoming = store.stage(latest_versions(rows).select(*DISH_ORDERS.fieldNames()), "incoming", version)
+    previous = store.stage(
+        stored_rows(store, snap, VERSIONS, DISH_ORDERS, incoming.select("line_id"), _month()),
+        "previous", version)
+    merged = store.stage(latest_versions(previous.unionByName(incoming))
+                         .select(*DISH_ORDERS.fieldNames()), "merged", version)
     touched = merged.select("line_id")
 
     parts = {name: dict(by_part) for name, by_part in snap.parts.items()}
@@ -95,35 +89,34 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     old_clean = _clean(previous)
     new_clean = _clean(merged)
 
-    # partitions touched: order years of old and new versions, and of the
+    # partitions touched: order months of old and new versions, and of the
     # valid ones among them for the fact; one small collect
     def tagged(versions: DataFrame, valid: DataFrame) -> DataFrame:
-        return versions.select(_year_part().alias("p"), F.lit(False).alias("fact")).unionByName(
-            valid.select(_year_part().alias("p"), F.lit(True).alias("fact")))
+        return versions.select(_month().alias("p"), F.lit(False).alias("fact")).unionByName(
+            valid.select(_month().alias("p"), F.lit(True).alias("fact")))
     touched_parts = tagged(previous, old_clean).unionByName(tagged(merged, new_clean)) \
         .distinct().collect()
     version_parts = sorted({r.p for r in touched_parts if not r.fact})
-    fact_years = sorted({r.p for r in touched_parts if r.fact})
+    fact_parts = sorted({r.p for r in touched_parts if r.fact})
 
     # 1. latest versions of touched partitions
     kept = store.read(snap, VERSIONS, DISH_ORDERS, version_parts).join(
         touched, "line_id", "left_anti")
-    written = store.write_parts(kept.unionByName(merged), VERSIONS, version, _year_part())
+    written = store.write_parts(kept.unionByName(merged), VERSIONS, version, _month())
     live = parts.setdefault(VERSIONS, {})
     for p in version_parts:
         live.pop(p, None)
     live.update(written)
 
-    # 2. fact partitions of touched years
+    # 2. fact partitions of touched months
     fact_schema = star.build_fact_orders(new_clean).schema
-    kept_fact = store.read(snap, FACT, fact_schema, fact_years).join(touched, "line_id", "left_anti")
+    kept_fact = store.read(snap, FACT, fact_schema, fact_parts).join(touched, "line_id", "left_anti")
     new_fact = kept_fact.unionByName(star.build_fact_orders(new_clean))
-    written = store.write_parts(new_fact, FACT, version, F.col("year").cast("string"))
+    written = store.write_parts(new_fact, FACT, version, month_part("date_id"))
     live = parts.setdefault(FACT, {})
-    for p in fact_years:
+    for p in fact_parts:
         live.pop(p, None)
     live.update(written)
-    fact_now = store.read(_with(snap, parts), FACT, fact_schema)
 
     # 3. dimensions: fact rows per id change by the touched lines only, so
     #    per-id line counts updated by deltas tell which rows to add or drop
@@ -152,24 +145,16 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
 
     # 4. monthly report for touched months
     if with_report:
-        def month_keys(df: DataFrame) -> DataFrame:
-            return df.select(F.year("order_date").cast("int").alias("year"),
-                             F.month("order_date").cast("int").alias("month"))
-        months = month_keys(old_clean).union(month_keys(new_clean)).distinct()
-        years = sorted(str(y) for y in _distinct(months, "year"))
-        old_report = store.read(snap, REPORT, REPORT_SCHEMA, years)
-        # broadcasts below: at most one row per calendar month
-        fact_months = fact_now.where(F.col("year").isin(*[int(y) for y in years])) \
-            .withColumn("month", (F.col("date_id") / 100).cast("int") % 100) \
-            .join(F.broadcast(months), ["year", "month"], "left_semi")
-        recomputed = fact_months.groupBy("year", "month").agg(
+        # the touched fact partitions are whole months
+        month = (F.floor(F.col("date_id") / 100) % 100).cast("int").alias("month")
+        recomputed = store.read(_with(snap, parts), FACT, fact_schema, fact_parts).groupBy(
+            "year", month).agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.sum("price_inr").cast("decimal(22,2)").alias("total_revenue"))
-        report = old_report.join(F.broadcast(months), ["year", "month"], "left_anti") \
-            .unionByName(recomputed)
-        written = store.write_parts(report, REPORT, version, F.col("year").cast("string"))
+        written = store.write_parts(recomputed, REPORT, version,
+                                    (F.col("year") * 100 + F.col("month")).cast("string"))
         live = parts.setdefault(REPORT, {})
-        for p in years:
+        for p in fact_parts:
             live.pop(p, None)
         live.update(written)
 
@@ -185,8 +170,6 @@ def _with(snap: Snapshot, parts: dict) -> Snapshot:
     return Snapshot(snap.version, parts, snap.log)
 
 
-
-
 def load_files(spark: SparkSession, store: SnapshotStore, raw: DataFrame, batches: DataFrame,
                files_per_run: int | None = None, max_runs: int | None = None,
                with_report: bool = False) -> int:

@@ -64,7 +64,8 @@ def load_star(spark: SparkSession, raw: DataFrame, target: str) -> Star:
     The validated lines (clean and rejected, split by ``is_valid``) are
     written first, below ``target``/validated_lines; the star is built from
     that stored table, so a lost executor never repeats the cleaning
-    shuffle.  The six tables are registered as temporary views.
+    shuffle.  The six tables are registered as temporary views.  ``target``
+    must be new: a load never replaces an earlier star.
     """
     target = target.rstrip("/")
     write_versions(raw, f"{target}/validated_lines")

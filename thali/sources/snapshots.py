@@ -1,24 +1,25 @@
 """Tables that change in atomic runs, without a transactional table format.
 
 Every run writes the partitions it changes into its own folder
-(``<root>/<table>/run=<n>/``) and then commits a manifest version
+(``<root>/<table>/run=<n>-<random>/``) and then commits a manifest version
 (``<root>/_manifests/v=<n>``) naming, for every table, the folder of each
 live partition, plus the log of input files loaded so far.  The manifest is
-written by an ordinary Spark job, whose commit protocol makes it appear
-whole or not at all.  Readers use the highest committed version, so a run
-that stops half way leaves no trace; the next run reuses its number and
-overwrites its folders.
+one file written by an ordinary Spark job, whose commit protocol makes it
+appear whole or not at all.  Readers use the highest committed version, so a
+run that stops half way leaves nothing in the tables.  No run writes over or
+removes a folder of an earlier one.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thali.sources.files import exists, list_partitions
+from thali.sources.files import list_partitions
 
 PART = "__part"
 WHOLE = "__whole"
@@ -31,7 +32,6 @@ MANIFEST = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
     T.StructField("rows_read", T.LongType()),
-    T.StructField("v", T.IntegerType()),
 ])
 
 
@@ -53,21 +53,28 @@ class SnapshotStore:
 
     def latest(self) -> Snapshot:
         """The highest committed version, or an empty state."""
-        path = f"{self.root}/_manifests"
-        if not exists(self.spark, path):
-            return Snapshot()
-        manifests = self.spark.read.schema(MANIFEST).parquet(path)
-        top = manifests.agg(F.max("v")).first()[0]
-        if top is None:
-            return Snapshot()
-        rows = manifests.where(F.col("v") == top).collect()
-        snap = Snapshot(version=top)
-        for r in rows:
-            if r.kind == "part":
-                snap.parts.setdefault(r.name, {})[r.part] = r.path
-            else:
-                snap.log.append((r.batch_id, r.received_at, r.rows_read))
-        return snap
+        manifests = list_partitions(self.spark, f"{self.root}/_manifests", "v")
+        for version in sorted(map(int, manifests), reverse=True):
+            rows = self.spark.read.schema(MANIFEST).parquet(manifests[str(version)]).collect()
+            if not rows:  # a commit that stopped before its file appeared
+                continue
+            snap = Snapshot(version=version)
+            for r in rows:
+                if r.kind == "part":
+                    snap.parts.setdefault(r.name, {})[r.part] = r.path
+                else:
+                    snap.log.append((r.batch_id, r.received_at, r.rows_read))
+            return snap
+        return Snapshot()
+
+    def stage(self, df: DataFrame, name: str, version: int) -> DataFrame:
+        """Write intermediate rows of one run to a new folder and read them back."""
+        path = self._new_folder(f"_staging/{name}", version)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _new_folder(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/run={version}-{uuid.uuid4().hex}"
 
     def read(self, snap: Snapshot, name: str, schema: T.StructType,
              parts: list[str] | None = None) -> DataFrame:
@@ -81,12 +88,12 @@ class SnapshotStore:
     def write_parts(self, df: DataFrame, name: str, version: int,
                     part_col: F.Column | None) -> dict[str, str]:
         """Write ``df`` for one run; return its partitions and their folders."""
-        target = f"{self.root}/{name}/run={version}"
+        target = self._new_folder(name, version)
         if part_col is None:
-            df.write.mode("overwrite").parquet(target)
+            df.write.parquet(target)
             return {WHOLE: target}
         (df.withColumn(PART, part_col).hint("rebalance", PART)
-         .write.mode("overwrite").partitionBy(PART).parquet(target))
+         .write.partitionBy(PART).parquet(target))
         return list_partitions(self.spark, target, PART)
 
     def commit(self, version: int, parts: dict[str, dict[str, str]], log: list[tuple]) -> None:
@@ -94,11 +101,23 @@ class SnapshotStore:
         rows = [("part", name, part, path, None, None, None)
                 for name, by_part in parts.items() for part, path in by_part.items()]
         rows += [("log", None, None, None, b, at, n) for b, at, n in log]
-        schema = T.StructType(MANIFEST.fields[:-1])
-        (self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite")
+        # appends, as a commit that stopped early may have left the empty folder
+        (self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append")
          .parquet(f"{self.root}/_manifests/v={version}"))
 
 
+def stored_rows(store: SnapshotStore, snap: Snapshot, name: str, schema: T.StructType,
+                keys: DataFrame, part_col: F.Column) -> DataFrame:
+    """Stored rows with one of ``keys``.
+
+    Only the keys and the partition column are read from the whole table;
+    full rows are read from the partitions found to hold them.
+    """
+    found = store.read(snap, name, schema).join(keys, keys.columns, "left_semi")
+    parts = [r.p for r in found.select(part_col.alias("p")).distinct().collect()]
+    return store.read(snap, name, schema, parts).join(keys, keys.columns, "left_semi")
+
+
 def upsert(store: SnapshotStore, snap: Snapshot, parts: dict[str, dict[str, str]], version: int,
            name: str, schema: T.StructType, keys: list[str], part_col: F.Column,
            updates: DataFrame, removed_keys: DataFrame | None = None,

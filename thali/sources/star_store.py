@@ -26,10 +26,11 @@ class Star:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one table as Parquet, replacing what was there."""
-    writer = df.write.mode("overwrite")
+    """Write one table as Parquet to a new folder."""
+    writer = df.write
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # one task per partition value, split further where it is large
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
     writer.parquet(path)
 
 

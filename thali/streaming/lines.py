@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thali.functions.calendar import utc_date
+from thali.functions.calendar import date_id, month_part, utc_date
 from thali.operators.cleaning import LATE_AFTER_DAYS, _finish_clean, latest_versions, validate
 from thali.sources.schemas import CLEAN_LINES, CLEAN_COLUMNS, DISH_ORDERS, REVENUE
-from thali.sources.snapshots import Snapshot, SnapshotStore, upsert
+from thali.sources.snapshots import Snapshot, SnapshotStore, stored_rows, upsert
 from thali.streaming.runner import file_stream, run_merge_stream
 
 VERSIONS = "latest_versions"
@@ -37,47 +37,42 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-def _year(col: str = "order_date") -> F.Column:
-    return F.coalesce(F.year(col).cast("string"), F.lit("none"))
+def _month() -> F.Column:
+    return month_part(date_id("order_date"))
 
 
 def merge_lines(store: SnapshotStore, with_daily: bool):
     """The micro-batch merge for the line stream."""
-    spark = store.spark
-
     def merge(batch: DataFrame, snap: Snapshot, version: int, parts: dict) -> None:
-        staging = f"{store.root}/_staging/run={version}"
         incoming = latest_versions(batch).select(*DISH_ORDERS.fieldNames())
-        previous = store.read(snap, VERSIONS, DISH_ORDERS).join(
-            incoming.select("line_id"), "line_id", "left_semi")
-        previous.write.mode("overwrite").parquet(f"{staging}/previous")
-        previous = spark.read.schema(DISH_ORDERS).parquet(f"{staging}/previous")
+        previous = store.stage(
+            stored_rows(store, snap, VERSIONS, DISH_ORDERS, incoming.select("line_id"), _month()),
+            "previous", version)
         merged = latest_versions(previous.unionByName(incoming)).select(*DISH_ORDERS.fieldNames())
-        merged.write.mode("overwrite").parquet(f"{staging}/merged")
-        merged = spark.read.schema(DISH_ORDERS).parquet(f"{staging}/merged")
+        merged = store.stage(merged, "merged", version)
 
-        before = sorted({r.p for r in previous.select(_year().alias("p")).distinct().collect()})
-        upsert(store, snap, parts, version, VERSIONS, DISH_ORDERS, ["line_id"], _year(), merged,
+        before = sorted({r.p for r in previous.select(_month().alias("p")).distinct().collect()})
+        upsert(store, snap, parts, version, VERSIONS, DISH_ORDERS, ["line_id"], _month(), merged,
                old_parts=before)
         checked = validate(merged)
         clean = _finish_clean(checked.where(F.size("reasons") == 0)).select(*CLEAN_COLUMNS)
         rejected = checked.where(F.size("reasons") > 0).select(*QUARANTINE_SCHEMA.fieldNames())
         ids = merged.select("line_id")
-        upsert(store, snap, parts, version, CURRENT, CLEAN_LINES, ["line_id"], _year(),
+        upsert(store, snap, parts, version, CURRENT, CLEAN_LINES, ["line_id"], _month(),
                clean, removed_keys=ids, old_parts=before)
         upsert(store, snap, parts, version, QUARANTINE, QUARANTINE_SCHEMA, ["line_id"],
-               _year(), rejected, removed_keys=ids, old_parts=before)
+               _month(), rejected, removed_keys=ids, old_parts=before)
         if with_daily:
             dates = previous.select("order_date").union(clean.select("order_date")) \
                 .where(F.col("order_date").isNotNull()).distinct()
-            years = sorted({r.p for r in dates.select(_year().alias("p")).distinct().collect()})
-            now = store.read(Snapshot(version, parts, snap.log), CURRENT, CLEAN_LINES, years)
+            months = sorted({r.p for r in dates.select(_month().alias("p")).distinct().collect()})
+            now = store.read(Snapshot(version, parts, snap.log), CURRENT, CLEAN_LINES, months)
             # broadcast: at most one row per calendar date
             daily = now.join(F.broadcast(dates), "order_date", "left_semi").groupBy(
                 "order_date").agg(F.count(F.lit(1)).alias("total_orders"),
                                   F.sum("price_inr").cast(REVENUE).alias("total_revenue"))
-            upsert(store, snap, parts, version, DAILY, DAILY_SCHEMA, ["order_date"], _year(),
-                   daily, removed_keys=dates, old_parts=years)
+            upsert(store, snap, parts, version, DAILY, DAILY_SCHEMA, ["order_date"], _month(),
+                   daily, removed_keys=dates, old_parts=months)
     return merge
 
 
@@ -121,10 +116,7 @@ def merge_arrivals(store: SnapshotStore):
     watermark would drop rows exported late; keeping counts per (hour, line)
     in the store gives exact distinct lines and keeps every row.
     """
-    spark = store.spark
-
     def merge(batch: DataFrame, snap: Snapshot, version: int, parts: dict) -> None:
-        staging = f"{store.root}/_staging/run={version}"
         late = F.datediff(utc_date("ingested_at"), F.col("order_date")) > LATE_AFTER_DAYS
         hour = F.window("ingested_at", "1 hour")
         counts = batch.groupBy(hour.alias("w"), "line_id").agg(
@@ -134,16 +126,14 @@ def merge_arrivals(store: SnapshotStore):
                                "late_rows")
         keys = ["window_start", "line_id"]
         day = F.date_format("window_start", "yyyy-MM-dd")
-        counts.write.mode("overwrite").parquet(f"{staging}/counts")
-        counts = spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{staging}/counts")
+        counts = store.stage(counts, "counts", version)
         days = sorted({r.p for r in counts.select(day.alias("p")).distinct().collect()})
         old = store.read(snap, ARRIVALS, ARRIVALS_SCHEMA, days).join(
             counts.select(*keys), keys, "left_semi")
         combined = old.unionByName(counts).groupBy("window_start", "window_end", "line_id").agg(
             F.sum("row_count").cast("long").alias("row_count"),
             F.sum("late_rows").cast("long").alias("late_rows"))
-        combined.write.mode("overwrite").parquet(f"{staging}/combined")
-        combined = spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{staging}/combined")
+        combined = store.stage(combined, "combined", version)
         upsert(store, snap, parts, version, ARRIVALS, ARRIVALS_SCHEMA, keys, day, combined,
                old_parts=days)
     return merge

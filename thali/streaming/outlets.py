@@ -30,16 +30,12 @@ def _bucket() -> F.Column:
 
 def merge_changes(store: SnapshotStore, listing: DataFrame):
     """Micro-batch merge of outlet change events."""
-    spark = store.spark
-
     def merge(batch: DataFrame, snap: Snapshot, version: int, parts: dict) -> None:
-        staging = f"{store.root}/_staging/run={version}"
         known = batch.dropDuplicates(["change_id"]).join(
             listing.select("outlet_id"), "outlet_id", "left_semi")
         fresh = known.join(store.read(snap, EVENTS, OUTLET_CHANGES).select("change_id"),
                            "change_id", "left_anti").select(*OUTLET_CHANGES.fieldNames())
-        fresh.write.mode("overwrite").parquet(f"{staging}/events")
-        fresh = spark.read.schema(OUTLET_CHANGES).parquet(f"{staging}/events")
+        fresh = store.stage(fresh, "events", version)
         buckets = sorted({r.p for r in fresh.select(_bucket().alias("p")).distinct().collect()})
         if not buckets:
             return

@@ -47,9 +47,7 @@ def run_merge_stream(stream: DataFrame, store: SnapshotStore, checkpoint: str,
         if epoch_id in merged_epochs(snap):
             return
         version = snap.version + 1
-        staged = f"{store.root}/_staging/run={version}/batch"
-        batch.write.mode("overwrite").parquet(staged)
-        rows = batch.sparkSession.read.schema(batch.schema).parquet(staged)
+        rows = store.stage(batch, "batch", version)
         parts = {k: dict(v) for k, v in snap.parts.items()}
         merge(rows, snap, version, parts)
         store.commit(version, parts, list(snap.log) + [(epoch_id, None, rows.count())])
