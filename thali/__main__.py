@@ -14,10 +14,11 @@ import argparse
 import inspect
 import sys
 
-from thali.plans import (baskets, cleaning, incremental, landing, models, outlets, reports, sketches, star,
-                         streams)
+from thali.plans import (baskets, cleaning, incremental, landing, models, outlets, published, reports,
+                         sketches, star, streams, withdrawal)
 
-JOB_MODULES = (landing, cleaning, star, reports, outlets, baskets, sketches, incremental, streams, models)
+JOB_MODULES = (landing, cleaning, star, reports, outlets, baskets, sketches, incremental, streams, models,
+               published, withdrawal)
 
 
 def jobs() -> dict:

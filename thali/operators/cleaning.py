@@ -83,13 +83,17 @@ def _finish_clean(valid: DataFrame) -> DataFrame:
           for c in CLEAN_COLUMNS])
 
 
+def clean_versions(latest: DataFrame) -> DataFrame:
+    """Valid clean lines among rows that are already one per line."""
+    return _finish_clean(validate(latest).where(F.size("reasons") == 0))
+
+
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """One current, valid, trimmed row per dish line.
 
     Running it again on its own output returns the same rows.
     """
-    checked = validated_versions(raw)
-    return _finish_clean(checked.where(F.size("reasons") == 0))
+    return clean_versions(latest_versions(raw))
 
 
 def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:

@@ -205,6 +205,40 @@ def outlet_name_mismatch(lines: DataFrame, history: DataFrame) -> DataFrame:
         "line_id", "outlet_id", "order_date", "restaurant_name", "expected_name")
 
 
+def _place_name(c: str) -> Column:
+    """Lower-cased text without white space at its ends."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+
+
+def recover_outlet_ids(lines: DataFrame, outlets: DataFrame, history: DataFrame) -> DataFrame:
+    """Find the outlet of lines without a known outlet id, by name on the order date and place.
+
+    Lines are first reduced to their distinct names, places and dates, so a
+    busy restaurant meets its candidate outlets once a day, not once a line.
+    """
+    key = ["state", "city", "location", "restaurant_name"]
+    known = outlets.select("outlet_id").distinct().withColumn("known", F.lit(True))
+    without = lines.where(F.col("outlet_id").isNull()).unionByName(
+        lines.where(F.col("outlet_id").isNotNull()).join(known, "outlet_id", "left_anti"))
+    lost = without.select("line_id", "order_date", *[_place_name(c).alias(c) for c in key])
+    first = F.min("valid_from").over(Window.partitionBy("outlet_id"))
+    versions = (history.withColumn("since", F.when(F.col("valid_from") != first, F.col("valid_from")))
+                .select("outlet_id", "since", "valid_to", "restaurant_name")
+                .join(outlets.select("outlet_id", "state", "city", "location"), "outlet_id")
+                .select("outlet_id", "since", "valid_to", *[_place_name(c).alias(c) for c in key]))
+    at = utc_midnight("order_date")
+    found = (lost.select("order_date", *key).distinct().join(versions, key)
+             .where((F.col("since").isNull() | (F.col("since") <= at))
+                    & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+             .groupBy("order_date", *key)
+             .agg(F.count_distinct("outlet_id").alias("n"), F.min("outlet_id").alias("candidate")))
+    n = F.coalesce("n", F.lit(0))
+    return lost.join(found, ["order_date", *key], "left").select(
+        "line_id", n.cast("long").alias("candidates"),
+        F.when(n == 1, "recovered").when(n > 1, "ambiguous").otherwise("unmatched").alias("status"),
+        F.when(n == 1, F.col("candidate")).alias("recovered_outlet_id"))
+
+
 def orphan_outlet_lines(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """Clean lines naming an outlet id that the listing does not know."""
     named = lines.where(F.col("outlet_id").isNotNull())

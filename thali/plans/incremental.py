@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 
 from thali.functions.calendar import date_id, month_part
 from thali.operators import star
-from thali.operators.cleaning import _finish_clean, latest_versions, validate
+from thali.operators.cleaning import clean_versions, latest_versions
 from thali.plans.star import StarLoadError
 from thali.session import new_work_path
-from thali.sources.schemas import CLEAN_COLUMNS, DISH_ORDERS
+from thali.sources.schemas import DISH_ORDERS
 from thali.sources.snapshots import Snapshot, SnapshotStore, stored_rows
 from thali.sources.tables import read_table
 
@@ -45,12 +45,6 @@ def _month() -> F.Column:
     return month_part(date_id("order_date"))
 
 
-def _clean(versions: DataFrame) -> DataFrame:
-    """Valid clean lines among resolved latest versions (already one per line)."""
-    checked = validate(versions)
-    return _finish_clean(checked.where(F.size("reasons") == 0)).select(*CLEAN_COLUMNS)
-
-
 def _line_counts(clean: DataFrame, dim: star.Dimension, sign: int, fields: list[str]) -> DataFrame:
     """Dimension rows of ``clean`` with their number of lines times ``sign``."""
     per = clean.groupBy(*dim.natural_key).agg((F.count(F.lit(1)) * F.lit(sign)).alias("lines"))
@@ -86,8 +80,8 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
 
     parts = {name: dict(by_part) for name, by_part in snap.parts.items()}
     # validation is a projection over the staged versions, so it is cheap to repeat
-    old_clean = _clean(previous)
-    new_clean = _clean(merged)
+    old_clean = clean_versions(previous)
+    new_clean = clean_versions(merged)
 
     # partitions touched: order months of old and new versions, and of the
     # valid ones among them for the fact; one small collect

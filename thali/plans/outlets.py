@@ -7,24 +7,48 @@ from pyspark.sql import DataFrame, SparkSession
 from thali.operators import consistency, outlets
 from thali.plans.context import clean_lines
 from thali.session import new_work_path
+from thali.sources.snapshots import SnapshotStore
 from thali.sources.tables import read_table
+from thali.streaming.outlets import apply_changes, current_table, history_table
 
 
-def current_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Outlet details after all change events."""
+def _current(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlets.current_outlets(read_table(spark, source_dir, "outlets"),
                                    read_table(spark, source_dir, "outlet_changes"))
 
 
-def outlet_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Outlet details as validity intervals."""
+def _history(spark: SparkSession, source_dir: str) -> DataFrame:
     return outlets.outlet_history(read_table(spark, source_dir, "outlets"),
                                   read_table(spark, source_dir, "outlet_changes"))
 
 
+def _stored(spark: SparkSession, source_dir: str, target: str | None) -> SnapshotStore:
+    return apply_changes(spark, read_table(spark, source_dir, "outlets"),
+                         read_table(spark, source_dir, "outlet_changes"),
+                         target or new_work_path(spark, "outlets"))
+
+
+def current_outlets(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the change events into the stored outlet table; returns the table.
+
+    The table is kept in ``target``; calling again applies only new events.
+    """
+    store = _stored(spark, source_dir, target)
+    return current_table(store, _current(spark, source_dir).schema)
+
+
+def outlet_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the change events into the stored validity intervals; returns the intervals.
+
+    They are kept in ``target``; a new event closes its outlet's open interval.
+    """
+    store = _stored(spark, source_dir, target)
+    return history_table(store, _history(spark, source_dir).schema)
+
+
 def outlet_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines whose name differs from the outlet's name on the order date."""
-    history = outlet_history(spark, source_dir)
+    history = _history(spark, source_dir)
     return outlets.outlet_name_mismatch(clean_lines(spark, source_dir), history)
 
 
@@ -34,6 +58,12 @@ def orphan_outlet_lines(spark: SparkSession, source_dir: str) -> DataFrame:
                                        read_table(spark, source_dir, "outlets"))
 
 
+def recover_outlet_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outlets of lines whose outlet id is missing or unknown."""
+    listing = read_table(spark, source_dir, "outlets")
+    return outlets.recover_outlet_ids(clean_lines(spark, source_dir), listing, _history(spark, source_dir))
+
+
 def chain_vs_independent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chains against independent restaurants."""
     return outlets.chain_vs_independent(clean_lines(spark, source_dir),
@@ -43,7 +73,7 @@ def chain_vs_independent(spark: SparkSession, source_dir: str) -> DataFrame:
 def outlet_cost_band_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, revenue and rating by current cost-for-two band."""
     return outlets.outlet_cost_band_performance(clean_lines(spark, source_dir),
-                                                current_outlets(spark, source_dir))
+                                                _current(spark, source_dir))
 
 
 def city_tier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,13 +118,13 @@ def outlet_rating_after_rename(spark: SparkSession, source_dir: str) -> DataFram
 def outlet_open_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days each outlet was open and its orders per open day."""
     return outlets.outlet_open_days(clean_lines(spark, source_dir), read_table(spark, source_dir, "outlets"),
-                                    outlet_history(spark, source_dir))
+                                    _history(spark, source_dir))
 
 
 def enriched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the wide table of order lines with their outlet's details; returns it as stored."""
     path = new_work_path(spark, "enriched-lines")
     outlets.enriched_order_lines(clean_lines(spark, source_dir), read_table(spark, source_dir, "outlets"),
-                                 outlet_history(spark, source_dir),
+                                 _history(spark, source_dir),
                                  read_table(spark, source_dir, "localities")).write.parquet(path)
     return spark.read.parquet(path)

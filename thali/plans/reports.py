@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thali.operators import concentration, geography, kpis, menu, segments, trends
+from thali.operators import anomalies, concentration, geography, kpis, menu, segments, trends
 from thali.plans.context import clean_lines
 
 
@@ -266,3 +266,8 @@ def dish_rating_by_price_band(spark: SparkSession, source_dir: str) -> DataFrame
 def price_change_response(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders before and after a restaurant changed a dish's price."""
     return menu.price_change_response(clean_lines(spark, source_dir))
+
+
+def city_demand_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a city's orders jumped or collapsed."""
+    return anomalies.city_demand_anomalies(clean_lines(spark, source_dir))

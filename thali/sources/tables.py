@@ -24,12 +24,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, path: str, name: str = "dish_orders",
-                 fmt: str = "parquet", timestamp_format: str | None = None) -> DataFrame:
+                 fmt: str = "parquet", timestamp_format: str | None = None,
+                 columns: dict[str, str] | None = None, date_format: str | None = None) -> DataFrame:
     """Read export files of table ``name`` in Parquet or CSV with the declared types.
 
     CSV fields are read as text and converted with ``try_cast``, so a value
     that does not parse (a bad date, ``n/a`` as a price) becomes null and is
-    rejected later by cleaning instead of failing the whole read.
+    rejected later by cleaning instead of failing the whole read.  Empty text
+    becomes null.  ``columns`` maps our column names to those of the file's
+    header, where they differ; ``date_format`` is the pattern of its dates.
+    Fields may hold line breaks, so a file is read by one task: export large
+    tables as many files.
     """
     schema = RAW_TABLES[name]
     # arrays are written as JSON, or as plain labels separated by | or ;
@@ -37,9 +42,12 @@ def read_exports(spark: SparkSession, path: str, name: str = "dish_orders",
         return spark.read.schema(schema).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported format: {fmt}")
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     # quotes inside a quoted field are doubled
-    raw = spark.read.schema(text).option("header", True).option("escape", "\"").csv(path)
+    raw = (spark.read.option("header", True).option("escape", "\"").option("multiLine", True)
+           .option("inferSchema", False).csv(path))
+    named = columns or {}
+    raw = raw.select(*[F.nullif(F.col(f"`{named.get(f.name, f.name)}`"), F.lit("")).alias(f.name)
+                       for f in schema.fields])
     typed = []
     for field in schema.fields:
         if isinstance(field.dataType, T.ArrayType):
@@ -50,6 +58,9 @@ def read_exports(spark: SparkSession, path: str, name: str = "dish_orders",
         elif isinstance(field.dataType, T.TimestampType) and timestamp_format:
             typed.append(F.try_to_timestamp(F.col(field.name), F.lit(timestamp_format))
                          .alias(field.name))
+        elif isinstance(field.dataType, T.DateType) and date_format:
+            typed.append(F.try_to_timestamp(F.col(field.name), F.lit(date_format)).cast("date")
+                         .alias(field.name))
         else:
             typed.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
     return raw.select(*typed)

@@ -55,20 +55,33 @@ def merge_changes(store: SnapshotStore, listing: DataFrame):
 
 
 def start_from_listing(store: SnapshotStore, listing: DataFrame) -> None:
-    """First version of the store: every listed outlet with no events applied."""
-    if store.latest().version:
+    """Add the listed outlets that the store lacks, with no events applied."""
+    no_events = store.spark.createDataFrame([], OUTLET_CHANGES)
+    snap = store.latest()
+    version = snap.version + 1
+    parts = {k: dict(v) for k, v in snap.parts.items()}
+    stored = store.read(snap, CURRENT, current_outlets(listing, no_events).schema)
+    new = listing.join(stored.select("outlet_id"), "outlet_id", "left_anti")
+    if snap.version and new.isEmpty():
         return
-    spark = store.spark
-    no_events = spark.createDataFrame([], OUTLET_CHANGES)
-    parts: dict = {}
-    snap = Snapshot()
-    current = current_outlets(listing, no_events)
-    upsert(store, snap, parts, 1, CURRENT, current.schema, ["outlet_id"], _bucket(), current,
-           old_parts=[])
-    history = outlet_history(listing, no_events)
-    upsert(store, snap, parts, 1, HISTORY, history.schema, ["outlet_id"], _bucket(), history,
-           old_parts=[])
-    store.commit(1, parts, [])
+    for name, build in ((CURRENT, current_outlets), (HISTORY, outlet_history)):
+        rows = build(new, no_events)
+        upsert(store, snap, parts, version, name, rows.schema, ["outlet_id"], _bucket(), rows, old_parts=[])
+    store.commit(version, parts, snap.log)
+
+
+def apply_changes(spark: SparkSession, listing: DataFrame, changes: DataFrame, root: str) -> SnapshotStore:
+    """Merge a table of change events into the outlet tables at ``root`` as one batch.
+
+    Events merged before are skipped.
+    """
+    store = SnapshotStore(spark, root)
+    start_from_listing(store, listing)
+    snap = store.latest()
+    parts = {k: dict(v) for k, v in snap.parts.items()}
+    merge_changes(store, listing)(changes, snap, snap.version + 1, parts)
+    store.commit(snap.version + 1, parts, snap.log)
+    return store
 
 
 def stream_outlet_changes(spark: SparkSession, listing: DataFrame, folder: str, pattern: str,
@@ -90,5 +103,3 @@ def current_table(store: SnapshotStore, schema) -> DataFrame:
 def history_table(store: SnapshotStore, schema) -> DataFrame:
     """The outlet history kept by the stream."""
     return store.read(store.latest(), HISTORY, schema)
-
-
