@@ -9,8 +9,6 @@ from pyspark.sql import types as T
 RUNNING = "__running_total"
 TIES = "__tie_total"
 GRAND = "__grand_total"
-# Upper bound on value ranges: each row is compared with every range edge.
-MAX_BUCKETS = 64
 
 
 def descending_running_total(df: DataFrame, value: str,
@@ -21,26 +19,16 @@ def descending_running_total(df: DataFrame, value: str,
     ``__tie_total`` (sum over rows with exactly this value) and
     ``__grand_total`` (sum over all rows).
 
-    A single ordered window over every row would run in one task, so the
-    rows are split into value ranges instead.  Approximate quantiles of
-    ``value`` give the range edges; each range computes its running sum in
-    parallel and adds the totals of the ranges above it.  Equal values
-    always land in one range, and only one total per range (at most
-    ``buckets`` rows) is broadcast.
+    A single ordered window over every row would run in one task, so the rows
+    are split into value ranges instead, by default as many as the session's
+    shuffle partitions.  Each range computes its running sum in parallel and
+    adds the totals of the ranges above it.  Equal values always land in one
+    range.  The split rows are checkpointed, which fixes their range and
+    spares computing them again for the totals.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(1, min(MAX_BUCKETS, parts))
     v = F.col(value)
-    fractions = [i / buckets for i in range(1, buckets)]
-    bucket = F.lit(0)
-    if fractions:
-        # at most MAX_BUCKETS - 1 numbers: fetched once, then used as literals
-        edges = df.select(F.percentile_approx(value, fractions, 10000)).first()[0] or []
-        for edge in sorted(set(edges)):
-            bucket = bucket + F.when(F.lit(edge) > v, 1).otherwise(0)
-    placed = df.withColumn("__bucket", bucket.cast("int"))
+    ranges = (buckets, v.desc()) if buckets else (v.desc(),)
+    placed = df.repartitionByRange(*ranges).withColumn("__bucket", F.spark_partition_id()).checkpoint()
     per_bucket = placed.groupBy("__bucket").agg(F.sum(value).alias("__bucket_total"))
     ahead = per_bucket.select(
         "__bucket",
@@ -53,7 +41,7 @@ def descending_running_total(df: DataFrame, value: str,
     ranged = (placed
               .withColumn("__within", F.sum(value).over(within))
               .withColumn(TIES, F.sum(value).over(Window.partitionBy("__bucket", value))))
-    # broadcast: one row per value range, at most MAX_BUCKETS
+    # broadcast: one row per value range, at most one per shuffle partition
     joined = ranged.join(F.broadcast(ahead), "__bucket")
     return joined.withColumn(RUNNING, F.col("__ahead") + F.col("__within")).drop(
         "__bucket", "__within", "__ahead")

@@ -21,35 +21,43 @@ from thali.streaming.runner import file_stream, run_merge_stream
 EVENTS = "outlet_events"
 CURRENT = "current_outlets"
 HISTORY = "outlet_history"
-BUCKETS = 16
+OUTLETS_PER_BUCKET = 20_000
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.col("outlet_id"), F.lit(BUCKETS)).cast("string")
+def _bucket(snap: Snapshot, listing: DataFrame) -> F.Column:
+    """Partition of an outlet, named ``<bucket>-<number of buckets>``.
+
+    The number follows the listing when the store starts, and the names of the
+    stored partitions keep it from then on.
+    """
+    stored = next(iter(snap.parts.get(CURRENT, ())), None)
+    count = int(stored.split("-")[1]) if stored else max(1, -(-listing.count() // OUTLETS_PER_BUCKET))
+    return F.concat_ws("-", F.pmod("outlet_id", F.lit(count)), F.lit(count))
 
 
 def merge_changes(store: SnapshotStore, listing: DataFrame):
     """Micro-batch merge of outlet change events."""
     def merge(batch: DataFrame, snap: Snapshot, version: int, parts: dict) -> None:
+        bucket = _bucket(snap, listing)
         known = batch.dropDuplicates(["change_id"]).join(
             listing.select("outlet_id"), "outlet_id", "left_semi")
         fresh = known.join(store.read(snap, EVENTS, OUTLET_CHANGES).select("change_id"),
                            "change_id", "left_anti").select(*OUTLET_CHANGES.fieldNames())
         fresh = store.stage(fresh, "events", version)
-        buckets = sorted({r.p for r in fresh.select(_bucket().alias("p")).distinct().collect()})
+        buckets = sorted({r.p for r in fresh.select(bucket.alias("p")).distinct().collect()})
         if not buckets:
             return
-        upsert(store, snap, parts, version, EVENTS, OUTLET_CHANGES, ["change_id"], _bucket(),
+        upsert(store, snap, parts, version, EVENTS, OUTLET_CHANGES, ["change_id"], bucket,
                fresh, old_parts=[])
         touched = fresh.select("outlet_id").distinct()
         events = store.read(Snapshot(version, parts, snap.log), EVENTS, OUTLET_CHANGES, buckets) \
             .join(touched, "outlet_id", "left_semi")
         outlets = listing.join(touched, "outlet_id", "left_semi")
         current = current_outlets(outlets, events)
-        upsert(store, snap, parts, version, CURRENT, current.schema, ["outlet_id"], _bucket(),
+        upsert(store, snap, parts, version, CURRENT, current.schema, ["outlet_id"], bucket,
                current, old_parts=buckets)
         history = outlet_history(outlets, events)
-        upsert(store, snap, parts, version, HISTORY, history.schema, ["outlet_id"], _bucket(),
+        upsert(store, snap, parts, version, HISTORY, history.schema, ["outlet_id"], bucket,
                history, old_parts=buckets)
     return merge
 
@@ -60,13 +68,14 @@ def start_from_listing(store: SnapshotStore, listing: DataFrame) -> None:
     snap = store.latest()
     version = snap.version + 1
     parts = {k: dict(v) for k, v in snap.parts.items()}
+    bucket = _bucket(snap, listing)
     stored = store.read(snap, CURRENT, current_outlets(listing, no_events).schema)
     new = listing.join(stored.select("outlet_id"), "outlet_id", "left_anti")
     if snap.version and new.isEmpty():
         return
     for name, build in ((CURRENT, current_outlets), (HISTORY, outlet_history)):
         rows = build(new, no_events)
-        upsert(store, snap, parts, version, name, rows.schema, ["outlet_id"], _bucket(), rows, old_parts=[])
+        upsert(store, snap, parts, version, name, rows.schema, ["outlet_id"], bucket, rows, old_parts=[])
     store.commit(version, parts, snap.log)
 
 
