@@ -3,6 +3,7 @@
     python -m thali list
     python -m thali run kpi_summary /data/exports --show
     python -m thali run restaurant_pareto /data/exports --out /data/reports/pareto
+    python -m thali slice /data/exports --by state "year(order_date) AS year" --where "price_inr > 100"
 
 Results are written as Parquet with ``--out`` or printed with ``--show``.
 ``spark.checkpoint.dir`` must be set (for example with spark-submit --conf).
@@ -14,8 +15,13 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import functions as F
+
+from thali.operators.kpis import sliced_kpis
 from thali.plans import (baskets, cleaning, incremental, landing, models, outlets, published, reports,
                          sketches, star, streams, withdrawal)
+from thali.plans.context import clean_lines
+from thali.session import build_session
 
 JOB_MODULES = (landing, cleaning, star, reports, outlets, baskets, sketches, incremental, streams, models,
                published, withdrawal)
@@ -41,8 +47,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("source_dir")
     run.add_argument("--target", help="folder of a loading or streaming job to continue")
-    run.add_argument("--out", help="write the result here as Parquet; the folder must be new")
-    run.add_argument("--show", action="store_true", help="print the result")
+    cut = sub.add_parser("slice", help="the core KPIs per group of your choice")
+    cut.add_argument("source_dir")
+    cut.add_argument("--by", nargs="+", required=True, help="columns or SQL expressions of clean lines")
+    cut.add_argument("--where", help="SQL condition on clean lines")
+    for command in (run, cut):
+        command.add_argument("--out", help="write the result here as Parquet; the folder must be new")
+        command.add_argument("--show", action="store_true", help="print the result")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -50,14 +61,16 @@ def main(argv: list[str] | None = None) -> int:
             doc = (available[name].__doc__ or "").strip().splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
-    if args.job not in available:
-        parser.error(f"unknown job {args.job!r}; see 'python -m thali list'")
-    options = {"target": args.target} if args.target else {}
-    if options and "target" not in inspect.signature(available[args.job]).parameters:
-        parser.error(f"{args.job} keeps nothing between runs, so it takes no --target")
-    from thali.session import build_session
-    spark = build_session()
-    result = available[args.job](spark, args.source_dir, **options)
+    if args.command == "slice":
+        by = [F.expr(e) for e in args.by]
+        result = sliced_kpis(clean_lines(build_session(), args.source_dir), by, args.where)
+    else:
+        if args.job not in available:
+            parser.error(f"unknown job {args.job!r}; see 'python -m thali list'")
+        options = {"target": args.target} if args.target else {}
+        if options and "target" not in inspect.signature(available[args.job]).parameters:
+            parser.error(f"{args.job} keeps nothing between runs, so it takes no --target")
+        result = available[args.job](build_session(), args.source_dir, **options)
     if args.out:
         result.write.parquet(args.out)
     if args.show or not args.out:

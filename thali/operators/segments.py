@@ -8,6 +8,8 @@ a segment.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +18,15 @@ from thali.functions.measures import avg_rating
 from thali.operators.cleaning import CLEAN_LINES_CTE
 
 
-def opportunities(lines: DataFrame, key: str, label: str | None = None) -> DataFrame:
+def opportunities(lines: DataFrame, key: str, label: str | None = None,
+                  min_orders: int | None = None, min_rating: float | None = None) -> DataFrame:
     """Segment every group of ``key``.
 
     Segments: quality_improvement (high volume, low rating),
     growth_opportunity (low volume, high rating), strong, weak, and unrated
-    for groups with no rated line.
+    for groups with no rated line.  A group has high volume from ``min_orders``
+    lines on and a high rating from a mean of ``min_rating`` on; without them,
+    the cut-offs are the mean lines per group and the mean rating of all lines.
     """
     label = label or key
     # Checkpointed: the groups feed both the rows and the cut-offs.
@@ -37,6 +42,10 @@ def opportunities(lines: DataFrame, key: str, label: str | None = None) -> DataF
     high_volume = F.col("total_orders") * totals["groups"] >= totals["lines"]
     high_rating = (F.col("rating_sum") * totals["rated"]
                    >= totals["rating_sum"] * F.col("rated_lines"))
+    if min_orders is not None:
+        high_volume = F.col("total_orders") >= min_orders
+    if min_rating is not None:
+        high_rating = F.col("rating_sum") >= F.lit(Decimal(str(min_rating))) * F.col("rated_lines")
     segment = (F.when(F.col("rated_lines") == 0, "unrated")
                .when(high_volume & high_rating, "strong")
                .when(high_volume, "quality_improvement")
@@ -45,19 +54,19 @@ def opportunities(lines: DataFrame, key: str, label: str | None = None) -> DataF
     return per.select(label, "total_orders", avg_rating(), segment.alias("segment"))
 
 
-def cuisine_opportunities(lines: DataFrame) -> DataFrame:
+def cuisine_opportunities(lines: DataFrame, **cut_offs) -> DataFrame:
     """Cuisine segments by volume and rating."""
-    return opportunities(lines, "category", "cuisine")
+    return opportunities(lines, "category", "cuisine", **cut_offs)
 
 
-def restaurant_opportunities(lines: DataFrame) -> DataFrame:
+def restaurant_opportunities(lines: DataFrame, **cut_offs) -> DataFrame:
     """Restaurant segments by volume and rating."""
-    return opportunities(lines, "restaurant_name")
+    return opportunities(lines, "restaurant_name", **cut_offs)
 
 
-def dish_opportunities(lines: DataFrame) -> DataFrame:
+def dish_opportunities(lines: DataFrame, **cut_offs) -> DataFrame:
     """Dish segments by volume and rating."""
-    return opportunities(lines, "dish_name")
+    return opportunities(lines, "dish_name", **cut_offs)
 
 
 # Reference SQL over the raw tables, built on the clean-lines definition.
