@@ -29,8 +29,7 @@ def _plain_clean(rows, ratio, min_pages):
     out = {}
     for i, text, host in rows:
         if text is not None:
-            kept = "\n".join(x for x in text.split("\n") if x.strip() not in bad[host])
-            text = kept if len(kept) * 2 >= len(text) else text
+            text = "\n".join(x for x in text.split("\n") if x.strip() not in bad[host])
         out[i] = text
     return out
 
@@ -50,6 +49,19 @@ def test_site_lines_match_plain_version(spark):
     assert sum(r["n_dropped"] for r in got.collect()) > 100
 
 
+def test_short_pages_lose_the_frame_and_near_copies_keep_their_text(spark):
+    frame = "Home and news and sport and weather for everyone who lives near the harbour"
+    short = [(i, f"{frame}\nferry{i} leaves{i} at{i} noon{i} from{i} pier{i}", "a") for i in range(60)]
+    article = [[f"w{n}x{k}" for k in range(12)] for n in range(10)]
+    copies = []
+    for i in range(60):
+        lines = [list(line) for line in article]
+        lines[i % 10][i % 12] = f"edit{i}"
+        copies.append((100 + i, "\n".join([frame, *map(" ".join, lines)]), "a"))
+    done = line_dedup.drop_site_boilerplate(_docs(spark, short + copies)).select("doc.doc_id", "text").collect()
+    assert {r["doc_id"]: r["text"] for r in done} == {i: t.split("\n", 1)[1] for i, t, _ in short + copies}
+
+
 def test_cleaned_documents_keep_their_columns(spark):
     rows = [(i, f"own text of page {i}, long enough\nMenu", "a") for i in range(9)]
     done = line_dedup.without_site_boilerplate(_docs(spark, rows))

@@ -11,11 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thali.llm.shared import BROADCAST_ROWS, bind, read_corpus
+from thali.llm.links import components
+from thali.llm.shared import BROADCAST_ROWS, bind, read_corpus, words_of
 
 RATIO = 0.01
 MIN_PAGES = 5
-MOST_OF_PAGE = 0.5
+# Pages with less than this share of their characters in repeated lines are no copies.
+COPIED_SHARE = 0.2
+# Pages with nine in ten words in common agree on one of BANDS runs of BAND_HASHES
+# smallest hashes in 96% of cases, pages with half their words in common in 0.02%.
+BANDS = 16
+BAND_HASHES = 16
+SAMPLE_WORDS = 256
 
 
 def _line_keys(text: Column) -> Column:
@@ -24,25 +31,82 @@ def _line_keys(text: Column) -> Column:
         F.btrim(line, F.lit(" \t\r\x0b\x0c")), lambda bare: F.when(bare != "", F.xxhash64(bare))))
 
 
-def site_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """(host, lines): keys of the lines on more than ``ratio`` of a host's pages.
+def _without(text: Column, keys: Column) -> Column:
+    """The lines of ``text`` whose keys are not among ``keys``."""
+    return F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(
+        F.array_contains(keys, F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))), F.lit(False)))
+
+
+def _with_lines(docs: DataFrame, site: Column, found: DataFrame) -> DataFrame:
+    """``docs`` with the ``lines`` that ``found`` (site, lines) has for their site."""
+    size = found.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
+    return docs.join(F.broadcast(found) if size <= BROADCAST_ROWS else found, site == found["site"], "left")
+
+
+def _repeated(counts: DataFrame, totals: DataFrame, ratio: float, min_pages: int) -> DataFrame:
+    return (counts.join(totals, "site").where((F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages")))
+            .groupBy("site").agg(F.collect_list("line").alias("lines")).checkpoint())
+
 
-    ``docs`` has host and text.  Pages of a host with equal text count as one
-    page, so copies of a page don't make its lines boilerplate.  A line also
-    needs ``min_pages`` pages, or small hosts would lose lines by chance.  A
-    page brings its number of lines to the counts, so a host has at most its
-    mean lines per page divided by ``ratio`` such lines.
+def _copy_groups(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """(page, component): groups of pages of one site that have nearly all words in common.
+
+    Only pages with a good part of their text in ``repeated`` lines are compared.
+    Each is linked to a few hashes of its words, and pages with a hash in common
+    form a group, so the work grows with the number of pages, not of pairs.
+    """
+    text = F.col("text")
+    sample = F.slice(F.sort_array(F.transform(F.array_distinct(words_of(text)), lambda word: F.xxhash64(word))),
+                     1, SAMPLE_WORDS)
+    least = bind(sample, lambda words: F.transform(
+        F.sequence(F.lit(1), F.lit(BANDS * BAND_HASHES)),
+        lambda seed: F.array_min(F.transform(words, lambda word: F.xxhash64(word, seed)))))
+    marks = bind(least, lambda hashes: F.transform(
+        F.sequence(F.lit(0), F.lit(BANDS - 1)),
+        lambda band: F.xxhash64(F.col("host"), band, F.slice(hashes, band * BAND_HASHES + 1, BAND_HASHES))))
+    held = F.array_compact(F.array_intersect(_line_keys(text), F.col("lines")))
+    copied = bind(held, lambda keys: (F.size(keys) > 0) & (
+        F.length(F.array_join(_without(text, keys), "\n")) <= (1 - COPIED_SHARE) * F.length(text)))
+    marked = (_with_lines(docs, F.xxhash64("host"), repeated)
+              .select(F.xxhash64("host", "text").alias("page"), F.when(copied, marks).alias("marks")).checkpoint())
+    return (components(marked.select(F.col("page").alias("src"), F.explode("marks").alias("dst")))
+            .withColumnRenamed("node", "page"))
+
+
+def site_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+    """(site, lines): keys of the lines on more than ``ratio`` of a host's pages.
+
+    ``docs`` has host and text; ``site`` is the hash of the host.  Pages of a
+    host with equal text count as one page, and so do near copies, so copies of
+    a page don't make its lines boilerplate.  A line also needs ``min_pages``
+    pages, or small hosts would lose lines by chance.  A page brings its number
+    of lines to the counts, so a host has at most its mean lines per page
+    divided by ``ratio`` such lines.
     """
-    pages = (docs.where(F.col("text").isNotNull())
-             .select("host", F.xxhash64("text").alias("page"), F.array_compact(
+    docs = docs.where(F.col("text").isNotNull())
+    pages = (docs.select(F.xxhash64("host").alias("site"), F.xxhash64("host", "text").alias("page"), F.array_compact(
                  F.array_distinct(_line_keys(F.col("text")))).alias("lines"))
-             .groupBy("host", "page").agg(F.first("lines").alias("lines")).checkpoint())
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = (pages.select("host", F.explode("lines").alias("line"))
-              .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages))
-    same_host = counts["host"].eqNullSafe(totals["host"])
-    return (counts.join(totals, same_host).where(F.col("n") > ratio * F.col("pages"))
-            .groupBy(counts["host"]).agg(F.collect_list("line").alias("lines")).checkpoint())
+             .groupBy("site", "page").agg(F.first("lines").alias("lines")).checkpoint())
+    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
+    counts = (pages.select("site", F.explode("lines").alias("line"))
+              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).checkpoint())
+    repeated = _repeated(counts, totals, ratio, min_pages)
+    if repeated.isEmpty():
+        return repeated
+    copies = pages.join(_copy_groups(docs, repeated), "page").checkpoint()
+
+    def surplus(rows: DataFrame, *keys: str) -> DataFrame:
+        """How many rows too many the groups bring to each of ``keys``."""
+        return (rows.groupBy(*keys, "component").agg((F.count(F.lit(1)) - 1).alias("more")).where("more > 0")
+                .groupBy(*keys).agg(F.sum("more").alias("more")))
+
+    more = F.coalesce("more", F.lit(0))
+    totals = (totals.join(surplus(copies, "site"), "site", "left")
+              .select("site", (F.col("pages") - more).alias("pages")))
+    lines = copies.select("site", "component", F.explode("lines").alias("line"))
+    counts = (counts.join(surplus(lines, "site", "line"), ["site", "line"], "left")
+              .select("site", "line", (F.col("n") - more).alias("n")))
+    return _repeated(counts, totals, ratio, min_pages)
 
 
 def drop_site_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO,
@@ -50,27 +114,20 @@ def drop_site_boilerplate(docs: DataFrame, host: str = "source", ratio: float =
     """``docs`` as struct ``doc`` with cleaned ``text``, ``n_lines`` and ``n_dropped``.
 
     Lines are compared without the white space around them; blank lines stay.
-    A page that would lose more than half of its characters is a copy of other
-    pages rather than a page in a frame; it stays whole for document
-    deduplication.  Null texts stay null with 0 lines; pages with a null host
+    Every page loses its site's boilerplate, however little text it has besides.
+    Null texts stay null with 0 lines; pages with a null host
     form one site; repeated rows are cleaned alike.  Any other columns, of any
     name, pass through in ``doc``.
     """
     found = site_boilerplate(docs.select(F.col(host).alias("host"), "text"), ratio, min_pages)
-    size = found.agg(F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()[0]
-    if size <= BROADCAST_ROWS:
-        found = F.broadcast(found)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    joined = rows.join(found, F.col(f"doc.{host}").eqNullSafe(found["host"]), "left")
+    joined = _with_lines(rows, F.xxhash64(F.col(f"doc.{host}")), found)
     text = F.col("doc.text")
     split = F.split(text, "\n")
 
     def clean(drop: Column) -> Column:
-        kept = F.filter(split, lambda line: ~F.coalesce(
-            F.array_contains(drop, F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))), F.lit(False)))
-        return bind(kept, lambda lines: bind(F.array_join(lines, "\n"), lambda out: F.when(
-            F.length(out) >= (1 - MOST_OF_PAGE) * F.length(text),
-            F.struct(out.alias("text"), (F.size(split) - F.size(lines)).alias("n_dropped")))))
+        return bind(_without(text, drop), lambda lines: F.struct(
+            F.array_join(lines, "\n").alias("text"), (F.size(split) - F.size(lines)).alias("n_dropped")))
 
     drop = F.array_compact(F.array_intersect(_line_keys(text), F.col("lines")))
     result = bind(drop, lambda keys: F.when(F.size(keys) > 0, clean(keys)))
