@@ -108,6 +108,17 @@ def test_lines_decide_the_verdict(spark):
     assert found[9]["lost"] == 1.0
 
 
+def test_prose_that_mentions_a_phrase_stays(spark):
+    prose = ("The museum shows furniture and design in seven rooms, lists each catalog in print, ate a cookie with "
+             "visitors, and explains how a guest should sign in at the front desk before the tour begins.")
+    lines = [prose, "Good design in wood.", "She ate a cookie.", "Sign in", "This site uses cookies.",
+             "Privacy policy, terms of use, " * 6]
+    rows = [(i, line, None) for i, line in enumerate(lines)]
+    found = {r["doc_id"]: r for r in line_quality.judge_lines(_docs(spark, rows)).collect()}
+    assert [found[i]["lost"] for i in range(6)] == [0, 0, 0, 1, 1, 1]
+    assert found[0]["kept"]
+
+
 def test_verdict_agrees_with_labels(spark, data_root):
     source = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{source}/labels.parquet")

@@ -21,25 +21,36 @@ SYMBOLS = "#*$%&|<>"
 # Marks that prose rarely holds; commas, stops, quotes, dashes and brackets are left out.
 STRAY_MARKS = "!#$%&*|<>~^=_{}[]\\@+"
 MAX_MARKS = 0.1
-# Phrases of notices and page frames.
-BOILERPLATE = ("all rights reserved", "cookie", "terms of use", "terms of service", "privacy policy",
+# Phrases of notices and page frames.  Longer lines may be prose that mentions one.
+BOILERPLATE = ("all rights reserved", "use cookies", "uses cookies", "use of cookies", "accept cookies",
+               "accept all cookies", "cookie policy", "cookie settings", "cookie preferences", "cookies help us",
+               "terms of use", "terms of service", "privacy policy",
                "enable javascript", "subscribe to our", "sign in", "log in", "licensed under")
+NOTICE_WORDS = 20
+_WHOLE_PHRASE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
 
 
 def _occurrences(text: Column, marks: str) -> Column:
     return F.length(text) - F.length(F.translate(text, marks, ""))
 
 
+def _is_notice(line: Column, words: Column) -> Column:
+    """Whether a short line holds a boilerplate phrase, or a longer one little else."""
+    phrase = F.lower(line)
+    found = F.reduce(F.array(*map(F.lit, BOILERPLATE)), F.lit(False), lambda seen, p: seen | F.contains(phrase, p))
+    rest = F.length(F.regexp_replace(phrase, _WHOLE_PHRASE, ""))
+    return found & F.when(F.size(words) <= NOTICE_WORDS, F.rlike(phrase, F.lit(_WHOLE_PHRASE))).otherwise(
+        2 * rest < F.length(phrase))
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line with words is stray marks, navigation, boilerplate or repetition."""
     bare = F.translate(line, BLANKS, "")
-    phrase = F.lower(line)
     return bind(words_of(line), lambda words: (
         (_occurrences(line, STRAY_MARKS) > MAX_MARKS * F.length(bare))  # punctuation
         | (_occurrences(line, "|") * 4 >= F.size(words))                # navigation
         & (_occurrences(line, "|") > 0)
-        | F.reduce(F.array(*map(F.lit, BOILERPLATE)), F.lit(False),     # boilerplate
-                   lambda found, p: found | F.contains(phrase, p))
+        | _is_notice(line, words)                                       # boilerplate
         | (F.size(words) >= 10)                                         # repetition
         & (F.size(F.array_distinct(words)) < 2 * F.sqrt(F.size(words)))))
 
