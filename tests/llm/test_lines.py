@@ -119,6 +119,19 @@ def test_prose_that_mentions_a_phrase_stays(spark):
     assert found[0]["kept"]
 
 
+def test_menus_of_any_shape_go(spark):
+    entries = ["Home", "World news", "Sport", "Shop", "Help", "About us", "Jobs"]
+    prose = "\n".join(f"Sentence {i} tells of {i}a and/or of {i}b, and then it ends." for i in range(6))
+    between = ["\n", "\n\n", " · ", " • ", " / ", "/", "   ", "\t", " » "]
+    rows = [(i, f"{prose}\n{mark.join(entries)}\n{prose[:-1]}!", None) for i, mark in enumerate(between)]
+    rows += [(20 + i, mark.join(entries * 4), None) for i, mark in enumerate(between)]
+    rows += [(40, f"A heading\n{prose}\nBy the sea\nOn 12/05/2020", None)]
+    found = {r["doc_id"]: r for r in line_quality.judge_lines(_docs(spark, rows)).collect()}
+    assert all(found[i]["text"] == f"{prose}\n{prose[:-1]}!" for i in range(len(between)))
+    assert all(found[20 + i]["lost"] == 1 and not found[20 + i]["kept"] for i in range(len(between)))
+    assert found[40]["lost"] == 0
+
+
 def test_verdict_agrees_with_labels(spark, data_root):
     source = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{source}/labels.parquet")

@@ -1,7 +1,7 @@
 """Judging documents by what is left after their bad lines are removed.
 
 Every line is tested for stray punctuation, navigation, boilerplate phrases
-and repetition.  Lines that fail are removed; a document that loses too much of
+and repetition; runs of short lines without closing marks are menus too.  Lines that fail are removed; a document that loses too much of
 its text this way is rejected, and so is one that fails the base rules on length
 and repeated passages.
 """
@@ -21,6 +21,13 @@ SYMBOLS = "#*$%&|<>"
 # Marks that prose rarely holds; commas, stops, quotes, dashes and brackets are left out.
 STRAY_MARKS = "!#$%&*|<>~^=_{}[]\\@+"
 MAX_MARKS = 0.1
+# Marks that end a sentence or a part of one; menu entries go without.
+CLOSING = ".!?…:;,\"'”’)]。！？؟।"
+# What stands between the entries of a menu: marks, slashes between words, tabs and wide gaps.
+DIVIDER = r"[|·•»›]| / |(?<=\p{L})/(?=\p{L})|(?<=[^\s|·•»›/])(?:\t| {2,})(?=[^\s|·•»›/])"
+ENTRY_WORDS = 4
+ENTRY_CHARS = 40
+MENU_LINES = 4
 # Phrases of notices and page frames.  Longer lines may be prose that mentions one.
 BOILERPLATE = ("all rights reserved", "use cookies", "uses cookies", "use of cookies", "accept cookies",
                "accept all cookies", "cookie policy", "cookie settings", "cookie preferences", "cookies help us",
@@ -34,6 +41,20 @@ def _occurrences(text: Column, marks: str) -> Column:
     return F.length(text) - F.length(F.translate(text, marks, ""))
 
 
+def _is_open(line: Column) -> Column:
+    """Whether a line with words ends without a closing mark."""
+    return ~F.contains(F.lit(CLOSING), F.substring(F.btrim(line, F.lit(BLANKS)), -1, 1))
+
+
+def _in_menu(lines: Column) -> Column:
+    """For each of ``lines`` "m" if it stands in a run of ``MENU_LINES`` or more short open lines."""
+    entry = F.transform(lines, lambda line: F.when(
+        (F.length(line) <= ENTRY_CHARS) & _is_open(line) & (F.size(words_of(line)) <= ENTRY_WORDS), "e").otherwise("-"))
+    more = MENU_LINES - 1
+    places = "|".join(f"(?<=e{{{n}}})e(?=e{{{more - n}}})" for n in range(MENU_LINES))
+    return F.split(F.regexp_replace(F.array_join(entry, ""), places, "m"), "")
+
+
 def _is_notice(line: Column, words: Column) -> Column:
     """Whether a short line holds a boilerplate phrase, or a longer one little else."""
     phrase = F.lower(line)
@@ -48,8 +69,10 @@ def line_fails(line: Column) -> Column:
     bare = F.translate(line, BLANKS, "")
     return bind(words_of(line), lambda words: (
         (_occurrences(line, STRAY_MARKS) > MAX_MARKS * F.length(bare))  # punctuation
-        | (_occurrences(line, "|") * 4 >= F.size(words))                # navigation
+        | (_occurrences(line, "|") * ENTRY_WORDS >= F.size(words))      # navigation
         & (_occurrences(line, "|") > 0)
+        | _is_open(line) & bind(F.regexp_count(line, F.lit(DIVIDER)), lambda dividers: (
+            (dividers >= 2) & (dividers * ENTRY_WORDS >= F.size(words))))
         | _is_notice(line, words)                                       # boilerplate
         | (F.size(words) >= 10)                                         # repetition
         & (F.size(F.array_distinct(words)) < 2 * F.sqrt(F.size(words)))))
@@ -91,7 +114,8 @@ def judge_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
         _occurrences(text, SYMBOLS).cast("long").alias("n_symbols"),
         bind(with_words, lambda lines: F.struct(
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            F.filter(lines, lambda line: ~line_fails(line)).alias("kept"))).alias("lines"),
+            bind(_in_menu(lines), lambda menu: F.filter(
+                lines, lambda line, i: (F.get(menu, i) != "m") & ~line_fails(line))).alias("kept"))).alias("lines"),
         bind(words_of(F.col("text")), lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
             repeated_words(words).cast("long").alias("n_repeat_words"))).alias("words"))
