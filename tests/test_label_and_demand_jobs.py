@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck_connection, normalized
 from thali.operators.anomalies import city_demand_anomalies
 from thali.operators.labels import STANDARDIZE_ORDER_LABELS_SQL, replaced_spellings
-from thali.operators.outlets import recover_outlet_ids
+from thali.operators.outlets import current_outlets, outlet_history, recover_outlet_ids
 from thali.plans import outlets as outlet_jobs
 from thali.plans.cleaning import standardize_order_labels
 from thali.sources.schemas import OUTLET_CHANGES
@@ -35,6 +36,15 @@ def test_quiet_and_busy_days(spark):
     assert found == {30: (0, "collapse"), 40: (40, "jump")}
 
 
+def test_a_city_that_falls_silent_shows(spark):
+    start = dt.date(2024, 1, 1)
+    rows = [("S", city, start + dt.timedelta(day)) for city, days in (("C", 60), ("Silent", 40)) for day in range(days)
+            for _ in range(20)]
+    lines = spark.createDataFrame(rows, "state string, city string, order_date date")
+    found = city_demand_anomalies(lines).orderBy("order_date").first()
+    assert (found.city, found.order_date, found.orders, found.direction) == ("Silent", start + dt.timedelta(40), 0, "collapse")
+
+
 def test_outlets_found_by_name_on_the_day(spark):
     day, at = dt.date(2024, 5, 1), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     renamed = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
@@ -62,3 +72,15 @@ def test_later_events_update_the_stored_outlets(spark, data_root, scratch):
     assert normalized(current_table(store, want.schema).collect()) == normalized(want.collect())
     assert store.read(store.latest(), "outlet_events", OUTLET_CHANGES).groupBy("change_id").count().where(
         "count > 1").isEmpty()
+
+
+def test_changed_listings_update_the_stored_outlets(spark, data_root, scratch):
+    source = f"{data_root}/odd"
+    listing, changes = read_table(spark, source, "outlets"), read_table(spark, source, "outlet_changes")
+    apply_changes(spark, listing, changes, scratch)
+    relisted = listing.where("outlet_id % 5 <> 0").withColumn("cost_for_two", F.expr(
+        "IF(outlet_id % 2 = 0, cost_for_two + 100, cost_for_two)"))
+    store = apply_changes(spark, relisted, changes, scratch)
+    for name, build in (("current_outlets", current_outlets), ("outlet_history", outlet_history)):
+        want = build(relisted, changes)
+        assert normalized(store.read(store.latest(), name, want.schema).collect()) == normalized(want.collect()), name

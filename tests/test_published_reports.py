@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.compare import duck_connection, normalized
+from thali.__main__ import main
 from thali.operators import concentration, kpis, menu, trends
+from thali.operators.kpis import sliced_kpis
+from thali.operators.star import star_lines
+from thali.plans import incremental
 from thali.plans.published import PUBLISHED, publish_reports, star_report
 from thali.plans.star import load_star
+from thali.sources.schemas import DISH_ORDERS
+from thali.sources.snapshots import SnapshotStore
+from thali.sources.star_store import read_star
 from thali.sources.tables import read_table
 
 REPORT_SQL = {
@@ -36,3 +43,27 @@ def test_star_reports_match_reference_sql(spark, data_root, scratch):
     assert numbers.groupBy("report", "item", "measure").count().where("count > 1").isEmpty()
     total = numbers.where(F.col("report") == "total_orders").first()
     assert (total["item"], total["measure"]) == ("all", "total_orders")
+
+
+def test_reports_on_a_star_that_grows_equal_those_of_a_full_load(spark, data_root, scratch):
+    source = f"{data_root}/odd"
+    raw, batches = read_table(spark, source, "dish_orders"), read_table(spark, source, "load_batches")
+    listed = batches.orderBy(F.desc("received_at")).offset(2)
+    store = SnapshotStore(spark, f"{scratch}/growing")
+    assert incremental.load_files(spark, store, raw, listed, files_per_run=-(-listed.count() // 3)) == 3
+    full = load_star(spark, raw.join(listed, "batch_id", "left_semi"), f"{scratch}/full")
+    growing = read_star(spark, f"{scratch}/growing")
+    for name in PUBLISHED:
+        assert normalized(star_report(growing, name).collect()) == normalized(star_report(full, name).collect()), name
+
+    aside = incremental.read_loaded(store, incremental.UNLISTED, DISH_ORDERS)
+    unlisted = raw.join(listed, "batch_id", "left_anti")
+    assert normalized(aside.collect()) == normalized(unlisted.select(*aside.columns).collect())
+    assert incremental.load_files(spark, store, raw, listed) == 0
+    assert incremental.read_loaded(store, incremental.UNLISTED, DISH_ORDERS).count() == unlisted.count() > 0
+
+    assert main(["slice", f"{scratch}/growing", "--stored-star", "--by", "state", "--where", "category <> 'Pizza'",
+                 "--out", f"{scratch}/slice"]) == 0
+    want = sliced_kpis(star_lines(full["fact_orders"], full.tables, ["state", "category", "price_inr", "rating"]),
+                       ["state"], "category <> 'Pizza'")
+    assert normalized(spark.read.parquet(f"{scratch}/slice").collect()) == normalized(want.collect())

@@ -4,6 +4,7 @@
     python -m thali run kpi_summary /data/exports --show
     python -m thali run restaurant_pareto /data/exports --out /data/reports/pareto
     python -m thali slice /data/exports --by state "year(order_date) AS year" --where "price_inr > 100"
+    python -m thali slice /data/star --stored-star --by state
 
 Results are written as Parquet with ``--out`` or printed with ``--show``.
 ``spark.checkpoint.dir`` must be set (for example with spark-submit --conf).
@@ -21,7 +22,9 @@ from thali.operators.kpis import sliced_kpis
 from thali.plans import (baskets, cleaning, incremental, landing, models, outlets, published, reports,
                          sketches, star, streams, withdrawal)
 from thali.plans.context import clean_lines
+from thali.plans.published import lines_for
 from thali.session import build_session
+from thali.sources.star_store import read_star
 
 JOB_MODULES = (landing, cleaning, star, reports, outlets, baskets, sketches, incremental, streams, models,
                published, withdrawal)
@@ -51,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     cut.add_argument("source_dir")
     cut.add_argument("--by", nargs="+", required=True, help="columns or SQL expressions of clean lines")
     cut.add_argument("--where", help="SQL condition on clean lines")
+    cut.add_argument("--stored-star", action="store_true", help="source_dir holds a stored star, not exports")
     for command in (run, cut):
         command.add_argument("--out", help="write the result here as Parquet; the folder must be new")
         command.add_argument("--show", action="store_true", help="print the result")
@@ -62,8 +66,12 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
     if args.command == "slice":
-        by = [F.expr(e) for e in args.by]
-        result = sliced_kpis(clean_lines(build_session(), args.source_dir), by, args.where)
+        spark = build_session()
+        if args.stored_star:
+            lines = lines_for(read_star(spark, args.source_dir), *args.by, args.where or "")
+        else:
+            lines = clean_lines(spark, args.source_dir)
+        result = sliced_kpis(lines, [F.expr(e) for e in args.by], args.where)
     else:
         if args.job not in available:
             parser.error(f"unknown job {args.job!r}; see 'python -m thali list'")

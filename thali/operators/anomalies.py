@@ -16,12 +16,14 @@ def city_demand_anomalies(lines: DataFrame, days: int = BASELINE_DAYS, min_score
     distance from the mean of the days before, in standard deviations.  Counts
     vary by chance with a variance of about their mean, so a quiet baseline
     never takes less than that.  The first ``days`` days of a city have no
-    full baseline and are not judged.
+    full baseline and are not judged.  Every city is judged up to the last
+    date of all lines, so one that stops ordering shows too.
     """
     city = ["state", "city"]
     daily = lines.groupBy(*city, "order_date").agg(F.count(F.lit(1)).alias("orders"))
-    calendar = daily.groupBy(*city).agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).select(
-        *city, F.explode(F.sequence("first", "last")).alias("order_date"))
+    last = daily.agg(F.max("order_date").alias("last")).select("last").scalar()
+    calendar = daily.groupBy(*city).agg(F.min("order_date").alias("first")).select(
+        *city, F.explode(F.sequence("first", last)).alias("order_date"))
     filled = calendar.join(daily, [*city, "order_date"], "left").fillna(0, ["orders"])
     before = Window.partitionBy(*city).orderBy("order_date").rowsBetween(-days, -1)
     usual = F.avg("orders").over(before)

@@ -280,16 +280,19 @@ def source_system_quality(raw: DataFrame, batches: DataFrame, clean: DataFrame,
     rejected_pct is 100 times rejected over current lines, rounded half up.
     """
     systems = batches.select("batch_id", "source_system")
-    rows = raw.select("batch_id").join(systems, "batch_id").groupBy("source_system").agg(
-        F.count(F.lit(1)).alias("rows"))
+    # counted by file first, so that a join moves one row for each file
+    rows = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).join(systems, "batch_id").groupBy(
+        "source_system").agg(F.sum("n").alias("rows"))
     late = F.datediff(utc_date("ingested_at"), F.col("order_date")) > LATE_AFTER_DAYS
     current = clean.select("batch_id", F.lit(False).alias("is_rejected"), late.alias("is_late")) \
         .unionByName(rejected.select("batch_id", F.lit(True).alias("is_rejected"),
                                      F.lit(False).alias("is_late")))
-    per = current.join(systems, "batch_id").groupBy("source_system").agg(
-        F.count(F.lit(1)).alias("current_lines"),
-        F.count_if("is_rejected").alias("rejected_lines"),
-        F.count_if("is_late").alias("late_lines"))
+    by_file = current.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("is_rejected").alias("rejected"),
+        F.count_if("is_late").alias("late"))
+    per = by_file.join(systems, "batch_id").groupBy("source_system").agg(
+        F.sum("lines").alias("current_lines"), F.sum("rejected").alias("rejected_lines"),
+        F.sum("late").alias("late_lines"))
     joined = rows.join(per, "source_system", "full")
     current_lines = F.coalesce("current_lines", F.lit(0)).cast("long")
     rejected_lines = F.coalesce("rejected_lines", F.lit(0)).cast("long")

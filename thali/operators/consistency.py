@@ -25,9 +25,14 @@ def _sum(name: str, df: DataFrame, col: str) -> DataFrame:
 def join_consistency_check(lines: DataFrame, raw: DataFrame, outlets: DataFrame,
                            localities: DataFrame, changes: DataFrame,
                            batches: DataFrame) -> DataFrame:
-    """Seven checks, each with its failing row count; all always present."""
+    """Seven checks, each with its failing row count; all always present.
+
+    Lines and rows are counted by outlet and by file before they meet another
+    table, so a join never moves more than one row for each id.
+    """
     outlet_ids = outlets.select("outlet_id")
-    named = lines.where(F.col("outlet_id").isNotNull())
+    by_outlet = lines.groupBy("outlet_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("outlet_id").isNotNull())
+    by_file = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     locality_keys = localities.groupBy("state", "city", "location").agg(
         F.count(F.lit(1)).alias("n"))
     change_ids = changes.select("change_id", "outlet_id", "changed_at").dropDuplicates(
@@ -36,9 +41,8 @@ def join_consistency_check(lines: DataFrame, raw: DataFrame, outlets: DataFrame,
         F.count(F.lit(1)).alias("n"))
     parts = [
         _count("line_outlet_missing", lines.where(F.col("outlet_id").isNull())),
-        _count("line_outlet_unknown", named.join(outlet_ids, "outlet_id", "left_anti")),
-        _count("row_batch_unknown",
-               raw.select("batch_id").join(batches.select("batch_id"), "batch_id", "left_anti")),
+        _sum("line_outlet_unknown", by_outlet.join(outlet_ids, "outlet_id", "left_anti"), "n"),
+        _sum("row_batch_unknown", by_file.join(batches.select("batch_id"), "batch_id", "left_anti"), "n"),
         _count("outlet_locality_unknown",
                outlets.select("locality_id").join(
                    localities.select("locality_id"), "locality_id", "left_anti")),

@@ -33,6 +33,7 @@ from thali.sources.tables import read_table
 VERSIONS = "latest_versions"
 FACT = "fact_orders"
 REPORT = "monthly_report"
+UNLISTED = "unlisted_rows"
 REPORT_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
@@ -65,8 +66,9 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     snap = store.latest()
     version = snap.version + 1
     ids = spark.createDataFrame([(b,) for b, _ in files], "batch_id long")
-    # broadcast: one id per export file of this run
-    rows = raw.join(F.broadcast(ids), "batch_id", "left_semi")
+    # exports are written file by file, so the range lets the scan skip most of the others
+    span = F.col("batch_id").between(min(b for b, _ in files), max(b for b, _ in files))
+    rows = raw.where(span).join(ids, "batch_id", "left_semi")
     # the run's rows are found in the exports once
     rows = store.stage(rows.select(*DISH_ORDERS.fieldNames()), "rows", version)
 
@@ -164,6 +166,26 @@ def _with(snap: Snapshot, parts: dict) -> Snapshot:
     return Snapshot(snap.version, parts, snap.log)
 
 
+def set_aside_unlisted(store: SnapshotStore, raw: DataFrame, batches: DataFrame) -> None:
+    """Keep the rows of export files that ``batches`` doesn't list in a table of their own.
+
+    Each such file is stored once.  If it is listed later, its rows are loaded
+    like any other's and stay here as well.
+    """
+    snap = store.latest()
+    stored = store.read(snap, UNLISTED, DISH_ORDERS).select("batch_id").distinct()
+    files = (raw.select("batch_id").distinct().join(batches, "batch_id", "left_anti")
+             .join(stored, "batch_id", "left_anti").select("batch_id"))
+    files = store.stage(files, "unlisted_files", snap.version + 1)
+    if files.isEmpty():
+        return
+    rows = raw.join(files, "batch_id", "left_semi").select(*DISH_ORDERS.fieldNames())
+    parts = {name: dict(by_part) for name, by_part in snap.parts.items()}
+    folder = store.write_parts(rows, UNLISTED, snap.version + 1, None)
+    parts.setdefault(UNLISTED, {})[str(snap.version + 1)] = next(iter(folder.values()))
+    store.commit(snap.version + 1, parts, snap.log)
+
+
 def load_files(spark: SparkSession, store: SnapshotStore, raw: DataFrame, batches: DataFrame,
                files_per_run: int | None = None, max_runs: int | None = None,
                with_report: bool = False) -> int:
@@ -171,8 +193,9 @@ def load_files(spark: SparkSession, store: SnapshotStore, raw: DataFrame, batche
 
     Files already in the log are skipped, so calling this again after a
     stop resumes where the last committed run ended.  Returns the number of
-    runs made.
+    runs made.  Rows of files that aren't listed are set aside.
     """
+    set_aside_unlisted(store, raw, batches)
     pending = pending_files(spark, store, batches)
     if not pending:
         return 0

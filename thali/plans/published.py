@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thali.operators import concentration, kpis, menu, trends
-from thali.operators.star import star_lines
+from thali.operators.star import DIMENSIONS, star_lines
 from thali.plans.star import load_star
 from thali.session import new_work_path
 from thali.sources.star_store import Star, read_star
@@ -35,6 +36,13 @@ def star_report(loaded: Star, name: str) -> DataFrame:
     return build(star_lines(loaded["fact_orders"], loaded.tables, columns))
 
 
+def lines_for(loaded: Star, *expressions: str) -> DataFrame:
+    """Lines of a star with its measures and the labels that SQL ``expressions`` mention."""
+    text = " ".join(expressions)
+    labels = [c for dim in DIMENSIONS for c in dim.natural_key if re.search(rf"\b{c}\b", text, re.IGNORECASE)]
+    return star_lines(loaded["fact_orders"], loaded.tables, ["price_inr", "rating", "rating_count", *labels])
+
+
 def _numbers(report: DataFrame, name: str) -> DataFrame:
     """A report's numbers in long form: one row per item and measure."""
     keys = PUBLISHED[name][2]

@@ -119,3 +119,16 @@ CLEAN_LINES = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 CLEAN_COLUMNS = tuple(f.name for f in CLEAN_LINES.fields)
+
+FACT_ORDERS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("date_id", T.IntegerType()),
+    T.StructField("location_id", T.LongType()),
+    T.StructField("restaurant_id", T.LongType()),
+    T.StructField("category_id", T.LongType()),
+    T.StructField("dish_id", T.LongType()),
+    T.StructField("price_inr", PRICE),
+    T.StructField("rating", RATING),
+    T.StructField("rating_count", T.IntegerType()),
+    T.StructField("year", T.IntegerType()),
+])

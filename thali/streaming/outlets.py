@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thali.operators.outlets import CURRENT_COLUMNS, current_outlets, outlet_history
-from thali.sources.schemas import OUTLET_CHANGES
+from thali.sources.schemas import OUTLET_CHANGES, OUTLETS
 from thali.sources.snapshots import Snapshot, SnapshotStore, upsert
 from thali.streaming.runner import file_stream, run_merge_stream
 
 EVENTS = "outlet_events"
 CURRENT = "current_outlets"
 HISTORY = "outlet_history"
+LISTING = "outlet_listing"
 OUTLETS_PER_BUCKET = 20_000
 
 
@@ -63,19 +64,25 @@ def merge_changes(store: SnapshotStore, listing: DataFrame):
 
 
 def start_from_listing(store: SnapshotStore, listing: DataFrame) -> None:
-    """Add the listed outlets that the store lacks, with no events applied."""
-    no_events = store.spark.createDataFrame([], OUTLET_CHANGES)
+    """Bring the stored outlets in line with ``listing``, which is kept to compare the next one with.
+
+    Outlets whose listing is new or has changed are worked out again from it and
+    their stored events; outlets that it no longer holds go.
+    """
     snap = store.latest()
     version = snap.version + 1
     parts = {k: dict(v) for k, v in snap.parts.items()}
     bucket = _bucket(snap, listing)
-    stored = store.read(snap, CURRENT, current_outlets(listing, no_events).schema)
-    new = listing.join(stored.select("outlet_id"), "outlet_id", "left_anti")
-    if snap.version and new.isEmpty():
+    listing = listing.select(*OUTLETS.fieldNames())
+    before = store.read(snap, LISTING, OUTLETS)
+    changed = store.stage(listing.subtract(before), "changed_listing", version)
+    gone = before.select("outlet_id").join(listing, "outlet_id", "left_anti")
+    if snap.version and changed.isEmpty() and gone.isEmpty():
         return
-    for name, build in ((CURRENT, current_outlets), (HISTORY, outlet_history)):
-        rows = build(new, no_events)
-        upsert(store, snap, parts, version, name, rows.schema, ["outlet_id"], bucket, rows, old_parts=[])
+    events = store.read(snap, EVENTS, OUTLET_CHANGES).join(changed.select("outlet_id"), "outlet_id", "left_semi")
+    for name, rows in ((CURRENT, current_outlets(changed, events)), (HISTORY, outlet_history(changed, events)),
+                       (LISTING, changed)):
+        upsert(store, snap, parts, version, name, rows.schema, ["outlet_id"], bucket, rows, removed_keys=gone)
     store.commit(version, parts, snap.log)
 
 
