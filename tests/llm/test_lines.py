@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from thali.llm import line_dedup, line_quality
@@ -17,7 +18,7 @@ def _docs(spark, rows):
     return spark.createDataFrame([(i, t, s, "l", "h", len(t or "")) for i, t, s in rows], SCHEMA)
 
 
-def _plain_clean(rows, ratio, min_pages):
+def _plain_clean(rows, ratio):
     pages = defaultdict(set)
     for _, text, host in rows:
         if text is not None:
@@ -25,7 +26,7 @@ def _plain_clean(rows, ratio, min_pages):
     bad = {}
     for host, texts in pages.items():
         counts = Counter(x for t in texts for x in {y.strip() for y in t.split("\n")} - {""})
-        bad[host] = {x for x, n in counts.items() if n >= min_pages and n > ratio * len(texts)}
+        bad[host] = {x for x, n in counts.items() if n > max(1, ratio * len(texts)) and (n >= 5 or 2 * n > len(texts))}
     out = {}
     for i, text, host in rows:
         if text is not None:
@@ -45,7 +46,7 @@ def test_site_lines_match_plain_version(spark):
     rows += [(900 + i, rows[0][1], "a") for i in range(40)] + [(990, None, "a"), (991, None, None), (992, "x" * 10**6, "b")]
     got = line_dedup.drop_site_boilerplate(_docs(spark, rows), ratio=0.1).select("doc.doc_id", "text", "n_dropped")
     found = {r["doc_id"]: r["text"] for r in got.collect()}
-    assert found == _plain_clean(rows, 0.1, 5)
+    assert found == _plain_clean(rows, 0.1)
     assert sum(r["n_dropped"] for r in got.collect()) > 100
 
 
@@ -62,6 +63,42 @@ def test_short_pages_lose_the_frame_and_near_copies_keep_their_text(spark):
     assert {r["doc_id"]: r["text"] for r in done} == {i: t.split("\n", 1)[1] for i, t, _ in short + copies}
 
 
+def _cleaned(spark, rows):
+    done = line_dedup.drop_site_boilerplate(_docs(spark, rows)).select("doc.doc_id", "text").collect()
+    return {r["doc_id"]: r["text"] for r in done}
+
+
+@pytest.mark.parametrize("own_words", [3, 6, 12, 40])
+def test_pages_that_are_mostly_menu_lose_it(spark, own_words):
+    menu = "\n".join(" ".join(f"entry{k}x{j}" for j in range(6)) for k in range(10))
+    rng = random.Random(own_words)
+    own = [" ".join(rng.choices(["the", "and", "of", *(f"w{k}" for k in range(900))], k=own_words)) for _ in range(200)]
+    found = _cleaned(spark, [(i, f"{menu}\n{text}", "a") for i, text in enumerate(own)])
+    assert found == dict(enumerate(own))
+
+
+def test_small_hosts_lose_what_most_pages_have(spark):
+    rows = [(4 * host + i, f"Page {i} of {host} tells {i * host} things\nFooter {host}", f"h{host}") for host in range(10) for i in range(4)]
+    rows += [(100, "Alone\nFooter", "single"), (101, "One\nshared", "b"), (102, "Two\nshared", "b"), *((103 + i, f"No {i}", "b") for i in range(3))]
+    want = {i: text.split("\n")[0] if i < 40 else text for i, text, _ in rows}
+    assert _cleaned(spark, rows) == want
+
+
+def test_long_near_copies_keep_their_text(spark):
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"o{i}x{k}" for k in range(30)), "a") for i in range(100)]
+    for article in range(4):
+        lines = [[f"a{article}w{rng.randrange(5000)}" for _ in range(12)] for _ in range(150)]
+        for copy in range(20):
+            changed = [list(line) for line in lines]
+            for _ in range(10):
+                changed[rng.randrange(150)][rng.randrange(12)] = f"edit{rng.randrange(10**6)}"
+            rows.append((1000 + 20 * article + copy, "\n".join(map(" ".join, changed)), "a"))
+    rest = " ".join(f"r{k}" for k in range(80))
+    rows += [(2000, f"A title\n{rest} rest", "pair"), (2001, f"A title\n{rest} end", "pair")]
+    assert _cleaned(spark, rows) == {i: text for i, text, _ in rows}
+
+
 def test_cleaned_documents_keep_their_columns(spark):
     rows = [(i, f"own text of page {i}, long enough\nMenu", "a") for i in range(9)]
     done = line_dedup.without_site_boilerplate(_docs(spark, rows))

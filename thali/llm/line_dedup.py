@@ -15,7 +15,8 @@ from thali.llm.links import components
 from thali.llm.shared import BROADCAST_ROWS, bind, read_corpus, words_of
 
 RATIO = 0.01
-MIN_PAGES = 5
+# A line on fewer pages than this is boilerplate only where most pages of the host have it.
+FEW_PAGES = 5
 # Pages with less than this share of their characters in repeated lines are no copies.
 COPIED_SHARE = 0.2
 # Pages with nine in ten words in common agree on one of BANDS runs of BAND_HASHES
@@ -23,6 +24,8 @@ COPIED_SHARE = 0.2
 BANDS = 16
 BAND_HASHES = 16
 SAMPLE_WORDS = 256
+# Of what a copy has besides repeated lines, at least this share stands in other copies too.
+SHARED_REST = 0.5
 
 
 def _line_keys(text: Column) -> Column:
@@ -43,17 +46,30 @@ def _with_lines(docs: DataFrame, site: Column, found: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(found) if size <= BROADCAST_ROWS else found, site == found["site"], "left")
 
 
-def _repeated(counts: DataFrame, totals: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    return (counts.join(totals, "site").where((F.col("n") >= min_pages) & (F.col("n") > ratio * F.col("pages")))
+def _repeated(counts: DataFrame, totals: DataFrame, ratio: float) -> DataFrame:
+    """The lines of each site on more than ``ratio`` of its pages: at least two, and most of them if they are few."""
+    n, pages = F.col("n"), F.col("pages")
+    return (counts.join(totals, "site").where((n > 1) & (n > ratio * pages) & ((n >= FEW_PAGES) | (2 * n > pages)))
             .groupBy("site").agg(F.collect_list("line").alias("lines")).checkpoint())
 
 
+def _word_pairs(text: Column) -> Column:
+    """Hashes of the neighbouring words on each line of ``text``, each once."""
+    return F.array_distinct(F.flatten(F.transform(F.split(text, "\n"), lambda line: bind(
+        words_of(line), lambda words: F.when(F.size(words) > 1, F.zip_with(
+            F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
+            lambda one, other: F.xxhash64(one, other))).otherwise(F.array().cast("array<long>"))))))
+
+
 def _copy_groups(docs: DataFrame, repeated: DataFrame) -> DataFrame:
-    """(page, component): groups of pages of one site that have nearly all words in common.
+    """(page, component): groups of pages of one site that are copies of each other but for small changes.
 
     Only pages with a good part of their text in ``repeated`` lines are compared.
     Each is linked to a few hashes of its words, and pages with a hash in common
     form a group, so the work grows with the number of pages, not of pairs.
+    Pages that are little else than a menu have nearly all words in common too.
+    What tells copies from them is the rest: where a copy was changed, most pairs
+    of neighbouring words still stand in other pages of the group.
     """
     text = F.col("text")
     sample = F.slice(F.sort_array(F.transform(F.array_distinct(words_of(text)), lambda word: F.xxhash64(word))),
@@ -68,20 +84,30 @@ def _copy_groups(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     copied = bind(held, lambda keys: (F.size(keys) > 0) & (
         F.length(F.array_join(_without(text, keys), "\n")) <= (1 - COPIED_SHARE) * F.length(text)))
     marked = (_with_lines(docs, F.xxhash64("host"), repeated)
-              .select(F.xxhash64("host", "text").alias("page"), F.when(copied, marks).alias("marks")).checkpoint())
-    return (components(marked.select(F.col("page").alias("src"), F.explode("marks").alias("dst")))
-            .withColumnRenamed("node", "page"))
-
-
-def site_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+              .select(F.xxhash64("host", "text").alias("page"), "host", "text", held.alias("held"), copied.alias("copied"))
+              .where("copied").dropDuplicates(["page"])
+              .select("page", marks.alias("marks"), _word_pairs(text).alias("pairs"),
+                      _word_pairs(F.array_join(_without(text, F.col("held")), "\n")).alias("rest")).checkpoint())
+    groups = (components(marked.select(F.col("page").alias("src"), F.explode("marks").alias("dst")))
+              .withColumnRenamed("node", "page"))
+    grouped = marked.join(groups, "page").select("page", "component", "pairs", "rest").checkpoint()
+    common = (grouped.select("component", F.explode("pairs").alias("pair")).groupBy("component", "pair")
+              .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("component", "pair"))
+    shared = (grouped.select("page", "component", F.explode("rest").alias("pair")).join(common, ["component", "pair"])
+              .groupBy("page").agg(F.count(F.lit(1)).alias("shared")))
+    return (grouped.join(shared, "page", "left")
+            .where(F.coalesce("shared", F.lit(0)) >= SHARED_REST * F.size("rest")).select("page", "component"))
+
+
+def site_boilerplate(docs: DataFrame, ratio: float = RATIO) -> DataFrame:
     """(site, lines): keys of the lines on more than ``ratio`` of a host's pages.
 
     ``docs`` has host and text; ``site`` is the hash of the host.  Pages of a
     host with equal text count as one page, and so do near copies, so copies of
-    a page don't make its lines boilerplate.  A line also needs ``min_pages``
-    pages, or small hosts would lose lines by chance.  A page brings its number
-    of lines to the counts, so a host has at most its mean lines per page
-    divided by ``ratio`` such lines.
+    a page don't make its lines boilerplate.  A line on fewer than ``FEW_PAGES``
+    pages must stand on most pages of the host, or small hosts would lose lines
+    by chance.  A page brings its number of lines to the counts, so a host has at
+    most its mean lines per page divided by ``ratio`` such lines.
     """
     docs = docs.where(F.col("text").isNotNull())
     pages = (docs.select(F.xxhash64("host").alias("site"), F.xxhash64("host", "text").alias("page"), F.array_compact(
@@ -89,8 +115,8 @@ def site_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN
              .groupBy("site", "page").agg(F.first("lines").alias("lines")).checkpoint())
     totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     counts = (pages.select("site", F.explode("lines").alias("line"))
-              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).checkpoint())
-    repeated = _repeated(counts, totals, ratio, min_pages)
+              .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint())
+    repeated = _repeated(counts, totals, ratio)
     if repeated.isEmpty():
         return repeated
     copies = pages.join(_copy_groups(docs, repeated), "page").checkpoint()
@@ -106,11 +132,10 @@ def site_boilerplate(docs: DataFrame, ratio: float = RATIO, min_pages: int = MIN
     lines = copies.select("site", "component", F.explode("lines").alias("line"))
     counts = (counts.join(surplus(lines, "site", "line"), ["site", "line"], "left")
               .select("site", "line", (F.col("n") - more).alias("n")))
-    return _repeated(counts, totals, ratio, min_pages)
+    return _repeated(counts, totals, ratio)
 
 
-def drop_site_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO,
-                          min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_site_boilerplate(docs: DataFrame, host: str = "source", ratio: float = RATIO) -> DataFrame:
     """``docs`` as struct ``doc`` with cleaned ``text``, ``n_lines`` and ``n_dropped``.
 
     Lines are compared without the white space around them; blank lines stay.
@@ -119,7 +144,7 @@ def drop_site_boilerplate(docs: DataFrame, host: str = "source", ratio: float =
     form one site; repeated rows are cleaned alike.  Any other columns, of any
     name, pass through in ``doc``.
     """
-    found = site_boilerplate(docs.select(F.col(host).alias("host"), "text"), ratio, min_pages)
+    found = site_boilerplate(docs.select(F.col(host).alias("host"), "text"), ratio)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     joined = _with_lines(rows, F.xxhash64(F.col(f"doc.{host}")), found)
     text = F.col("doc.text")
