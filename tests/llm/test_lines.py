@@ -94,8 +94,8 @@ def test_long_near_copies_keep_their_text(spark):
             for _ in range(10):
                 changed[rng.randrange(150)][rng.randrange(12)] = f"edit{rng.randrange(10**6)}"
             rows.append((1000 + 20 * article + copy, "\n".join(map(" ".join, changed)), "a"))
-    rest = " ".join(f"r{k}" for k in range(80))
-    rows += [(2000, f"A title\n{rest} rest", "pair"), (2001, f"A title\n{rest} end", "pair")]
+    story = "\n".join(" ".join(f"r{line}x{k}" for k in range(10)) for line in range(8))
+    rows += [(2000, f"A title\n{story} rest", "pair"), (2001, f"A title\n{story} end", "pair")]
     assert _cleaned(spark, rows) == {i: text for i, text, _ in rows}
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from thali.llm import token_scan
+from thali.llm.store import one_task_each
 
 
 def _plain(tokens, separator):
@@ -33,6 +35,8 @@ def test_blocks_are_stitched(spark, scratch, width):
     for name, tokens in files.items():
         assert sorted(found.get(name, [])) == _plain(tokens, 7)
     assert token_scan.count_tokens(table.limit(0), 7, width).count() == 0
+    blocks = table.select("path", F.explode(F.sequence(F.lit(0), F.lit(15))).alias("block"))
+    assert one_task_each(blocks, "path", "block").select(F.spark_partition_id()).distinct().count() > 30
 
 
 def test_cut_file_is_refused(spark, scratch):

@@ -8,6 +8,7 @@ import hashlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from thali.llm import warc
 from thali.session import new_work_path
@@ -46,6 +47,47 @@ def test_damage_is_noticed():
     # deliberately corrupted for the test: one letter of the payload changed
     changed = gzip.compress(record.replace(b"payload", b"paylord"))
     good = warc.record_bytes(4, "u", b"next", None)
-    assert [(r[0], r[6]) for r in warc.read_records(io.BytesIO(changed + good))] == [(3, False), (4, True)]
+    assert [(r[1], r[8]) for r in warc.read_records(io.BytesIO(changed + good))] == [(3, False), (4, True)]
     with pytest.raises(EOFError):
         list(warc.read_records(io.BytesIO(good[:-9])))
+
+
+def _member(head, block):
+    lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
+    return gzip.compress(f"WARC/1.0\r\n{lines}\r\n".encode() + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_tools_are_read():
+    # records made up in the manner of common crawlers
+    page, http = b"<p>hello</p>", b"HTTP/1.1 200 OK\r\nContent-Length: 12\r\n\r\n"
+    ids = [f"<urn:uuid:00000000-0000-4000-8000-00000000000{i}>" for i in range(6)]
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(page).digest()).decode()
+    message = {"Content-Type": "application/http; msgtype=response", "Content-Length": len(http + page)}
+    archive = (
+        _member({"WARC-Type": "warcinfo", "WARC-Record-ID": ids[0], "Content-Type": "application/warc-fields",
+                 "Content-Length": 9}, b"format: 1")
+        + _member({"WARC-Type": "request", "WARC-Record-ID": ids[1], "Content-Type": "application/http; msgtype=request",
+                   "Content-Length": 18}, b"GET / HTTP/1.1\r\n\r\n")
+        + _member({"WARC-Type": "response", "WARC-Record-ID": ids[2], "WARC-Payload-Digest": sha1, **message}, http + page)
+        + _member({"WARC-Type": "metadata", "WARC-Record-ID": ids[3], "WARC-Payload-Digest":
+                   "sha256:" + hashlib.sha256(b"a: b").hexdigest(), "Content-Length": 4}, b"a: b")
+        + _member({"WARC-Type": "revisit", "WARC-Record-ID": ids[4], "WARC-Refers-To": ids[2], "WARC-Payload-Digest": sha1,
+                   **message, "Content-Length": len(http)}, http)
+        # cut short for the test: the header states more than there is
+        + _member({"WARC-Type": "response", "WARC-Record-ID": ids[5], **message, "Content-Length": 999}, http + page))
+    rows = list(warc.read_records(io.BytesIO(archive)))
+    assert [r[0] for r in rows] == ids and all(r[1] is r[5] is None for r in rows)
+    assert [r[3] for r in rows] == ["warcinfo", "request", "response", "metadata", "revisit", "response"]
+    assert [r[8] for r in rows] == [None, None, True, True, True, False]
+    assert [r[9] for r in rows][:5] == [b"format: 1", b"", page, b"a: b", None]
+    assert rows[4][4] == ids[2] and rows[4][6] == len(page) and rows[4][7] == sha1[5:]
+    with pytest.raises(ValueError, match="no WARC record"):
+        list(warc.read_records(io.BytesIO(gzip.compress(b"<html>\r\n\r\n"))))
+
+
+def test_many_archives_are_read_by_many_tasks(spark):
+    pages = spark.createDataFrame([(i, "u", f"page {i}", "", "") for i in range(64)], SCHEMA).repartition(32, "page_id")
+    files = warc.write_archives(pages, new_work_path(spark, "archives"))
+    assert files.count() > 16
+    tasks = warc.read_archives(files).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 8

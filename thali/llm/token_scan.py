@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thali.llm.store import open_store
+from thali.llm.store import one_task_each, open_store
 
 BLOCK_TOKENS = 1 << 24
 _READ_TOKENS = 1 << 20
@@ -47,8 +47,7 @@ def count_tokens(files: DataFrame, separator: int, width: int = 2, block_tokens:
         F.raise_error(F.concat(F.lit("size is no multiple of the token width: "), "path"))).cast("long")
     blocks = (files.select("path", size.alias("size")).where("size > 0")
               .select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1,
-                                                           F.lit(block_tokens).cast("long"))).alias("block"))
-              .repartition("path", "block"))
+                                                           F.lit(block_tokens).cast("long"))).alias("block")))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -56,7 +55,7 @@ def count_tokens(files: DataFrame, separator: int, width: int = 2, block_tokens:
                 ends = separators(path, block, min(block + block_tokens, size), width, separator)
                 yield pd.DataFrame({"path": path, "size": size, "block": block, "ends": [ends]})
 
-    found = blocks.mapInPandas(scan, "path string, size long, block long, ends array<long>").checkpoint()
+    found = one_task_each(blocks, "path", "block").mapInPandas(scan, "path string, size long, block long, ends array<long>").checkpoint()
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # one narrow row a block: 2 bytes x 16 million tokens of the file each
     stitched = found.select("path", "block", "size", F.size("ends").alias("n"), F.array_max("ends").alias("last")).select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thali.llm.shared import read_corpus
-from thali.llm.store import open_store
+from thali.llm.store import one_task_each, open_store
 from thali.session import new_work_path
 
 FILE_BYTES = 256 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"
-RECORD = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-          "payload_digest string, intact boolean, payload binary")
+RECORD = ("record_id string, page_id long, url string, record_type string, refers_to_id string, refers_to long, "
+          "payload_bytes long, payload_digest string, intact boolean, payload binary")
 _READ = 1 << 16
 
 
@@ -82,34 +83,58 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def _page(name: str | None) -> int | None:
-    digits = (name or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
+def _page(record_id: str | None) -> int | None:
+    """The page a record id of this module names; None for ids that other tools gave."""
+    named = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(named[1]) if named else None
+
+
+def matches_digest(payload: bytes, stated: str) -> bool | None:
+    """Whether ``payload`` has the digest ``stated`` (algorithm:value); None if that can't be told."""
+    algorithm, _, value = stated.partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if not value or algorithm not in hashlib.algorithms_guaranteed or algorithm.startswith("shake"):
+        return None
+    found = hashlib.new(algorithm, payload)
+    return value.upper().rstrip("=") in (found.hexdigest().upper(), base64.b32encode(found.digest()).decode().rstrip("="))
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple]:
     """The records of one archive in order, as rows of ``RECORD``.
 
-    ``intact`` tells whether a response's payload has the digest its header
-    states.  A revisit has no payload; its size and digest are those stated.
+    Archives may come from any tool and hold records of any type.  The payload
+    of an HTTP message is its body, that of any other record its whole block.
+    ``page_id`` and ``refers_to`` are null unless the ids are of this module's
+    making.  ``intact`` is false if the block is shorter than its header states
+    or the payload lacks the stated digest, and null if none is stated that can
+    be checked.  A revisit has no payload; its size and digest are those stated.
     """
     for member in inflate_members(stream):
         data = bytearray()
         while (end := data.find(b"\r\n\r\n")) < 0:
-            data += next(member)
+            if (piece := next(member, None)) is None:
+                raise ValueError("a member of the archive holds no record header")
+            data += piece
+        if not data.startswith(b"WARC/"):
+            raise ValueError("a member of the archive is no WARC record")
         head = _headers(bytes(data[:end]))
-        length = int(head["content-length"])
+        length = int(head.get("content-length", 0))
         del data[:end + 4]
-        while len(data) < length:
-            data += next(member)
-        http, _, payload = bytes(data[:length]).partition(b"\r\n\r\n")
-        stated = head.get("warc-payload-digest", "").removeprefix("sha1:")
-        if head["warc-type"] == "revisit":
-            size, found, payload = int(_headers(http).get("content-length", 0)), stated, None
+        while len(data) < length and (piece := next(member, None)) is not None:
+            data += piece
+        payload, http = bytes(data[:length]), b""
+        whole = len(payload) == length
+        if head.get("content-type", "").startswith("application/http"):
+            http, _, payload = payload.partition(b"\r\n\r\n")
+        stated, kind = head.get("warc-payload-digest", ""), head.get("warc-type", "")
+        if kind == "revisit":
+            size, found = int(_headers(http).get("content-length", 0)), stated.partition(":")[2]
+            payload, intact = None, whole
         else:
             size, found = len(payload), payload_digest(payload)
-        yield (_page(head.get("warc-record-id")), head.get("warc-target-uri"), head["warc-type"],
-               _page(head.get("warc-refers-to")), size, found, found == stated, payload)
+            intact = matches_digest(payload, stated) if whole else False
+        yield (head.get("warc-record-id"), _page(head.get("warc-record-id")), head.get("warc-target-uri"), kind,
+               head.get("warc-refers-to"), _page(head.get("warc-refers-to")), size, found, intact, payload)
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
@@ -174,7 +199,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                             rows, held = [], 0
                 yield _typed(rows, columns)
 
-    return files.select("path").repartition("path").mapInPandas(read, RECORD)
+    return one_task_each(files.select("path"), "path").mapInPandas(read, RECORD)
 
 
 def _typed(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
