@@ -97,6 +97,15 @@ def test_one_row_stays_per_group(spark):
     assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [12, 3, 9, None]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    long, other, third = (" ".join(f"{c}{i}" for i in range(100)) for c in "tuv")
+    rows = [(3, long), (7, long + " end"), (7, other), (3, long + " more"), (8, third), (8, third), (4, other + " too")]
+    docs = spark.createDataFrame([(*r, "a", None) for r in rows], SCHEMA)
+    kept = sorted((r["doc_id"], r["text"]) for r in simhash.keep_one_per_group(docs).collect())
+    assert kept[1:] == [(4, other + " too"), (8, third)]
+    assert kept[0] in [(3, long), (3, long + " more")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(docs).count() == 0

@@ -25,6 +25,7 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 TILE_ROWS = 1 << 18
+TASK_COMPARISONS = 1 << 27
 _BLOCK = 1 << 16
 
 
@@ -55,14 +56,14 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs`` (doc_id, text)."""
+    """(doc_id, text_key, fingerprint) of every row of ``docs`` (doc_id, text)."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             marks = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": marks.view(np.int64)})
+            yield batch[["doc_id", "text_key"]].assign(fingerprint=marks.view(np.int64)).astype({"doc_id": "Int64"})
 
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInPandas(compute, "doc_id long, fingerprint long"))
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+            .mapInPandas(compute, "doc_id long, text_key long, fingerprint long"))
 
 
 def near_links(marks: DataFrame, max_bits: int = MAX_BITS, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -70,11 +71,13 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, tile_rows: int = TILE
 
     ``marks`` must hold each fingerprint once.  Bit counts with many
     fingerprints are split into tiles of about ``tile_rows``, so a task holds
-    two tiles at most.  Pairs inside a dense group are not emitted: each task
-    returns only the links that join groups it had not joined yet.
+    two tiles at most.  The number of tasks follows the number of comparisons,
+    which grows faster than the rows.  Pairs inside a dense group are not emitted:
+    each task returns only the links that join groups it had not joined yet.
     """
     marks = marks.withColumn("ones", F.bit_count("fingerprint"))
     sizes = {r["ones"]: r["count"] for r in marks.groupBy("ones").count().collect()}  # 65 at most
+    comparisons = sum(n * sizes.get(other, 0) for ones, n in sizes.items() for other in range(ones, ones + max_bits + 1))
     tiles = F.array(*[F.lit(-(-sizes.get(ones, 0) // tile_rows)) for ones in range(65)])
     tile = F.when(tiles[F.col("ones")] > 0,
                   F.pmod(F.xxhash64("fingerprint"), tiles[F.col("ones")])).cast("int")
@@ -106,7 +109,8 @@ def near_links(marks: DataFrame, max_bits: int = MAX_BITS, tile_rows: int = TILE
         rep = group["rep"].to_numpy(np.int64)
         return pd.DataFrame({"src": rep[src], "dst": rep[dst]})
 
-    return dealt.groupBy("pair").applyInPandas(compare, "src long, dst long")
+    return (dealt.repartition(1 + comparisons // TASK_COMPARISONS, "pair")
+            .groupBy("pair").applyInPandas(compare, "src long, dst long"))
 
 
 def linked_rows(bits: np.ndarray, rows_a: np.ndarray, rows_b: np.ndarray,
@@ -135,8 +139,25 @@ def linked_rows(bits: np.ndarray, rows_a: np.ndarray, rows_b: np.ndarray,
     return np.concatenate([none, *src]), np.concatenate([none, *dst])
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
-                    tile_rows: int = TILE_ROWS) -> DataFrame:
+def _grouped(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+             tile_rows: int = TILE_ROWS) -> DataFrame:
+    """(doc_id, text_key, fingerprint, component, component_id) of every row of ``docs``.
+
+    ``component`` names the group; groups may share their smallest id if rows do.
+    """
+    marks = fingerprints(docs, shingle).checkpoint()
+    distinct = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).where("least IS NOT NULL").checkpoint()
+    links = near_links(distinct.select("fingerprint", F.col("fingerprint").alias("rep")), max_bits, tile_rows)
+    groups = components(links).withColumnRenamed("node", "fingerprint")
+    grouped = distinct.join(groups, "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")).checkpoint()
+    ids = grouped.groupBy("component").agg(F.min("least").alias("component_id")).checkpoint()
+    named = grouped.join(broadcast_if_small(ids), "component").select(
+        "fingerprint", "component", "component_id").checkpoint()
+    return marks.join(broadcast_if_small(named), "fingerprint", "left")
+
+
+def near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable over links of at most
@@ -144,35 +165,40 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     0 and are linked like any other.  Rows without a doc_id keep their
     fingerprint; they belong to the group of that fingerprint, or to none
     (null) when no row with an id has it.  Rows that repeat a doc_id are each
-    returned.  Other columns of ``docs`` are ignored.
+    returned, in the group of their own text.  Other columns are ignored.
     """
-    marks = fingerprints(docs, shingle).checkpoint()
-    distinct = (marks.groupBy("fingerprint").agg(F.min("doc_id").alias("rep"))
-                .where(F.col("rep").isNotNull()).checkpoint())
-    groups = components(near_links(distinct, max_bits, tile_rows))
-    named = (distinct.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
-             .select("fingerprint", F.coalesce("component", "rep").alias("component_id")).checkpoint())
-    return (marks.join(broadcast_if_small(named), "fingerprint", "left")
-            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-                    "component_id"))
+    return _grouped(docs, **settings).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest id.
 
     All columns stay as they are.  Rows without a doc_id cannot be told apart
-    and stay; rows that repeat a doc_id are one document, of which one row stays.
+    and stay.  Rows that share a doc_id are judged by their own texts; of rows
+    with equal id and text one stays.
     """
-    found = near_duplicates(docs, **settings).where("doc_id IS NOT NULL")
-    found = found.select("doc_id", "component_id").checkpoint()
-    extra = found.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(broadcast_if_small(extra), "doc_id", "left_anti")
-    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    found = _grouped(docs, **settings).where("doc_id IS NOT NULL")
+    rows = found.groupBy("doc_id", "text_key", "component", "component_id").agg(F.count(F.lit(1)).alias("copies")).checkpoint()
+    # several texts of a group may share its smallest id
+    first = rows.where("doc_id = component_id").groupBy("component", "doc_id").agg(
+        F.min("text_key").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1").checkpoint()
+    extra = rows.where("doc_id != component_id").select("doc_id", "text_key")
+    if not first.isEmpty():
+        extra = extra.unionByName(rows.join(first, ["component", "doc_id"]).where("text_key != first")
+                                  .select("doc_id", "text_key"))
+    key = [F.col("doc_id").cast("long").alias("__id"), F.xxhash64("text").alias("__text")]
+
+    def named(some: DataFrame) -> DataFrame:
+        return broadcast_if_small(some.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__text")).checkpoint())
+
+    kept = docs.select("*", *key).join(named(extra), ["__id", "__text"], "left_anti")
+    repeated = rows.where("copies > 1")
     if not repeated.isEmpty():
-        again = broadcast_if_small(repeated)
-        once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(again, "doc_id", "left_anti").unionByName(once)
-    return kept.select(*docs.columns)
+        again = named(repeated)
+        once = kept.join(again, ["__id", "__text"], "left_semi").dropDuplicates(["__id", "__text"])
+        kept = kept.join(again, ["__id", "__text"], "left_anti").unionByName(once)
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
