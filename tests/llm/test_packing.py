@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from thali.llm import packing
+from thali.llm import packing, simhash
 
 SCHEMA = "doc_id long, source string, cluster string, length long, bin_id string, size string"
 
@@ -38,6 +38,37 @@ def test_tightest_compatible_bin_wins():
     assert packing.best_fit(lengths, [1] * 4, none, 10, 9) == [0, 1, 2, 3]
 
 
+def test_every_piece_goes_to_a_tightest_bin():
+    rng = random.Random(8)
+    for _ in range(60):
+        lengths = sorted(rng.choices(range(1, 40), k=80), reverse=True)
+        clusters = [1 << rng.randrange(6) if rng.random() < 0.3 else 0 for _ in lengths]
+        sources = [1 << rng.randrange(3) for _ in lengths]
+        bins = []
+        for piece, place in enumerate(packing.best_fit(lengths, clusters, sources, 40, 3)):
+            room = {}
+            for b, held in enumerate(bins):
+                left = 40 - sum(lengths[p] for p in held)
+                apart = not clusters[piece] or clusters[piece] not in [clusters[p] for p in held]
+                if left >= lengths[piece] and apart and sum(sources[p] == sources[piece] for p in held) < 3:
+                    room[b] = left
+            if room:
+                assert room[place] == min(room.values())
+            else:
+                assert place == len(bins)
+                bins.append([])
+            bins[place].append(piece)
+
+
+def test_near_copies_are_kept_apart(spark):
+    texts = {i: " ".join(f"t{i % 4}x{k}" for k in range(100)) + " end" * (i // 4) for i in range(12)}
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()] + [(99, None, None), (None, texts[0], "s")],
+                                 "doc_id long, text string, source string")
+    packed = packing.pack_documents(docs, simhash.text_groups(docs), per_source=99).toPandas().dropna(subset=["bin_id"])
+    assert len(packed) == 13
+    assert not packed.assign(base=packed["doc_id"].fillna(0) % 4).duplicated(["bin_id", "base"]).any()
+
+
 def test_documents_fill_their_bins(spark, data_root):
     packed = packing.document_packing(spark, f"{data_root}/sf0.01").toPandas().dropna(subset=["bin_id"])
     assert packed["length"].sum() / (packed["bin_id"].nunique() * packing.CAPACITY) > 0.9

@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thali.llm.shared import read_corpus, word_count
+from thali.llm.shared import broadcast_if_small, read_corpus, word_count
+from thali.llm.simhash import text_groups
 
 CAPACITY = 4096
 PER_SOURCE = 8
@@ -82,6 +83,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURC
                            F.xxhash64("cluster").alias("cluster"), F.col("cluster").isNull().alias("free"), size.alias("size"))
               .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)),
                                                 F.lit(capacity).cast("long"))).alias("start"))
+              .withColumn("row", F.monotonically_increasing_id())
               .withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity))).checkpoint())
     groups = max(1, round(pieces.where("length > 0").count() / GROUP_PIECES))
 
@@ -95,19 +97,28 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_source: int = PER_SOURC
 
     schema = "doc_id long, source string, start long, length long, bin_id long, place long"
     packed = (pieces.where("length > 0")
-              .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "size"), F.lit(groups)))
+              .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "size", "row"), F.lit(groups)))
               .groupBy("group").applyInPandas(place, schema))
     nowhere = pieces.where("length = 0").select("doc_id", "source", "start", "length", F.lit(None).cast("long").alias("bin_id"),
                                                 F.lit(None).cast("long").alias("place"))
     return packed.unionByName(nowhere)
 
 
-def pack_documents(docs: DataFrame, **settings) -> DataFrame:
-    """Pack ``docs`` (doc_id, source, text) by words; documents with equal text are one cluster."""
-    return pack(docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"),
-                            word_count(F.col("text")).alias("length")), **settings)
+def pack_documents(docs: DataFrame, groups: DataFrame | None = None, **settings) -> DataFrame:
+    """Pack ``docs`` (doc_id, source, text) by words, keeping copies apart.
+
+    Documents with equal text are one cluster; with ``groups`` (text_key,
+    component; see ``simhash.text_groups``) near copies are as well.
+    """
+    items = docs.select("doc_id", "source", F.xxhash64("text").alias("text_key"), word_count(F.col("text")).alias("length"))
+    cluster = F.col("text_key")
+    if groups is not None:
+        items = items.join(broadcast_if_small(groups.checkpoint()), "text_key", "left")
+        cluster = F.coalesce("component", cluster)
+    return pack(items.select("doc_id", "source", cluster.alias("cluster"), "length"), **settings)
 
 
 def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document packed into sequences of 4,096 words."""
-    return pack_documents(read_corpus(spark, source_dir, "documents"))
+    """Every document packed into sequences of 4,096 words, none with two near copies."""
+    docs = read_corpus(spark, source_dir, "documents")
+    return pack_documents(docs, text_groups(docs))

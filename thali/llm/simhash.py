@@ -171,6 +171,14 @@ def near_duplicates(docs: DataFrame, **settings) -> DataFrame:
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def text_groups(docs: DataFrame, **settings) -> DataFrame:
+    """(text_key, component) for each text of ``docs`` (doc_id, text): its XXH64 and the near-duplicate group it is in.
+
+    Texts found only in rows without a doc_id have no group.
+    """
+    return _grouped(docs, **settings).where("component IS NOT NULL").select("text_key", "component").distinct()
+
+
 def keep_one_per_group(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest id.
 
