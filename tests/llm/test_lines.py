@@ -169,6 +169,15 @@ def test_menus_of_any_shape_go(spark):
     assert found[40]["lost"] == 0
 
 
+def test_verse_and_recipes_stay(spark):
+    # both written for this test
+    verse = "The tide comes in\nover grey stones\nand takes the marks\nof small feet\nand dogs\nout to where\nnobody walks\nor waits"
+    recipe = ("Flat bread for four\n400 g flour\n1 tsp salt\n250 ml water\n2 tbsp oil\n1 pinch sugar\n"
+              "Mix it all, let it rest for an hour, and bake it in a hot pan until it has brown spots.")
+    found = {r["doc_id"]: r for r in line_quality.judge_lines(_docs(spark, [(0, verse, None), (1, recipe, None)])).collect()}
+    assert all(found[i]["lost"] == 0 and found[i]["kept"] for i in (0, 1))
+
+
 def test_verdict_agrees_with_labels(spark, data_root):
     source = f"{data_root}/sf0.01"
     labels = spark.read.parquet(f"{source}/labels.parquet")

@@ -1,9 +1,9 @@
 """Judging documents by what is left after their bad lines are removed.
 
 Every line is tested for stray punctuation, navigation, boilerplate phrases
-and repetition; runs of short lines without closing marks are menus too.  Lines that fail are removed; a document that loses too much of
-its text this way is rejected, and so is one that fails the base rules on length
-and repeated passages.
+and repetition; runs of short titles without closing marks are menus too.  Lines
+that fail are removed; a document that loses too much of its text this way is
+rejected, and so is one that fails the base rules on length and repeated passages.
 """
 
 from __future__ import annotations
@@ -47,9 +47,16 @@ def _is_open(line: Column) -> Column:
 
 
 def _in_menu(lines: Column) -> Column:
-    """For each of ``lines`` "m" if it stands in a run of ``MENU_LINES`` or more short open lines."""
+    """For each of ``lines`` "m" if it stands in a run of ``MENU_LINES`` or more short open lines.
+
+    Entries start with a capital letter, which verse and lists of ingredients mostly don't.
+    """
+    def is_title(line: Column) -> Column:
+        return bind(F.substring(F.btrim(line, F.lit(BLANKS)), 1, 1), lambda first: F.lower(first) != first)
+
     entry = F.transform(lines, lambda line: F.when(
-        (F.length(line) <= ENTRY_CHARS) & _is_open(line) & (F.size(words_of(line)) <= ENTRY_WORDS), "e").otherwise("-"))
+        (F.length(line) <= ENTRY_CHARS) & _is_open(line) & is_title(line) & (F.size(words_of(line)) <= ENTRY_WORDS),
+        "e").otherwise("-"))
     more = MENU_LINES - 1
     places = "|".join(f"(?<=e{{{n}}})e(?=e{{{more - n}}})" for n in range(MENU_LINES))
     return F.split(F.regexp_replace(F.array_join(entry, ""), places, "m"), "")
