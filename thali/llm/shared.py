@@ -21,8 +21,8 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The words of ``text`` as an array; empty for null or blank text."""
-    bare = F.trim(F.translate(F.coalesce(text, F.lit("")), BLANKS, " " * len(BLANKS)))
-    return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, " +"))
+    spaced = F.translate(F.coalesce(text, F.lit("")), BLANKS, " " * len(BLANKS))
+    return F.array_remove(F.split(spaced, " "), "")  # one plain character splits without a regular expression
 
 
 def word_count(text: Column) -> Column:
