@@ -14,6 +14,7 @@ from thali.operators.cleaning import CLEAN_LINES_CTE
 from thali.sources.schemas import REVENUE
 
 MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_DAY = 24 * 60 * MICROS_PER_MINUTE
 HOURS_PER_WEEK = 168
 
 
@@ -66,6 +67,32 @@ def delivery_times_by_city_hour(baskets: DataFrame, localities: DataFrame) -> Da
         least_with(90).alias("p90_minutes"))
 
 
+def peak_deliveries_under_way(baskets: DataFrame, localities: DataFrame) -> DataFrame:
+    """The most deliveries in progress at once per city, and the first moment with that many.
+
+    Starts and ends are swept in time order.  A day's moments are swept by one
+    task, and what is under way when it begins is the sum over the days before,
+    so a busy city spreads over its days.  A delivery that ends when another
+    starts doesn't overlap it.
+    """
+    city = ["state", "city"]
+    took_place = baskets.where(F.col("delivered_at") > F.col("placed_at"))
+    event = F.explode(F.array(F.struct(F.col("placed_at").alias("at"), F.lit(1).alias("change")),
+                              F.struct(F.col("delivered_at").alias("at"), F.lit(-1).alias("change"))))
+    moments = (_with_city(took_place, localities).select(*city, event.alias("e"))
+               .groupBy(*city, F.unix_micros("e.at").alias("at")).agg(F.sum("e.change").alias("change"))
+               .withColumn("day", F.floor(F.col("at") / MICROS_PER_DAY)))
+    so_far = Window.partitionBy(*city, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    days = (moments.withColumn("under_way", F.sum("change").over(so_far)).groupBy(*city, "day")
+            .agg(F.sum("change").alias("change"), F.max(F.struct("under_way", -F.col("at"))).alias("peak")))
+    before = Window.partitionBy(*city).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(before), F.lit(0))
+    peaks = days.select(*city, F.struct((carried + F.col("peak.under_way")).alias("most"), F.col("peak.col2").alias("at")).alias("peak"))
+    return peaks.groupBy(*city).agg(F.max("peak").alias("peak")).select(
+        *city, F.col("peak.most").cast("long").alias("peak_deliveries"),
+        F.timestamp_micros(-F.col("peak.at")).alias("peak_start"))
+
+
 def hourly_city_demand(baskets: DataFrame, localities: DataFrame) -> DataFrame:
     """Mean and greatest number of baskets per city, weekday and hour.
 
@@ -189,3 +216,15 @@ SELECT a.dish_name AS dish_a, b.dish_name AS dish_b, count(*) AS baskets_togethe
 FROM held a JOIN held b ON a.basket_id = b.basket_id AND a.dish_name < b.dish_name
 JOIN single x ON x.dish_name = a.dish_name JOIN single y ON y.dish_name = b.dish_name
 GROUP BY 1, 2"""
+
+PEAK_DELIVERIES_UNDER_WAY_SQL = """
+WITH under AS (
+  SELECT state, city, placed_at, delivered_at FROM baskets JOIN localities USING (locality_id)
+  WHERE delivered_at > placed_at),
+moments AS (
+  SELECT state, city, moment, sum(change) AS change FROM (
+    SELECT state, city, placed_at AS moment, 1 AS change FROM under
+    UNION ALL SELECT state, city, delivered_at, -1 FROM under) GROUP BY ALL),
+counted AS (SELECT *, sum(change) OVER (PARTITION BY state, city ORDER BY moment) AS n FROM moments)
+SELECT state, city, CAST(n AS BIGINT) AS peak_deliveries, moment AS peak_start FROM counted
+QUALIFY row_number() OVER (PARTITION BY state, city ORDER BY n DESC, moment) = 1"""

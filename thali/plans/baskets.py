@@ -37,3 +37,9 @@ def dishes_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dishes that share baskets more often than chance suggests."""
     return baskets.dishes_ordered_together(clean_lines(spark, source_dir),
                                            read_table(spark, source_dir, "basket_lines"))
+
+
+def peak_deliveries_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most deliveries in progress at once in each city, and when."""
+    return baskets.peak_deliveries_under_way(read_table(spark, source_dir, "baskets"),
+                                             read_table(spark, source_dir, "localities"))

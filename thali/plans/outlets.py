@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thali.operators import consistency, outlets
+from thali.operators import consistency, nearby, outlets
 from thali.plans.context import clean_lines
 from thali.session import new_work_path
 from thali.sources.snapshots import SnapshotStore
@@ -128,3 +128,8 @@ def enriched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
                                  _history(spark, source_dir),
                                  read_table(spark, source_dir, "localities")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def outlets_near_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open outlets within five kilometres of each locality."""
+    return nearby.outlets_near_localities(read_table(spark, source_dir, "localities"), _current(spark, source_dir))

@@ -14,7 +14,7 @@ from thali.operators.outlets import current_outlets
 from thali.session import new_work_path
 from thali.sources.schemas import OUTLET_CHANGES
 from thali.sources.tables import read_table
-from thali.streaming import lines, outlets
+from thali.streaming import lines, outlets, sessions
 
 
 def stream_ingest_dedup(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -45,3 +45,9 @@ def stream_outlet_changes(spark: SparkSession, source_dir: str, target: str | No
                                           target or new_work_path(spark, "stream-outlets"))
     schema = current_outlets(listing, spark.createDataFrame([], OUTLET_CHANGES)).schema
     return outlets.current_table(store, schema)
+
+
+def stream_ordering_sessions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Sittings of each customer, kept by streaming the baskets."""
+    return sessions.all_sessions(sessions.stream_sessions(
+        spark, source_dir, "baskets.parquet", target or new_work_path(spark, "stream-sessions")))
