@@ -6,7 +6,7 @@ periods see at most one row per calendar month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.calendar import iso_weekday, month_index, month_name, weekday_name
@@ -210,3 +210,54 @@ FROM (SELECT CAST(year(first_date) AS INTEGER) AS year, CAST(month(first_date) A
       FROM (SELECT restaurant_name, min(order_date) AS first_date
             FROM clean_lines GROUP BY 1)
       GROUP BY 1, 2)"""
+
+
+def revenue_growth_drivers(lines: DataFrame) -> DataFrame:
+    """Each month's revenue change, split by what restaurants did since the previous month with lines.
+
+    Restaurants that are new or gone bring their whole revenue.  For the others
+    more or fewer lines count at the old mean price, and the rest is dearer or
+    cheaper dishes.  Both effects are exact sums, rounded once.
+    """
+    per = lines.groupBy("restaurant_name", F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("decimal(10,0)").alias("n"), F.sum("price_inr").cast("decimal(18,2)").alias("revenue"))
+    order = Window.orderBy("month")  # one row a month
+    months = per.select("month").distinct().select(
+        "month", F.lag("month").over(order).alias("previous"), F.lead("month").over(order).alias("next"))
+    now = per.join(months.where("previous IS NOT NULL"), "month").select(
+        "restaurant_name", "month", F.col("n").alias("n1"), F.col("revenue").alias("r1"))
+    then = per.join(months.where("next IS NOT NULL"), "month").select(
+        "restaurant_name", F.col("next").alias("month"), F.col("n").alias("n0"), F.col("revenue").alias("r0"))
+    at_old_price = F.col("r0") * F.col("n1") / F.col("n0")
+
+    def total(value: Column, digits: int = 22) -> Column:
+        return F.round(F.coalesce(F.sum(value), F.lit(0)), 2).cast(f"decimal({digits},2)")
+
+    return now.join(then, ["restaurant_name", "month"], "full").groupBy("month").agg(
+        total(F.coalesce("r1", F.lit(0)) - F.coalesce("r0", F.lit(0)), 23).alias("revenue_growth"),
+        total(F.when(F.col("n0").isNull(), F.col("r1"))).alias("gained_restaurants"),
+        total(F.when(F.col("n1").isNull(), -F.col("r0"))).alias("lost_restaurants"),
+        total(at_old_price - F.when(F.col("n1").isNotNull(), F.col("r0"))).alias("order_effect"),
+        total(F.col("r1") - at_old_price).alias("price_effect"))
+
+
+def _drivers_sql() -> str:
+    return CLEAN_LINES_CTE + """,
+per AS (SELECT restaurant_name, date_trunc('month', order_date) AS month, count(*) AS n, sum(price_inr) AS r
+        FROM clean_lines GROUP BY ALL),
+months AS (SELECT month, lag(month) OVER (ORDER BY month) AS previous FROM (SELECT DISTINCT month FROM per)),
+pairs AS (
+  SELECT coalesce(a.month, b.month) AS month, a.n AS n1, a.r AS r1, b.n AS n0, b.r AS r0
+  FROM (SELECT * FROM per JOIN months USING (month) WHERE previous IS NOT NULL) a
+  FULL JOIN (SELECT restaurant_name, m.month, n, r FROM per JOIN months m ON per.month = m.previous) b
+    ON a.restaurant_name = b.restaurant_name AND a.month = b.month)
+SELECT CAST(month AS DATE) AS month,
+       CAST(sum(coalesce(r1, 0)) - sum(coalesce(r0, 0)) AS DECIMAL(23,2)) AS revenue_growth,
+       CAST(coalesce(sum(r1) FILTER (WHERE n0 IS NULL), 0) AS DECIMAL(22,2)) AS gained_restaurants,
+       CAST(-coalesce(sum(r0) FILTER (WHERE n1 IS NULL), 0) AS DECIMAL(22,2)) AS lost_restaurants,
+       CAST(round(coalesce(sum((n1 - n0) * CAST(r0 AS DOUBLE) / n0), 0), 2) AS DECIMAL(22,2)) AS order_effect,
+       CAST(round(coalesce(sum(r1 - n1 * CAST(r0 AS DOUBLE) / n0), 0), 2) AS DECIMAL(22,2)) AS price_effect
+FROM pairs GROUP BY month"""
+
+
+REVENUE_GROWTH_DRIVERS_SQL = _drivers_sql()

@@ -271,3 +271,8 @@ def price_change_response(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_demand_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days on which a city's orders jumped or collapsed."""
     return anomalies.city_demand_anomalies(clean_lines(spark, source_dir))
+
+
+def revenue_growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue change split by restaurants, orders and prices."""
+    return trends.revenue_growth_drivers(clean_lines(spark, source_dir))
