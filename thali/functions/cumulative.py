@@ -58,3 +58,21 @@ def descending_cumulative_share(df: DataFrame, value: str, out: str,
     """Add ``out``: 100 x (sum of values >= this row's) / total; ties share it."""
     totals = descending_running_total(df, value, buckets)
     return totals.withColumn(out, share_percent(RUNNING, GRAND)).drop(RUNNING, TIES, GRAND)
+
+
+def rows_below(df: DataFrame, value: str) -> DataFrame:
+    """Each distinct ``value`` with the number of rows of a smaller one (``below``) and of all (``rows``).
+
+    Rows are counted per value first; the values are then split into ranges
+    that count in parallel and add the rows of the ranges before them.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+    placed = counts.repartitionByRange(F.col(value)).withColumn("__bucket", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = placed.groupBy("__bucket").agg(F.sum("__n").alias("__total")).select(
+        "__bucket", F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__ahead"),
+        F.sum("__total").over(Window.partitionBy()).alias("rows"))
+    within = Window.partitionBy("__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    # broadcast: one row per value range, at most one per shuffle partition
+    return placed.withColumn("__within", F.coalesce(F.sum("__n").over(within), F.lit(0))).join(
+        F.broadcast(ahead), "__bucket").select(value, (F.col("__ahead") + F.col("__within")).alias("below"), "rows")

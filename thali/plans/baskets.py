@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thali.operators import baskets
+from thali.operators import baskets, customers, dish_sets
 from thali.plans.context import clean_lines
 from thali.sources.tables import read_table
 
@@ -43,3 +43,23 @@ def peak_deliveries_under_way(spark: SparkSession, source_dir: str) -> DataFrame
     """The most deliveries in progress at once in each city, and when."""
     return baskets.peak_deliveries_under_way(read_table(spark, source_dir, "baskets"),
                                              read_table(spark, source_dir, "localities"))
+
+
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers scored by recency, frequency and spend."""
+    return customers.customer_value_scores(clean_lines(spark, source_dir),
+                                           read_table(spark, source_dir, "basket_lines"),
+                                           read_table(spark, source_dir, "baskets"))
+
+
+def cuisine_order_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The usual order in which customers move from cuisine to cuisine."""
+    return customers.cuisine_order_paths(clean_lines(spark, source_dir),
+                                         read_table(spark, source_dir, "basket_lines"),
+                                         read_table(spark, source_dir, "baskets"))
+
+
+def dish_sets_for_combos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of three or more dishes that share baskets repeatedly."""
+    return dish_sets.dish_sets_for_combos(clean_lines(spark, source_dir),
+                                          read_table(spark, source_dir, "basket_lines"))

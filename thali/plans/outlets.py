@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thali.operators import consistency, nearby, outlets
+from thali.operators import consistency, nearby, outlets, scorecards
 from thali.plans.context import clean_lines
 from thali.session import new_work_path
 from thali.sources.snapshots import SnapshotStore
@@ -133,3 +133,13 @@ def enriched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def outlets_near_localities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The open outlets within five kilometres of each locality."""
     return nearby.outlets_near_localities(read_table(spark, source_dir, "localities"), _current(spark, source_dir))
+
+
+def monthly_outlet_scorecards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the scorecards, one folder for each month; returns them as stored."""
+    path = new_work_path(spark, "scorecards")
+    cards = scorecards.monthly_outlet_scorecards(
+        clean_lines(spark, source_dir), read_table(spark, source_dir, "outlets"),
+        read_table(spark, source_dir, "basket_lines"), read_table(spark, source_dir, "baskets"))
+    cards.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+    return spark.read.schema(cards.schema).parquet(path).select(*cards.columns)
