@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows, duck_connection, normalized
 from thali.operators.cleaning import CLEAN_ORDER_LINES_SQL
 from thali.operators.outlets import CURRENT_OUTLETS_SQL, OUTLET_HISTORY_SQL
-from thali.sources.schemas import OUTLETS
-from thali.streaming import lines, outlets
+from thali.sources.schemas import OUTLETS, RAW_TABLES
+from thali.streaming import basket_totals, lines, outlets
 from thali.streaming.runner import merged_epochs
 
 
@@ -91,3 +92,37 @@ def test_outlet_changes_out_of_order(spark, data_root, scratch):
         "outlet_id", "valid_from", "valid_to", "restaurant_name", "cost_for_two", "cuisines",
         "is_open", "is_current")
     assert_same_rows(history, con, OUTLET_HISTORY_SQL)
+
+
+def test_basket_totals_in_any_order_with_restart(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(basket_totals, "MOST_PIECES", 2)  # pieces are merged on the way
+    source = f"{data_root}/odd"
+    files = {table: (f"{scratch}/{table}", "*.parquet") for table in basket_totals.TABLES}
+    # links come first, the newest line versions before older ones, and half of the baskets after a stop
+    _split(f"{source}/basket_lines.parquet", files["basket_lines"][0], 1)
+    _split(f"{source}/dish_orders.parquet", files["dish_orders"][0], 4, "ingested_at", reverse=True, stop=3)
+    _split(f"{source}/baskets.parquet", files["baskets"][0], 2, "placed_at", stop=1)
+    basket_totals.stream_basket_totals(spark, files, f"{scratch}/store", max_files_per_trigger=1)
+    _split(f"{source}/dish_orders.parquet", files["dish_orders"][0], 4, "ingested_at", reverse=True, start=3)
+    _split(f"{source}/baskets.parquet", files["baskets"][0], 2, "placed_at", start=1)
+    store = basket_totals.stream_basket_totals(spark, files, f"{scratch}/store", max_files_per_trigger=1)
+    assert len(merged_epochs(store.latest())) == 4
+    assert_same_rows(basket_totals.basket_totals(store), duck_connection(source), basket_totals.STREAM_BASKET_TOTALS_SQL)
+
+
+def test_basket_follows_corrected_and_rejected_lines(spark, data_root, scratch):
+    row = pq.read_table(f"{data_root}/sf0.001/dish_orders.parquet").to_pylist()
+    line = next(r for r in row if all(v is not None for v in r.values()) and r["price_inr"] > 0
+                and r["order_date"] <= r["ingested_at"].date())
+    files = {table: (f"{scratch}/{table}", "*.parquet") for table in basket_totals.TABLES}
+    for table, made_up in (("baskets", {"basket_id": 5, "customer_id": 8, "locality_id": 1, "placed_at": line["ingested_at"],
+                                        "delivered_at": None}), ("basket_lines", {"line_id": line["line_id"], "basket_id": 5})):
+        os.makedirs(files[table][0])
+        spark.createDataFrame([made_up], RAW_TABLES[table]).write.mode("append").parquet(files[table][0])
+    values = []
+    for later, price in enumerate((Decimal("120.00"), Decimal("90.50"), Decimal("-1.00"), Decimal("70.00"))):
+        version = line | {"batch_id": line["batch_id"] + later, "price_inr": price}
+        spark.createDataFrame([version], RAW_TABLES["dish_orders"]).write.mode("append").parquet(files["dish_orders"][0])
+        store = basket_totals.stream_basket_totals(spark, files, f"{scratch}/store")
+        values.append([(r.dishes, r.basket_value) for r in basket_totals.basket_totals(store).collect()])
+    assert values == [[(1, Decimal("120.00"))], [(1, Decimal("90.50"))], [], [(1, Decimal("70.00"))]]

@@ -14,7 +14,7 @@ from thali.operators.outlets import current_outlets
 from thali.session import new_work_path
 from thali.sources.schemas import OUTLET_CHANGES
 from thali.sources.tables import read_table
-from thali.streaming import lines, outlets, sessions
+from thali.streaming import basket_totals, lines, outlets, sessions
 
 
 def stream_ingest_dedup(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -51,3 +51,10 @@ def stream_ordering_sessions(spark: SparkSession, source_dir: str, target: str |
     """Sittings of each customer, kept by streaming the baskets."""
     return sessions.all_sessions(sessions.stream_sessions(
         spark, source_dir, "baskets.parquet", target or new_work_path(spark, "stream-sessions")))
+
+
+def stream_basket_totals(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Value of each basket, kept by streaming baskets, their links and dish lines."""
+    files = {table: (source_dir, f"{table}.parquet") for table in basket_totals.TABLES}
+    return basket_totals.basket_totals(basket_totals.stream_basket_totals(
+        spark, files, target or new_work_path(spark, "stream-baskets")))
