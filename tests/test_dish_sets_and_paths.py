@@ -6,8 +6,11 @@ import datetime as dt
 import itertools
 import random
 
-from thali.operators.customers import cuisine_order_paths
-from thali.operators.dish_sets import closed_dish_sets
+from thali.operators.customers import cuisine_order_paths, customer_value_scores
+from thali.operators.dish_sets import closed_dish_sets, dish_sets_for_combos
+from thali.operators.recommendations import city_dish_shares, customer_lines, recommended_dishes
+from thali.operators.scorecards import monthly_outlet_scorecards
+from thali.sources.schemas import BASKET_LINES, BASKETS, CLEAN_LINES, RAW_TABLES
 
 
 def test_dish_sets_match_all_intersections(spark):
@@ -51,3 +54,13 @@ def test_paths_need_different_visits_and_may_repeat(spark):
                                 spark.createDataFrame(baskets, "basket_id long, customer_id long, placed_at timestamp"), percent=50)
     assert {tuple(r.cuisines): (r.customers, str(r.customer_pct)) for r in found.collect()} == {
         ("a", "a"): (2, "50.00"), ("b", "a"): (3, "75.00")}
+
+
+def test_empty_tables_give_empty_results(spark):
+    lines, links, baskets, outlets = (
+        spark.createDataFrame([], schema) for schema in (CLEAN_LINES, BASKET_LINES, BASKETS, RAW_TABLES["outlets"]))
+    training = customer_lines(lines, links, baskets)
+    for result in (customer_value_scores(lines, links, baskets), cuisine_order_paths(lines, links, baskets),
+                   dish_sets_for_combos(lines, links), monthly_outlet_scorecards(lines, outlets, links, baskets),
+                   recommended_dishes(training, city_dish_shares(training))):
+        assert result.collect() == []
