@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -44,6 +44,15 @@ def file_state(spark: SparkSession, path: str) -> str:
     return digest.hexdigest()
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """Total size of the files that ``df`` is read from; 0 when it reads none."""
+    total = 0
+    for path in df.inputFiles():
+        fs, hpath = _fs(df.sparkSession, path)
+        total += fs.getFileStatus(hpath).getLen()
+    return total
+
+
 def list_partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
     """Partition folders ``column=value`` directly below ``path``: value -> folder."""
     fs, hpath = _fs(spark, path)
