@@ -68,17 +68,17 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     ids = spark.createDataFrame([(b,) for b, _ in files], "batch_id long")
     # exports are written file by file, so the range lets the scan skip most of the others
     span = F.col("batch_id").between(min(b for b, _ in files), max(b for b, _ in files))
-    rows = raw.where(span).join(ids, "batch_id", "left_semi")
-    # the run's rows are found in the exports once
-    rows = store.stage(rows.select(*DISH_ORDERS.fieldNames()), "rows", version)
+    # broadcast: one id for each file of the run, so the export rows stay where they are read
+    rows = raw.where(span).join(F.broadcast(ids), "batch_id", "left_semi").select(*DISH_ORDERS.fieldNames())
+    keys = store.stage(rows.select("line_id", "batch_id"), "keys", version)
 
-    incoming = store.stage(latest_versions(rows).select(*DISH_ORDERS.fieldNames()), "incoming", version)
     previous = store.stage(
-        stored_rows(store, snap, VERSIONS, DISH_ORDERS, incoming.select("line_id"), _month()),
+        stored_rows(store, snap, VERSIONS, DISH_ORDERS, keys.select("line_id"), _month()),
         "previous", version)
-    merged = store.stage(latest_versions(previous.unionByName(incoming))
+    merged = store.stage(latest_versions(previous.unionByName(rows))
                          .select(*DISH_ORDERS.fieldNames()), "merged", version)
-    touched = merged.select("line_id")
+    # the stored lines that this run replaces: far fewer than it brings
+    replaced = previous.select("line_id")
 
     parts = {name: dict(by_part) for name, by_part in snap.parts.items()}
     # validation is a projection over the staged versions, so it is cheap to repeat
@@ -97,7 +97,7 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
 
     # 1. latest versions of touched partitions
     kept = store.read(snap, VERSIONS, DISH_ORDERS, version_parts).join(
-        touched, "line_id", "left_anti")
+        replaced, "line_id", "left_anti")
     written = store.write_parts(kept.unionByName(merged), VERSIONS, version, _month())
     live = parts.setdefault(VERSIONS, {})
     for p in version_parts:
@@ -106,7 +106,7 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
 
     # 2. fact partitions of touched months
     fact_schema = star.build_fact_orders(new_clean).schema
-    kept_fact = store.read(snap, FACT, fact_schema, fact_parts).join(touched, "line_id", "left_anti")
+    kept_fact = store.read(snap, FACT, fact_schema, fact_parts).join(replaced, "line_id", "left_anti")
     new_fact = kept_fact.unionByName(star.build_fact_orders(new_clean))
     written = store.write_parts(new_fact, FACT, version, month_part("date_id"))
     live = parts.setdefault(FACT, {})
@@ -155,7 +155,7 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
         live.update(written)
 
     # 5. log the files of this run and commit
-    per_file = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_file = keys.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()
     counts = {r.batch_id: r.n for r in per_file}
     log = list(snap.log) + [(b, at, int(counts.get(b, 0))) for b, at in files]
     store.commit(version, parts, log)
