@@ -118,3 +118,12 @@ def test_city_clusters_reduce_spread(spark, data_root):
     within = sum(((x[labels == c] - x[labels == c].mean(axis=0)) ** 2).sum()
                  for c in set(labels))
     assert len(set(labels)) > 1 and within < total
+
+
+def test_rating_features_are_joined_once(spark, data_root):
+    from thali.operators.modeling import encoded_features
+    lines = clean_lines(spark, f"{data_root}/sf0.001")
+    features, names = encoded_features(lines, F.col("rating").cast("double"))
+    assert "Join" not in features._jdf.queryExecution().executedPlan().toString()
+    assert features.count() == lines.count()
+    assert features.where(" OR ".join(f"{name} IS NULL" for name in names)).isEmpty()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.calendar import month_index
+from thali.session import new_work_path
 
 HOLDOUT_MODULUS = 5
 FOLDS = 4
@@ -47,7 +48,12 @@ def encoded_features(lines: DataFrame, target: F.Column) -> tuple[DataFrame, lis
 
     ``target`` is a numeric column known for training lines only (null
     elsewhere).  Returns the frame and the feature column names.
+
+    The features are stored, as training and scoring both read them.  So are
+    the statistics of each key: Spark then knows their size, and doesn't
+    shuffle all lines to meet a small table.
     """
+    spark, root = lines.sparkSession, new_work_path(lines.sparkSession, "rating-features")
     fold = F.pmod(F.xxhash64("line_id"), F.lit(FOLDS)).cast("int")
     base = lines.withColumn("__y", F.when(~is_held_out(), target)).withColumn("__fold", fold)
     train = base.where(F.col("__y").isNotNull())
@@ -63,7 +69,8 @@ def encoded_features(lines: DataFrame, target: F.Column) -> tuple[DataFrame, lis
             F.array(*[F.sum(F.when(F.col("__fold") == f, F.col("__y")).otherwise(0.0))
                       for f in range(FOLDS)]).alias("__fs"),
             F.array(*[F.count_if(F.col("__fold") == f) for f in range(FOLDS)]).alias("__fn"))
-        out = out.join(stats, list(keys), "left")
+        stats.write.parquet(f"{root}/{name}")
+        out = out.join(spark.read.schema(stats.schema).parquet(f"{root}/{name}"), list(keys), "left")
         s = F.coalesce(F.col("__s"), F.lit(0.0)) - F.when(
             own, F.coalesce(F.element_at("__fs", F.col("__fold") + 1), F.lit(0.0))).otherwise(0.0)
         n = F.coalesce(F.col("__n"), F.lit(0)) - F.when(
@@ -72,7 +79,9 @@ def encoded_features(lines: DataFrame, target: F.Column) -> tuple[DataFrame, lis
         out = out.withColumn(f"enc_{name}", enc).drop("__s", "__n", "__fs", "__fn")
         names.append(f"enc_{name}")
     out = out.withColumn("log_price", F.log1p(F.col("price_inr").cast("double")))
-    return out, [*names, "log_price"]
+    names.append("log_price")
+    out.select("line_id", "__y", *names).write.parquet(f"{root}/lines")
+    return spark.read.parquet(f"{root}/lines"), names
 
 
 def rating_prediction(lines: DataFrame, model_path: str | None = None) -> DataFrame:
