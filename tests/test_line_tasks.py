@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from thali.operators import cleaning
+from thali.plans import incremental
 from thali.sources.schemas import DISH_ORDERS
+from thali.sources.snapshots import SnapshotStore
+from thali.streaming import lines
 
 
-def _stored_lines(spark, folder, lines: int):
+def _stored_lines(spark, folder, count: int):
     """Made-up export rows: every line twice, the later version with a higher price."""
-    given = {"line_id": F.col("id") % lines, "batch_id": F.floor(F.col("id") / lines),
-             "ingested_at": F.timestamp_seconds(F.col("id")), "price_inr": F.floor(F.col("id") / lines) + 1}
-    rows = spark.range(2 * lines).select(*[
+    given = {"line_id": F.col("id") % count, "batch_id": F.floor(F.col("id") / count),
+             "ingested_at": F.timestamp_seconds(F.col("id")), "price_inr": F.floor(F.col("id") / count) + 1}
+    rows = spark.range(2 * count).select(*[
         given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in DISH_ORDERS.fields])
     rows.write.parquet(str(folder))
     return spark.read.schema(DISH_ORDERS).parquet(str(folder))
@@ -27,3 +30,26 @@ def test_more_stored_rows_get_more_tasks_of_the_same_size(spark, tmp_path, monke
     latest = cleaning.latest_versions(large)
     assert latest.count() == 20_000
     assert latest.where("price_inr <> 2 OR batch_id <> 1").isEmpty()
+
+
+def test_merges_resolve_versions_of_all_rows_once(spark, tmp_path, monkeypatch):
+    """An incremental run and a micro-batch each shuffle their export rows once."""
+    rows = _stored_lines(spark, tmp_path / "exports" / "dish_orders.parquet", 100).where("line_id >= 0")
+    resolved = []
+
+    def counted(raw):
+        resolved.append(raw)
+        return cleaning.latest_versions(raw)
+
+    monkeypatch.setattr(incremental, "latest_versions", counted)
+    monkeypatch.setattr(lines, "latest_versions", counted)
+    files = [(b, None) for b in (0, 1)]
+    store = SnapshotStore(spark, str(tmp_path / "loaded"))
+    incremental.load_run(spark, store, rows, files[:1])
+    incremental.load_run(spark, store, rows, files[1:])
+    assert len(resolved) == 2
+    kept = incremental.read_loaded(store, incremental.VERSIONS, DISH_ORDERS)
+    assert kept.count() == 100 and kept.where("price_inr <> 2").isEmpty()
+
+    lines.stream_lines(spark, str(tmp_path / "exports"), "dish_orders.parquet", str(tmp_path / "streamed"))
+    assert len(resolved) == 3

@@ -44,11 +44,10 @@ def _month() -> F.Column:
 def merge_lines(store: SnapshotStore, with_daily: bool):
     """The micro-batch merge for the line stream."""
     def merge(batch: DataFrame, snap: Snapshot, version: int, parts: dict) -> None:
-        incoming = latest_versions(batch).select(*DISH_ORDERS.fieldNames())
         previous = store.stage(
-            stored_rows(store, snap, VERSIONS, DISH_ORDERS, incoming.select("line_id"), _month()),
+            stored_rows(store, snap, VERSIONS, DISH_ORDERS, batch.select("line_id"), _month()),
             "previous", version)
-        merged = latest_versions(previous.unionByName(incoming)).select(*DISH_ORDERS.fieldNames())
+        merged = latest_versions(previous.unionByName(batch)).select(*DISH_ORDERS.fieldNames())
         merged = store.stage(merged, "merged", version)
 
         before = sorted({r.p for r in previous.select(_month().alias("p")).distinct().collect()})
