@@ -21,12 +21,21 @@ def withdraw_files(loaded: Star, raw: DataFrame, files: DataFrame, target: str)
     cleaned again.  Returns one row for each: line_id, in_star, batch_id.
     """
     spark = raw.sparkSession
-    current = raw.repartition("line_id").groupBy("line_id").agg(
-        F.max(F.struct("ingested_at", "batch_id"))["batch_id"].alias("batch_id"))
-    current.join(files, "batch_id", "left_semi").select("line_id").write.parquet(f"{target}/withdrawn_lines")
-    lines = spark.read.parquet(f"{target}/withdrawn_lines")
+    files.select("batch_id").distinct().write.parquet(f"{target}/withdrawn_files")
+    files = spark.read.parquet(f"{target}/withdrawn_files")
+    versions = raw.select("line_id", "ingested_at", "batch_id").join(
+        files.withColumn("withdrawn", F.lit(True)), "batch_id", "left").repartition("line_id")
+    affected = versions.groupBy("line_id").agg(
+        F.max(F.struct("ingested_at", "batch_id", "withdrawn"))["withdrawn"].alias("withdrawn"),
+        (F.count_if(F.col("withdrawn").isNull()) > 0).alias("has_other")).where("withdrawn").select("line_id", "has_other")
+    affected.write.parquet(f"{target}/withdrawn_lines")
+    affected = spark.read.parquet(f"{target}/withdrawn_lines")
+    lines = affected.select("line_id")
+    # few lines have a version in other files; stored apart, they needn't have all export rows moved to meet them
+    affected.where("has_other").select("line_id").write.parquet(f"{target}/returning_lines")
+    returning = spark.read.parquet(f"{target}/returning_lines")
 
-    others = raw.join(files, "batch_id", "left_anti").join(lines, "line_id", "left_semi")
+    others = raw.join(files, "batch_id", "left_anti").join(returning, "line_id", "left_semi")
     clean_versions(latest_versions(others)).write.parquet(f"{target}/restored_lines")
     restored = spark.read.parquet(f"{target}/restored_lines")
 

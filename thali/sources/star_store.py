@@ -29,12 +29,12 @@ class Star:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one table as Parquet to a new folder."""
-    writer = df.write
-    if partition_by:
-        # one task per partition value, split further where it is large
-        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write one table as Parquet to a new folder.
+
+    Rows are written where they are: for partitions with few values, such as
+    years, a file for each task and value costs less than moving all rows.
+    """
+    df.write.partitionBy(*partition_by).parquet(path)
 
 
 def read_star(spark: SparkSession, path: str) -> Star:
