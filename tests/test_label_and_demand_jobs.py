@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck_connection, normalized
 from thali.operators.anomalies import city_demand_anomalies
-from thali.operators.labels import STANDARDIZE_ORDER_LABELS_SQL, replaced_spellings
+from thali.operators.labels import STANDARDIZE_ORDER_LABELS_SQL, replaced_spellings, standardize_labels, store_spellings
 from thali.operators.outlets import current_outlets, outlet_history, recover_outlet_ids
 from thali.plans import outlets as outlet_jobs
 from thali.plans.cleaning import standardize_order_labels
@@ -26,6 +26,26 @@ def test_labels_have_one_spelling(spark, data_root, table_set):
     assert replaced_spellings(lines).isEmpty()
 
 
+def test_lines_move_only_for_columns_with_many_spellings(spark, scratch):
+    # restaurant names have 5,000 spellings to replace, cities one
+    names = spark.range(5000).selectExpr("'restaurant_name' AS column_name", "concat('NAME ', id) AS spelling",
+                                         "concat('Name ', id) AS standard")
+    replaced = names.union(spark.createDataFrame([("city", "PUNE", "Pune")], names.schema))
+    lines = spark.range(5000).selectExpr(
+        "id AS line_id", "current_date() AS order_date", "'S' AS state", "IF(id < 0, 'X', 'PUNE') AS city", "'L' AS location",
+        "concat('NAME ', id) AS restaurant_name", "'C' AS category", "'D' AS dish_name", "id AS outlet_id",
+        "1 AS price_inr", "1 AS rating", "1 AS rating_count")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        got = standardize_labels(lines, store_spellings(replaced, f"{scratch}/replaced"))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 1), plan
+    assert got.where("city = 'Pune' AND restaurant_name = concat('Name ', line_id)").count() == 5000
+
+
 def test_quiet_and_busy_days(spark):
     start = dt.date(2024, 1, 1)
     # ten orders a day, but none on day 30 and forty on day 40

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thali.operators.cleaning import CLEAN_LINES_CTE
+from thali.sources.files import list_partitions
 from thali.sources.schemas import LABEL_COLUMNS
 
 STANDARD_COLUMNS = ("line_id", "order_date", *LABEL_COLUMNS, "outlet_id", "price_inr", "rating", "rating_count")
@@ -28,15 +29,27 @@ def replaced_spellings(lines: DataFrame) -> DataFrame:
         "column_name", "spelling", "standard")
 
 
-def standardize_labels(lines: DataFrame, replaced: DataFrame) -> DataFrame:
+def store_spellings(replaced: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Write ``replaced`` to ``path`` and read the spellings of each label column back.
+
+    Each column has its own folder, so Spark knows how many spellings it has.
+    Columns that need no replacement are left out.
+    """
+    replaced.write.partitionBy("column_name").parquet(path)
+    spark = replaced.sparkSession
+    return {name: spark.read.schema("spelling string, standard string").parquet(folder)
+            for name, folder in list_partitions(spark, path, "column_name").items()}
+
+
+def standardize_labels(lines: DataFrame, replaced: dict[str, DataFrame]) -> DataFrame:
     """``lines`` with every spelling in ``replaced`` exchanged for its standard.
 
     Only replaced spellings take part in the joins, so Spark can broadcast
-    them while they are few, and splits hot labels where it can't.
+    them while they are few, and splits hot labels where it can't.  Then it
+    moves all lines, but only for the columns with very many spellings.
     """
-    for name in LABEL_COLUMNS:
-        known = replaced.where(F.col("column_name") == name).select(
-            F.col("spelling").alias(name), F.col("standard").alias("__standard"))
+    for name, spellings in replaced.items():
+        known = spellings.select(F.col("spelling").alias(name), F.col("standard").alias("__standard"))
         lines = lines.join(known, name, "left").withColumn(
             name, F.coalesce("__standard", name)).drop("__standard")
     return lines.select(*STANDARD_COLUMNS)
