@@ -127,3 +127,22 @@ def test_rating_features_are_joined_once(spark, data_root):
     assert "Join" not in features._jdf.queryExecution().executedPlan().toString()
     assert features.count() == lines.count()
     assert features.where(" OR ".join(f"{name} IS NULL" for name in names)).isEmpty()
+
+
+def test_lines_move_once_for_outlets_and_restaurants(spark):
+    from thali.operators.modeling import ENCODED_KEYS, join_encodings
+    lines = spark.range(1000).selectExpr(
+        "id AS line_id", "'S' AS state", "'C' AS city", "'L' AS location", "'C' AS category", "'D' AS dish_name",
+        "IF(id % 2 = 0, id, NULL) AS outlet_id", "concat('R', id) AS restaurant_name", "CAST(id % 4 AS INT) AS __fold",
+        "IF(id % 5 < 4, 1.0D, NULL) AS __y")
+    encodings = {name: lines.select(*keys).distinct().selectExpr("*", f"array(0D, 1D, 2D, 3D, 4D) AS enc_{name}")
+                 for name, keys in ENCODED_KEYS}
+    got = join_encodings(lines, encodings, F.lit(9.0))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    # of the joins with lines, only the last has an outlet or restaurant on its other side
+    joined = [row for row in plan.splitlines() if "Join LeftOuter" in row]
+    assert sum("<=>" in row for row in joined) == 1 and len(joined) == 7, plan
+    place = "IF(__y IS NULL, 4, __fold)"
+    wrong = [f"enc_{name} <> {place}" for name in ("restaurant", "location", "city", "cuisine", "dish")]
+    assert got.count() == 1000
+    assert got.where(" OR ".join([*wrong, f"enc_outlet <> IF(outlet_id IS NULL, 9, {place})"])).isEmpty()

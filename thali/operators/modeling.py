@@ -10,13 +10,15 @@ out: their ratings are used for nothing but evaluation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.calendar import month_index
@@ -43,6 +45,47 @@ def is_held_out(line_id: str = "line_id") -> F.Column:
     return F.pmod(F.col(line_id), F.lit(HOLDOUT_MODULUS)) == 0
 
 
+def _encodings(train: DataFrame, keys: tuple[str, ...], prior: Column, name: str) -> DataFrame:
+    """The mean of ``__y`` for each value of ``keys``, shrunk towards ``prior``.
+
+    Column ``name`` lists it without each fold in turn and then for all folds.
+    """
+    stats = train.groupBy(*keys).agg(
+        F.sum("__y").alias("__s"), F.count(F.lit(1)).alias("__n"),
+        *[F.sum(F.when(F.col("__fold") == f, F.col("__y")).otherwise(0.0)).alias(f"__s{f}") for f in range(FOLDS)],
+        *[F.count_if(F.col("__fold") == f).alias(f"__n{f}") for f in range(FOLDS)])
+    without = [(F.col("__s") - F.col(f"__s{f}"), F.col("__n") - F.col(f"__n{f}")) for f in range(FOLDS)]
+    return stats.select(*keys, F.array(*[
+        (s + F.lit(SHRINK) * prior) / (n.cast("double") + F.lit(SHRINK))
+        for s, n in [*without, (F.col("__s"), F.col("__n"))]]).alias(name))
+
+
+def join_encodings(base: DataFrame, encodings: dict[str, DataFrame], prior: Column) -> DataFrame:
+    """``base`` with a column for each context key of ``encodings``: the value that leaves out the line's fold.
+
+    Outlets and restaurants can be too many to broadcast.  Their pairs meet
+    both tables first, so that all lines move once for the two.  Keys with
+    few values come first, as their labels then needn't move.
+    """
+    pair = ["outlet_id", "restaurant_name"]
+    both = base.select(*pair).distinct()
+    for name in ("outlet", "restaurant"):
+        both = both.join(encodings[name], list(dict(ENCODED_KEYS)[name]), "left")
+    both = both.withColumnsRenamed({c: f"__{c}" for c in pair})
+    out = base
+    for name in ("location", "city", "cuisine", "dish"):
+        out = _own_value(out.join(encodings[name], list(dict(ENCODED_KEYS)[name]), "left"), name, prior)
+    # outlet ids may be null
+    out = out.join(both, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in pair]), "left")
+    return _own_value(_own_value(out, "outlet", prior), "restaurant", prior)
+
+
+def _own_value(lines: DataFrame, name: str, prior: Column) -> DataFrame:
+    """Reduce the encodings of one key to the one for each line; ``prior`` where the key has none."""
+    place = F.when(F.col("__y").isNotNull(), F.col("__fold") + 1).otherwise(FOLDS + 1)
+    return lines.withColumn(f"enc_{name}", F.coalesce(F.element_at(f"enc_{name}", place), prior))
+
+
 def encoded_features(lines: DataFrame, target: F.Column) -> tuple[DataFrame, list[str]]:
     """Lines with one shrunk target encoding per context key.
 
@@ -50,36 +93,22 @@ def encoded_features(lines: DataFrame, target: F.Column) -> tuple[DataFrame, lis
     elsewhere).  Returns the frame and the feature column names.
 
     The features are stored, as training and scoring both read them.  So are
-    the statistics of each key: Spark then knows their size, and doesn't
+    the encodings of each key: Spark then knows their size, and doesn't
     shuffle all lines to meet a small table.
     """
     spark, root = lines.sparkSession, new_work_path(lines.sparkSession, "rating-features")
     fold = F.pmod(F.xxhash64("line_id"), F.lit(FOLDS)).cast("int")
     base = lines.withColumn("__y", F.when(~is_held_out(), target)).withColumn("__fold", fold)
     train = base.where(F.col("__y").isNotNull())
-    prior = train.select(F.avg("__y")).scalar()
-    out = base
-    names = []
-    own = F.col("__y").isNotNull()
+    prior = F.lit(train.select(F.avg("__y")).first()[0]).cast("double")
+    encodings = {}
     for name, keys in ENCODED_KEYS:
-        # one aggregate per key: totals and per-fold sums side by side, so
-        # each line meets its key's statistics in a single join
-        stats = train.groupBy(*keys).agg(
-            F.sum("__y").alias("__s"), F.count(F.lit(1)).alias("__n"),
-            F.array(*[F.sum(F.when(F.col("__fold") == f, F.col("__y")).otherwise(0.0))
-                      for f in range(FOLDS)]).alias("__fs"),
-            F.array(*[F.count_if(F.col("__fold") == f) for f in range(FOLDS)]).alias("__fn"))
-        stats.write.parquet(f"{root}/{name}")
-        out = out.join(spark.read.schema(stats.schema).parquet(f"{root}/{name}"), list(keys), "left")
-        s = F.coalesce(F.col("__s"), F.lit(0.0)) - F.when(
-            own, F.coalesce(F.element_at("__fs", F.col("__fold") + 1), F.lit(0.0))).otherwise(0.0)
-        n = F.coalesce(F.col("__n"), F.lit(0)) - F.when(
-            own, F.coalesce(F.element_at("__fn", F.col("__fold") + 1), F.lit(0))).otherwise(0)
-        enc = (s.cast("double") + F.lit(SHRINK) * prior) / (n.cast("double") + F.lit(SHRINK))
-        out = out.withColumn(f"enc_{name}", enc).drop("__s", "__n", "__fs", "__fn")
-        names.append(f"enc_{name}")
-    out = out.withColumn("log_price", F.log1p(F.col("price_inr").cast("double")))
-    names.append("log_price")
+        values = _encodings(train, keys, prior, f"enc_{name}")
+        values.write.parquet(f"{root}/{name}")
+        encodings[name] = spark.read.schema(values.schema).parquet(f"{root}/{name}")
+    names = [*[f"enc_{name}" for name, _ in ENCODED_KEYS], "log_price"]
+    out = join_encodings(base, encodings, prior).withColumn(
+        "log_price", F.log1p(F.col("price_inr").cast("double")))
     out.select("line_id", "__y", *names).write.parquet(f"{root}/lines")
     return spark.read.parquet(f"{root}/lines"), names
 
