@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from thali.operators import cleaning
 from thali.plans import incremental
+from thali.sources import snapshots
 from thali.sources.schemas import DISH_ORDERS
 from thali.sources.snapshots import SnapshotStore
 from thali.streaming import lines
@@ -53,3 +54,26 @@ def test_merges_resolve_versions_of_all_rows_once(spark, tmp_path, monkeypatch):
 
     lines.stream_lines(spark, str(tmp_path / "exports"), "dish_orders.parquet", str(tmp_path / "streamed"))
     assert len(resolved) == 3
+
+
+def test_a_load_writes_only_what_it_brings(spark, tmp_path, monkeypatch):
+    """A correction is stored as one row; the stored lines around it are not written again."""
+    rows = _stored_lines(spark, tmp_path / "exports", 1_000).where("batch_id = 0 OR line_id = 7")
+    monkeypatch.setattr(snapshots, "MOST_PIECES", 2)
+    store = SnapshotStore(spark, str(tmp_path / "loaded"))
+    incremental.load_run(spark, store, rows, [(0, None)])
+    first = set(store.latest().parts[incremental.VERSIONS].values())
+    incremental.load_run(spark, store, rows, [(1, None)])
+    added = set(store.latest().parts[incremental.VERSIONS].values()) - first
+    assert first < set(store.latest().parts[incremental.VERSIONS].values())
+    assert spark.read.parquet(*added).count() == 1
+
+    def prices():
+        kept = incremental.read_loaded(store, incremental.VERSIONS, DISH_ORDERS)
+        return {(r.price_inr, r.n) for r in kept.groupBy("price_inr").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    assert prices() == {(1, 999), (2, 1)}
+    # one piece too many: the current rows become one piece
+    incremental.load_run(spark, store, rows, [(2, None)])
+    assert len(store.latest().parts[incremental.VERSIONS]) == 1
+    assert prices() == {(1, 999), (2, 1)}

@@ -3,8 +3,8 @@
 Each run takes the next export files in arrival order and
   1. resolves the latest version of every line they touch against the
      stored latest versions (a later file may carry an older version),
-  2. rewrites only the months holding touched lines, in the latest
-     versions and in the fact,
+  2. adds the new versions and fact rows as a piece of their own and lists
+     the stored rows that they replace,
   3. appends new dimension rows and drops rows no fact row uses any more
      (ids are hashes of natural keys, so existing ids never change),
   4. optionally recomputes the monthly report for the months touched,
@@ -26,8 +26,8 @@ from thali.operators import star
 from thali.operators.cleaning import clean_versions, latest_versions
 from thali.plans.star import StarLoadError
 from thali.session import new_work_path
-from thali.sources.schemas import DISH_ORDERS
-from thali.sources.snapshots import Snapshot, SnapshotStore, stored_rows
+from thali.sources.schemas import DISH_ORDERS, FACT_ORDERS
+from thali.sources.snapshots import Snapshot, SnapshotStore, add_piece, line_changes
 from thali.sources.tables import read_table
 
 VERSIONS = "latest_versions"
@@ -46,11 +46,9 @@ def _month() -> F.Column:
     return month_part(date_id("order_date"))
 
 
-def _line_counts(clean: DataFrame, dim: star.Dimension, sign: int, fields: list[str]) -> DataFrame:
-    """Dimension rows of ``clean`` with their number of lines times ``sign``."""
-    per = clean.groupBy(*dim.natural_key).agg((F.count(F.lit(1)) * F.lit(sign)).alias("lines"))
-    build = star.DIMENSION_BUILDERS[dim.name]
-    return build(clean).join(per, list(dim.natural_key)).select(*fields)
+def _line_counts(clean: DataFrame, dim: star.Dimension, sign: int) -> DataFrame:
+    """The natural keys of ``dim`` in ``clean`` lines, each line counting as ``sign``."""
+    return clean.select(*dim.natural_key, F.lit(sign).cast("long").alias("lines"))
 
 
 def pending_files(spark: SparkSession, store: SnapshotStore, batches: DataFrame) -> list[tuple]:
@@ -70,67 +68,32 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
     span = F.col("batch_id").between(min(b for b, _ in files), max(b for b, _ in files))
     # broadcast: one id for each file of the run, so the export rows stay where they are read
     rows = raw.where(span).join(F.broadcast(ids), "batch_id", "left_semi").select(*DISH_ORDERS.fieldNames())
-    keys = store.stage(rows.select("line_id", "batch_id"), "keys", version)
-
-    previous = store.stage(
-        stored_rows(store, snap, VERSIONS, DISH_ORDERS, keys.select("line_id"), _month()),
-        "previous", version)
-    merged = store.stage(latest_versions(previous.unionByName(rows))
-                         .select(*DISH_ORDERS.fieldNames()), "merged", version)
-    # the stored lines that this run replaces: far fewer than it brings
-    replaced = previous.select("line_id")
-
     parts = {name: dict(by_part) for name, by_part in snap.parts.items()}
-    # validation is a projection over the staged versions, so it is cheap to repeat
-    old_clean = clean_versions(previous)
+
+    # 1. latest versions: only lines with several rows are resolved
+    changes = line_changes(store, snap, VERSIONS, DISH_ORDERS, rows)
+    resolved = latest_versions(changes.previous.unionByName(changes.repeated)).select(*DISH_ORDERS.fieldNames())
+    merged = add_piece(store, snap, parts, VERSIONS, changes.single.unionByName(resolved), changes.replaced)
+    # validation is a projection over the stored versions, so it is cheap to repeat
+    old_clean = clean_versions(changes.previous)
     new_clean = clean_versions(merged)
 
-    # partitions touched: order months of old and new versions, and of the
-    # valid ones among them for the fact; one small collect
-    def tagged(versions: DataFrame, valid: DataFrame) -> DataFrame:
-        return versions.select(_month().alias("p"), F.lit(False).alias("fact")).unionByName(
-            valid.select(_month().alias("p"), F.lit(True).alias("fact")))
-    touched_parts = tagged(previous, old_clean).unionByName(tagged(merged, new_clean)) \
-        .distinct().collect()
-    version_parts = sorted({r.p for r in touched_parts if not r.fact})
-    fact_parts = sorted({r.p for r in touched_parts if r.fact})
-
-    # 1. latest versions of touched partitions
-    kept = store.read(snap, VERSIONS, DISH_ORDERS, version_parts).join(
-        replaced, "line_id", "left_anti")
-    written = store.write_parts(kept.unionByName(merged), VERSIONS, version, _month())
-    live = parts.setdefault(VERSIONS, {})
-    for p in version_parts:
-        live.pop(p, None)
-    live.update(written)
-
-    # 2. fact partitions of touched months
-    fact_schema = star.build_fact_orders(new_clean).schema
-    kept_fact = store.read(snap, FACT, fact_schema, fact_parts).join(replaced, "line_id", "left_anti")
-    new_fact = kept_fact.unionByName(star.build_fact_orders(new_clean))
-    written = store.write_parts(new_fact, FACT, version, month_part("date_id"))
-    live = parts.setdefault(FACT, {})
-    for p in fact_parts:
-        live.pop(p, None)
-    live.update(written)
+    # 2. their fact rows
+    add_piece(store, snap, parts, FACT, star.build_fact_orders(new_clean), changes.replaced)
 
     # 3. dimensions: fact rows per id change by the touched lines only, so
     #    per-id line counts updated by deltas tell which rows to add or drop
     #    without scanning the fact
     for dim in star.DIMENSIONS:
-        build = star.DIMENSION_BUILDERS[dim.name]
-        columns = build(new_clean).schema
-        ref_schema = T.StructType([*columns.fields, T.StructField("lines", T.LongType())])
-        fields = ref_schema.fieldNames()
+        ref_schema = _line_counts(new_clean, dim, 1).schema
         refs = (store.read(snap, f"refs_{dim.name}", ref_schema)
-                .unionByName(_line_counts(new_clean, dim, 1, fields))
-                .unionByName(_line_counts(old_clean, dim, -1, fields))
-                .groupBy(*columns.fieldNames()).agg(F.sum("lines").cast("long").alias("lines"))
+                .unionByName(_line_counts(new_clean, dim, 1))
+                .unionByName(_line_counts(old_clean, dim, -1))
+                .groupBy(*dim.natural_key).agg(F.sum("lines").cast("long").alias("lines"))
                 .where(F.col("lines") > 0))
         parts[f"refs_{dim.name}"] = store.write_parts(refs, f"refs_{dim.name}", version, None)
         stored_refs = store.read(_with(snap, parts), f"refs_{dim.name}", ref_schema)
-        parts[dim.name] = store.write_parts(stored_refs.select(*columns.fieldNames()), dim.name,
-                                            version, None)
+        parts[dim.name] = store.write_parts(star.DIMENSION_BUILDERS[dim.name](stored_refs), dim.name, version, None)
     dims = {d.name: store.read(_with(snap, parts), d.name, star.DIMENSION_BUILDERS[d.name](
         new_clean).schema) for d in star.DIMENSIONS}
     problems = reduce(DataFrame.unionByName, [
@@ -141,21 +104,22 @@ def load_run(spark: SparkSession, store: SnapshotStore, raw: DataFrame,
 
     # 4. monthly report for touched months
     if with_report:
-        # the touched fact partitions are whole months
+        months = sorted({r.p for r in old_clean.select(_month().alias("p")).unionByName(
+            new_clean.select(_month().alias("p"))).distinct().collect()})
         month = (F.floor(F.col("date_id") / 100) % 100).cast("int").alias("month")
-        recomputed = store.read(_with(snap, parts), FACT, fact_schema, fact_parts).groupBy(
+        recomputed = store.read(_with(snap, parts), FACT, FACT_ORDERS).where(month_part("date_id").isin(months)).groupBy(
             "year", month).agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.sum("price_inr").cast("decimal(22,2)").alias("total_revenue"))
         written = store.write_parts(recomputed, REPORT, version,
                                     (F.col("year") * 100 + F.col("month")).cast("string"))
         live = parts.setdefault(REPORT, {})
-        for p in fact_parts:
+        for p in months:
             live.pop(p, None)
         live.update(written)
 
     # 5. log the files of this run and commit
-    per_file = keys.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_file = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()
     counts = {r.batch_id: r.n for r in per_file}
     log = list(snap.log) + [(b, at, int(counts.get(b, 0))) for b, at in files]
     store.commit(version, parts, log)
