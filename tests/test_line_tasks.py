@@ -77,3 +77,16 @@ def test_a_load_writes_only_what_it_brings(spark, tmp_path, monkeypatch):
     incremental.load_run(spark, store, rows, [(2, None)])
     assert len(store.latest().parts[incremental.VERSIONS]) == 1
     assert prices() == {(1, 999), (2, 1)}
+
+
+def test_a_micro_batch_writes_only_what_it_brings(spark, tmp_path):
+    rows = _stored_lines(spark, tmp_path / "exports", 1_000)
+    incoming = tmp_path / "incoming"
+    rows.where("batch_id = 0").coalesce(1).write.parquet(str(incoming))
+    lines.stream_lines(spark, str(incoming), "*.parquet", str(tmp_path / "streamed"))
+    rows.where("batch_id = 1 AND line_id = 7").coalesce(1).write.mode("append").parquet(str(incoming))
+    store = lines.stream_lines(spark, str(incoming), "*.parquet", str(tmp_path / "streamed"))
+    pieces = store.latest().parts[lines.VERSIONS]
+    assert [spark.read.parquet(p).count() for _, p in sorted(pieces.items())] == [1_000, 1]
+    rejected = store.read(store.latest(), lines.QUARANTINE, lines.QUARANTINE_SCHEMA)
+    assert rejected.count() == 1_000 and rejected.where("batch_id = 1").count() == 1

@@ -213,20 +213,6 @@ def add_piece(store: SnapshotStore, snap: Snapshot, parts: dict[str, dict[str, s
     return store.spark.read.schema(schema).parquet(added)
 
 
-def stored_rows(store: SnapshotStore, snap: Snapshot, name: str, schema: T.StructType,
-                keys: DataFrame, part_col: F.Column) -> DataFrame:
-    """Stored rows with one of ``keys``.
-
-    Only the keys and the partition column are read from the whole table;
-    full rows are read from the partitions found to hold them, and meet only
-    the keys found there.
-    """
-    found = store.read(snap, name, schema).join(keys, keys.columns, "left_semi")
-    found = store.stage(found.select(*keys.columns, part_col.alias(PART)), f"found_{name}", snap.version + 1)
-    parts = [r[PART] for r in found.select(PART).distinct().collect()]
-    return store.read(snap, name, schema, parts).join(found.select(*keys.columns), keys.columns, "left_semi")
-
-
 def upsert(store: SnapshotStore, snap: Snapshot, parts: dict[str, dict[str, str]], version: int,
            name: str, schema: T.StructType, keys: list[str], part_col: F.Column,
            updates: DataFrame, removed_keys: DataFrame | None = None,

@@ -1,9 +1,9 @@
 """Streaming dish lines: current clean lines, quarantine and daily KPIs.
 
 Every micro-batch resolves the latest version of the lines it touches
-against the stored latest versions, upserts the clean lines, moves lines
-whose latest version is invalid to the quarantine, and recomputes the daily
-orders and revenue of every order date it touched, however late the line.
+against the stored latest versions, adds the clean lines, moves lines whose
+latest version is invalid to the quarantine, and recomputes the daily orders
+and revenue of every order date it touched, however late the line.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from thali.functions.calendar import date_id, month_part, utc_date
 from thali.operators.cleaning import LATE_AFTER_DAYS, _finish_clean, latest_versions, validate
 from thali.sources.schemas import CLEAN_LINES, CLEAN_COLUMNS, DISH_ORDERS, REVENUE
-from thali.sources.snapshots import Snapshot, SnapshotStore, stored_rows, upsert
+from thali.sources.snapshots import Snapshot, SnapshotStore, add_piece, line_changes, upsert
 from thali.streaming.runner import file_stream, run_merge_stream
 
 VERSIONS = "latest_versions"
@@ -44,28 +44,20 @@ def _month() -> F.Column:
 def merge_lines(store: SnapshotStore, with_daily: bool):
     """The micro-batch merge for the line stream."""
     def merge(batch: DataFrame, snap: Snapshot, version: int, parts: dict) -> None:
-        previous = store.stage(
-            stored_rows(store, snap, VERSIONS, DISH_ORDERS, batch.select("line_id"), _month()),
-            "previous", version)
-        merged = latest_versions(previous.unionByName(batch)).select(*DISH_ORDERS.fieldNames())
-        merged = store.stage(merged, "merged", version)
-
-        before = sorted({r.p for r in previous.select(_month().alias("p")).distinct().collect()})
-        upsert(store, snap, parts, version, VERSIONS, DISH_ORDERS, ["line_id"], _month(), merged,
-               old_parts=before)
+        changes = line_changes(store, snap, VERSIONS, DISH_ORDERS, batch)
+        resolved = latest_versions(changes.previous.unionByName(changes.repeated)).select(*DISH_ORDERS.fieldNames())
+        merged = add_piece(store, snap, parts, VERSIONS, changes.single.unionByName(resolved), changes.replaced)
         checked = validate(merged)
-        clean = _finish_clean(checked.where(F.size("reasons") == 0)).select(*CLEAN_COLUMNS)
-        rejected = checked.where(F.size("reasons") > 0).select(*QUARANTINE_SCHEMA.fieldNames())
-        ids = merged.select("line_id")
-        upsert(store, snap, parts, version, CURRENT, CLEAN_LINES, ["line_id"], _month(),
-               clean, removed_keys=ids, old_parts=before)
-        upsert(store, snap, parts, version, QUARANTINE, QUARANTINE_SCHEMA, ["line_id"],
-               _month(), rejected, removed_keys=ids, old_parts=before)
+        clean = add_piece(store, snap, parts, CURRENT, _finish_clean(checked.where(F.size("reasons") == 0)).select(
+            *CLEAN_COLUMNS), changes.replaced)
+        add_piece(store, snap, parts, QUARANTINE, checked.where(F.size("reasons") > 0).select(
+            *QUARANTINE_SCHEMA.fieldNames()), changes.replaced)
         if with_daily:
-            dates = previous.select("order_date").union(clean.select("order_date")) \
+            dates = changes.previous.select("order_date").union(clean.select("order_date")) \
                 .where(F.col("order_date").isNotNull()).distinct()
+            dates = store.stage(dates, "dates", version)
             months = sorted({r.p for r in dates.select(_month().alias("p")).distinct().collect()})
-            now = store.read(Snapshot(version, parts, snap.log), CURRENT, CLEAN_LINES, months)
+            now = store.read(Snapshot(version, parts, snap.log), CURRENT, CLEAN_LINES)
             # broadcast: at most one row per calendar date
             daily = now.join(F.broadcast(dates), "order_date", "left_semi").groupBy(
                 "order_date").agg(F.count(F.lit(1)).alias("total_orders"),
