@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from thali.operators import cleaning
-from thali.plans import incremental
+from thali.plans import context, incremental
 from thali.sources import snapshots
-from thali.sources.schemas import DISH_ORDERS
+from thali.sources.schemas import DISH_ORDERS, LABEL_COLUMNS
 from thali.sources.snapshots import SnapshotStore
 from thali.streaming import lines
 
@@ -33,6 +33,26 @@ def test_more_stored_rows_get_more_tasks_of_the_same_size(spark, tmp_path, monke
     assert latest.where("price_inr <> 2 OR batch_id <> 1").isEmpty()
 
 
+def test_cleaning_moves_only_rows_of_lines_that_have_several(spark, tmp_path, monkeypatch):
+    rows = _stored_lines(spark, tmp_path / "exports", 1_000).where("batch_id = 0 OR line_id < 10")
+    labels = {c: F.lit(" a ") for c in LABEL_COLUMNS}
+    rows = rows.withColumns({**labels, "order_date": F.lit("1970-01-01").cast("date")})
+    rows = rows.withColumn("city", F.expr("CASE WHEN line_id % 5 > 0 THEN city END"))  # a fifth is rejected
+    moved = []
+
+    def counted(given):
+        moved.append(given.count())
+        return cleaning.latest_versions(given)
+
+    monkeypatch.setattr(context, "latest_versions", counted)
+    context.write_versions(rows, str(tmp_path / "written"))
+    assert len(moved) == 1 and 20 <= moved[0] < 30
+    stored = spark.read.schema(context.VALIDATED_LINES).parquet(str(tmp_path / "written"))
+    kept = {(r.line_id, int(r.price_inr), r.state, r.is_valid, tuple(r.reasons)) for r in stored.collect()}
+    assert kept == {(i, 2 if i < 10 else 1, "a", i % 5 > 0, () if i % 5 else ("missing_city",)) for i in range(1_000)}
+    assert stored.count() == 1_000
+
+
 def test_merges_resolve_versions_of_all_rows_once(spark, tmp_path, monkeypatch):
     """An incremental run and a micro-batch each shuffle their export rows once."""
     rows = _stored_lines(spark, tmp_path / "exports" / "dish_orders.parquet", 100).where("line_id >= 0")

@@ -1,6 +1,6 @@
 """Clean dish lines shared by all reports of a session.
 
-Resolving versions and validating lines needs a shuffle of every raw row.
+Resolving versions and validating lines reads every raw row several times.
 It runs once per session and source folder: the validated current versions
 are written as a Parquet table in the shared checkpoint folder, partitioned
 by ``is_valid``.  Reports read the valid partition back with column pruning,
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thali.operators.cleaning import RATING_MAX, RATING_MIN, validated_versions
+from thali.operators.cleaning import RATING_MAX, RATING_MIN, latest_versions, repeated_lines, validate
 from thali.session import new_work_path
 from thali.sources.files import file_state
 from thali.sources.schemas import CLEAN_COLUMNS, CLEAN_LINES
+from thali.sources.snapshots import marked_lines
 from thali.sources.tables import read_table, table_path
 
 VALIDATED_LINES = T.StructType([
@@ -34,16 +35,29 @@ _LOCK = threading.Lock()
 _STORED: dict[tuple[str, str], tuple[str, str]] = {}
 
 
-def write_versions(raw: DataFrame, path: str) -> None:
-    """Write validated current versions to ``path``, split by ``is_valid``."""
-    checked = validated_versions(raw)
-    out = checked.select(
+def _checked(latest: DataFrame) -> DataFrame:
+    """Rows as they are stored: validated, with out-of-range ratings blanked."""
+    return validate(latest).select(
         *[c for c in CLEAN_COLUMNS if c not in ("rating", "rating_count")],
         F.when(F.col("rating").between(RATING_MIN, RATING_MAX), F.col("rating")).alias("rating"),
         F.when(F.col("rating_count") >= 0, F.col("rating_count")).alias("rating_count"),
         "reasons",
         (F.size("reasons") == 0).alias("is_valid"))
-    out.write.partitionBy("is_valid").parquet(path)
+
+
+def write_versions(raw: DataFrame, path: str) -> None:
+    """Write validated current versions to ``path``, split by ``is_valid``.
+
+    Most lines come once.  Only rows of lines that may have several are moved
+    to compare them; the others are written by the tasks that read them.
+    Valid and rejected ones are written in turn, as splitting them in one go
+    would sort all rows of a task, more than fit in its memory.
+    """
+    rows = marked_lines(raw, repeated_lines(raw).checkpoint())
+    _checked(latest_versions(rows.where("marked"))).write.partitionBy("is_valid").parquet(path)
+    single = _checked(rows.where("NOT marked"))
+    single.where("is_valid").drop("is_valid").write.mode("append").parquet(f"{path}/is_valid=true")
+    single.where("NOT is_valid").drop("is_valid").write.mode("append").parquet(f"{path}/is_valid=false")
 
 
 def versions_path(spark: SparkSession, source_dir: str) -> str:
